@@ -1,0 +1,120 @@
+"""Exact incremental cleaning and scoring of violation lines.
+
+A line is a repeat when an earlier line (smaller row_id) has the same point,
+vehicle and creation instant — whether or not that earlier line was later
+dropped by the box, status or label checks, and however old its time is.
+So the keys of every dated first line are kept in a seen-key table for
+good, and each batch keeps only lines whose key is new. The seen-key table
+is partitioned by batch and then by creation date, so the check against it
+only reads the dates that occur in the batch.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from curbwise.config import DEFAULT, CityConfig
+from curbwise.functions.labels import parse_labels
+from curbwise.operators import cleaning as C
+from curbwise.streaming.state import BatchTable, CommitLog
+
+SEEN_SCHEMA = T.StructType(
+    [
+        T.StructField("latitude", T.DoubleType()),
+        T.StructField("longitude", T.DoubleType()),
+        T.StructField("vehicle_number", T.StringType()),
+        T.StructField("created_ts", T.TimestampType()),
+        T.StructField("row_id", T.LongType()),
+        T.StructField("created_date", T.DateType()),
+    ]
+)
+
+SCORED_SCHEMA = T.StructType(
+    [
+        T.StructField("row_id", T.LongType()),
+        T.StructField("created_ts", T.TimestampType()),
+        T.StructField("cluster_id", T.StringType()),
+        T.StructField("labels", T.ArrayType(T.StringType())),
+        T.StructField("vehicle_number", T.StringType()),
+        T.StructField("vehicle_type", T.StringType()),
+        T.StructField("police_station", T.StringType()),
+        T.StructField("hour", T.IntegerType()),
+        T.StructField("dow", T.IntegerType()),
+        T.StructField("date", T.DateType()),
+        T.StructField("cis", T.DoubleType()),
+        # Working columns for incremental reports.
+        T.StructField("cis_h", T.LongType()),
+        T.StructField("lat_idx", T.LongType()),
+        T.StructField("lon_idx", T.LongType()),
+        T.StructField("location", T.StringType()),
+    ]
+)
+
+
+def _null_safe_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]):
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(right[k])
+        cond = c if cond is None else cond & c
+    return cond
+
+
+class ScoringState:
+    """Seen keys, scored rows and the commit log under one folder."""
+
+    def __init__(self, spark: SparkSession, path: str, cfg: CityConfig = DEFAULT):
+        self.spark = spark
+        self.path = path
+        self.cfg = cfg
+        self.seen = BatchTable(spark, f"{path}/seen_keys", SEEN_SCHEMA, ("created_date",))
+        self.scored = BatchTable(spark, f"{path}/scored", SCORED_SCHEMA)
+        self.log = CommitLog(spark, f"{path}/commits")
+
+    def scored_rows(self) -> DataFrame:
+        """The scored table over all committed batches."""
+        last = self.log.last()
+        return self.scored.upto(last)
+
+
+BatchHook = Callable[[DataFrame, int], None]
+
+
+def process_batch(state: ScoringState, raw_lines: DataFrame, batch_id: int, hooks: Sequence[BatchHook] = (), info: dict | None = None) -> DataFrame:
+    """Cleans and scores one batch of raw lines against everything seen before.
+
+    Writes the batch's new seen keys and scored rows into its own partitions,
+    runs ``hooks`` on the new scored rows, then commits the batch.
+    """
+    spark = state.spark
+    lines = C.ingest_violations(raw_lines)
+    firsts = C.dedupe_events(lines).withColumn("created_date", F.to_date("created_ts"))
+    # Only the creation dates present in the batch are read from the seen keys.
+    seen = state.seen.before(batch_id)
+    dates = firsts.select("created_date").distinct()
+    seen = seen.join(F.broadcast(dates), "created_date", "left_semi")
+    keys = list(C.DEDUP_KEYS)
+    new = firsts.alias("n").join(seen.alias("s"), _null_safe_keys(firsts, seen, keys), "left_anti")
+    new = new.cache()
+    state.seen.write(new.select(*[f.name for f in SEEN_SCHEMA.fields]), batch_id)
+    cfg = state.cfg
+    scored = (
+        new.where(C.in_box(cfg))
+        .where(C.valid_status(cfg))
+        .withColumn("labels", parse_labels(F.col("violation_type")))
+        .where(F.size("labels") > 0)
+        .transform(C.with_time_features)
+        .transform(lambda d: C.with_impact(d, cfg))
+        .where(F.col("cis_h") > 0)
+        .transform(lambda d: C.with_grid_cell(d, cfg))
+    )
+    state.scored.write(scored, batch_id)
+    new.unpersist()
+    written = spark.read.schema(SCORED_SCHEMA).parquet(f"{state.scored.path}/batch_id={batch_id}")
+    for hook in hooks:
+        hook(written, batch_id)
+    state.log.commit(batch_id, info or {})
+    return written

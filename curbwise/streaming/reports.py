@@ -1,0 +1,138 @@
+"""Report tables kept current batch by batch.
+
+Each report is a keyed aggregate. Counts, sums and maxima merge by adding
+(or taking the max of) the previous table and the batch's partial
+aggregate. Distinct counts keep the (key, value) pairs already counted in a
+pair table, so a value is counted once however many batches repeat it. The
+report table is versioned by batch: batch n reads version n−1 and writes
+version n, so a replayed batch rewrites the same version.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from curbwise.streaming.state import BatchTable, list_names
+
+
+def _null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(right[k])
+        cond = c if cond is None else cond & c
+    return cond
+
+
+class IncrementalAggregate:
+    """A keyed report table with additive measures, distinct counts and an
+    optional list of the first ``k`` distinct values of a column by row_id."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        key_schema: T.StructType,
+        row_filter: Column | None = None,
+        distinct: Sequence[tuple[str, T.DataType]] = (),
+        first_values: tuple[str, int] | None = None,
+    ):
+        self.spark = spark
+        self.path = path
+        self.keys = list(keys)
+        self.key_schema = key_schema
+        self.row_filter = row_filter
+        self.distinct = list(distinct)
+        self.first_values = first_values
+        self.pairs = {
+            col: BatchTable(spark, f"{path}/pairs_{col}", T.StructType(list(key_schema.fields) + [T.StructField(col, dtype)]))
+            for col, dtype in self.distinct
+        }
+        if first_values:
+            col, _ = first_values
+            self.firsts = BatchTable(
+                spark,
+                f"{path}/firsts_{col}",
+                T.StructType(
+                    list(key_schema.fields)
+                    + [T.StructField(col, T.StringType()), T.StructField("first_row", T.LongType())]
+                ),
+            )
+        fields = list(key_schema.fields) + [
+            T.StructField("n", T.LongType()),
+            T.StructField("sum_h", T.LongType()),
+            T.StructField("max_h", T.LongType()),
+        ]
+        fields += [T.StructField(f"n_{col}", T.LongType()) for col, _ in self.distinct]
+        if first_values:
+            fields.append(
+                T.StructField(
+                    "firsts",
+                    T.ArrayType(
+                        T.StructType([T.StructField("first_row", T.LongType()), T.StructField("value", T.StringType())])
+                    ),
+                )
+            )
+        self.schema = T.StructType(fields)
+        self.table = BatchTable(spark, f"{path}/versions", self.schema)
+
+    def _latest_before(self, batch_id: int) -> DataFrame:
+        names = [n for n in list_names(self.spark, self.table.path) if n.startswith("batch_id=")]
+        ids = sorted(i for i in (int(n.split("=", 1)[1]) for n in names) if i < batch_id)
+        if not ids:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.table.path}/batch_id={ids[-1]}")
+
+    def update(self, rows: DataFrame, batch_id: int) -> None:
+        if self.row_filter is not None:
+            rows = rows.where(self.row_filter)
+        keys = self.keys
+        partial = rows.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("n"), F.sum("cis_h").alias("sum_h"), F.max("cis_h").alias("max_h")
+        )
+        parts = [partial]
+        for col, _ in self.distinct:
+            batch_pairs = rows.where(F.col(col).isNotNull()).select(*keys, col).distinct()
+            old = self.pairs[col].before(batch_id)
+            new_pairs = batch_pairs.join(old, _null_safe(batch_pairs, old, keys + [col]), "left_anti")
+            self.pairs[col].write(new_pairs, batch_id)
+            written = self.spark.read.schema(self.pairs[col].schema).parquet(f"{self.pairs[col].path}/batch_id={batch_id}")
+            parts.append(written.groupBy(*keys).agg(F.count(F.lit(1)).alias(f"n_{col}")))
+        if self.first_values:
+            col, k = self.first_values
+            batch_first = rows.groupBy(*keys, col).agg(F.min("row_id").alias("first_row"))
+            old = self.firsts.before(batch_id)
+            new_first = batch_first.join(old, _null_safe(batch_first, old, keys + [col]), "left_anti")
+            self.firsts.write(new_first, batch_id)
+            written = self.spark.read.schema(self.firsts.schema).parquet(f"{self.firsts.path}/batch_id={batch_id}")
+            # Keep at most k per key and salt bucket before gathering, so a key
+            # with many new values never gathers them all in one task.
+            salt = F.pmod(F.xxhash64(col), F.lit(32))
+            w = Window.partitionBy(*keys, salt).orderBy("first_row")
+            cand = written.withColumn("r", F.row_number().over(w)).where(F.col("r") <= k)
+            parts.append(
+                cand.groupBy(*keys).agg(
+                    F.slice(F.array_sort(F.collect_list(F.struct("first_row", F.col(col).alias("value")))), 1, k).alias("firsts")
+                )
+            )
+        stacked = self._latest_before(batch_id)
+        for p in parts:
+            stacked = stacked.unionByName(p, allowMissingColumns=True)
+        aggs = [
+            F.sum("n").alias("n"),
+            F.sum("sum_h").alias("sum_h"),
+            F.max("max_h").alias("max_h"),
+            *[F.sum(f"n_{col}").alias(f"n_{col}") for col, _ in self.distinct],
+        ]
+        if self.first_values:
+            _, k = self.first_values
+            aggs.append(F.slice(F.array_sort(F.flatten(F.collect_list("firsts"))), 1, k).alias("firsts"))
+        merged = stacked.groupBy(*keys).agg(*aggs)
+        self.table.write(merged, batch_id)
+
+    def current(self, upto: int) -> DataFrame:
+        return self._latest_before(upto + 1)
