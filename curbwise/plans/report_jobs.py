@@ -169,3 +169,28 @@ def offender_report_job(spark: SparkSession, data_dir: str, out_dir: str | None
     # The per-vehicle table feeds four parts: store it once instead of recomputing it.
     vehicles = write_table(offenders_table(spark, data_dir), f"{out}/vehicles")
     return write_document(offender_report(vehicles), f"{out}/report")
+
+
+# Approximate statistics.
+
+
+def approx_zone_unique_vehicles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from curbwise.operators.approx import approx_distinct
+
+    t = approx_distinct(scored(spark, data_dir), ["cluster_id"], "vehicle_number")
+    return t.select("cluster_id", F.col("n_rows").alias("total_violations"), "approx_unique_vehicles")
+
+
+def approx_station_unique_vehicles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from curbwise.operators.approx import approx_distinct
+
+    s = scored(spark, data_dir).where(F.col("police_station").isNotNull()).withColumn(
+        "month", F.date_format("date", "yyyy-MM")
+    )
+    return approx_distinct(s, ["police_station", "month"], "vehicle_number")
+
+
+def approx_score_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from curbwise.operators.approx import approx_quantiles
+
+    return approx_quantiles(scored(spark, data_dir), "cis")
