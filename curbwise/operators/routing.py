@@ -19,7 +19,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,86 +43,84 @@ def haversine_matrix(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
     return d
 
 
-def subset_tours(dist: np.ndarray) -> tuple[np.ndarray, list]:
+def subset_tours(dist: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Shortest closed tour from stop 0 through every subset of stops 1…m.
 
-    Returns (length per subset mask, order per subset mask) for the m
-    non-depot stops; the empty subset has length 0.
+    Returns (length per subset mask, parent table, last stop per mask) for
+    the m non-depot stops; the empty subset has length 0. The dynamic
+    programme runs layer by layer over subset size, vectorised over every
+    subset of the layer and every (last, next) stop pair.
     """
     n = dist.shape[0]
     m = n - 1
     full = 1 << m
     inf = np.iinfo(np.int64).max // 4
+    inner = dist[1:, 1:]
     dp = np.full((full, m), inf, dtype=np.int64)
     parent = np.full((full, m), -1, dtype=np.int64)
-    for j in range(m):
-        dp[1 << j, j] = dist[0, j + 1]
-    for mask in range(1, full):
-        row = dp[mask]
-        for j in range(m):
-            if not (mask >> j) & 1 or row[j] >= inf:
-                continue
-            base = row[j]
-            for k in range(m):
-                if (mask >> k) & 1:
-                    continue
-                nm = mask | (1 << k)
-                cand = base + dist[j + 1, k + 1]
-                if cand < dp[nm, k]:
-                    dp[nm, k] = cand
-                    parent[nm, k] = j
-    tour = np.zeros(full, dtype=np.int64)
-    last = np.full(full, -1, dtype=np.int64)
-    for mask in range(1, full):
-        totals = dp[mask] + dist[1:, 0]
-        totals = np.where(dp[mask] >= inf, inf, totals)
-        j = int(np.argmin(totals))
-        tour[mask] = totals[j]
-        last[mask] = j
-    orders: list = [[] for _ in range(full)]
-    for mask in range(1, full):
-        seq = []
-        cur, j = mask, int(last[mask])
-        while j >= 0:
-            seq.append(j + 1)
-            pj = int(parent[cur, j])
-            cur ^= 1 << j
-            j = pj
-        orders[mask] = seq[::-1]
-    return tour, orders
+    bits = 1 << np.arange(m)
+    dp[bits, np.arange(m)] = dist[0, 1:]
+    masks = np.arange(full)
+    popcount = np.array([bin(x).count("1") for x in range(full)])
+    for size in range(1, m):
+        layer = masks[popcount == size]
+        row = dp[layer]
+        cand = np.where(row[:, :, None] >= inf, inf, row[:, :, None] + inner[None, :, :])
+        best_j = cand.argmin(axis=1)
+        best = np.take_along_axis(cand, best_j[:, None, :], axis=1)[:, 0, :]
+        free = (layer[:, None] & bits[None, :]) == 0
+        li, kk = np.nonzero(free & (best < inf))
+        targets = layer[li] | bits[kk]
+        # Each (target, k) pair is reached from exactly one layer mask, so
+        # plain assignment keeps the minimum over its predecessors.
+        dp[targets, kk] = best[li, kk]
+        parent[targets, kk] = best_j[li, kk]
+    totals = np.where(dp >= inf, inf, dp + dist[1:, 0][None, :])
+    last = totals.argmin(axis=1)
+    tour = totals[masks, last]
+    tour[0] = 0
+    return tour, parent, last
+
+
+def tour_order(mask: int, parent: np.ndarray, last: np.ndarray) -> list[int]:
+    """Visiting order (stop indexes 1…m) of the best tour over ``mask``."""
+    seq = []
+    cur, j = mask, int(last[mask]) if mask else -1
+    while j >= 0:
+        seq.append(j + 1)
+        pj = int(parent[cur, j])
+        cur ^= 1 << j
+        j = pj
+    return seq[::-1]
 
 
 def best_split(tour: np.ndarray, m: int, vehicles: int, max_tour_m: int, span_cost: int):
-    """Best assignment of the m stops to ``vehicles`` tours; None if infeasible."""
+    """Best assignment of the m stops to ``vehicles`` tours; None if infeasible.
+
+    Enumerates every way to give each stop to one vehicle (idle vehicles
+    allowed) as disjoint subset masks, vectorised with NumPy.
+    """
     full = (1 << m) - 1
-    ok = tour <= max_tour_m
-    best = None
-    masks = np.arange(full + 1)
-
-    def search(rest: int, left: int, chosen: list):
-        nonlocal best
-        if left == 1:
-            if not ok[rest]:
-                return
-            parts = chosen + [rest]
-            lengths = [int(tour[p]) for p in parts]
-            cost = sum(lengths) + span_cost * max(lengths)
-            key = (cost, tuple(sorted(parts)))
-            if best is None or key < best[0]:
-                best = (key, parts)
-            return
-        # Enumerate submasks of rest (including empty) for this vehicle.
-        sub = rest
-        while True:
-            if ok[sub]:
-                search(rest ^ sub, left - 1, chosen + [sub])
-            if sub == 0:
-                break
-            sub = (sub - 1) & rest
-
-    del masks
-    search(full, vehicles, [])
-    return None if best is None else (best[0][0], best[1])
+    feasible = np.nonzero(tour <= max_tour_m)[0]
+    # Masks of the first vehicles - 1 tours, pairwise disjoint; the last
+    # vehicle takes the remaining stops.
+    chosen_parts = np.zeros((1, 0), dtype=np.int64)
+    used = np.zeros(1, dtype=np.int64)
+    for _ in range(vehicles - 1):
+        a = np.repeat(np.arange(len(used)), len(feasible))
+        b = np.tile(feasible, len(used))
+        ok = (used[a] & b) == 0
+        chosen_parts = np.concatenate([chosen_parts[a[ok]], b[ok][:, None]], axis=1)
+        used = used[a[ok]] | b[ok]
+    rest = full ^ used
+    ok = tour[rest] <= max_tour_m
+    if not ok.any():
+        return None
+    chosen = np.concatenate([chosen_parts[ok], rest[ok][:, None]], axis=1)
+    lengths = tour[chosen]
+    cost = lengths.sum(axis=1) + span_cost * lengths.max(axis=1)
+    best = int(np.argmin(cost))
+    return int(cost[best]), [int(x) for x in chosen[best]]
 
 
 def plan_group(stops: pd.DataFrame, vehicles: int, max_tour_m: int, span_cost: int) -> list[tuple[int, int, int, int]]:
@@ -134,11 +132,12 @@ def plan_group(stops: pd.DataFrame, vehicles: int, max_tour_m: int, span_cost: i
     lon = stops["lon"].to_numpy(dtype=float)
     dist = haversine_matrix(lat, lon)
     m = len(stops) - 1
-    tour, orders = subset_tours(dist)
+    tour, parent, last = subset_tours(dist)
     found = best_split(tour, m, vehicles, max_tour_m, span_cost)
     if found is None:
         return []
     _, parts = found
+    orders = {p: tour_order(p, parent, last) for p in parts}
     # Canonical order: busy vehicles first, by their first stop.
     parts = sorted(parts, key=lambda p: (p == 0, orders[p][0] if p else math.inf))
     rows = []
@@ -193,8 +192,8 @@ def plan_routes(
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("_order").reset_index(drop=True)
-        if len(pdf) < min_stops or len(pdf) > MAX_STOPS:
-            return pd.DataFrame(columns=[f.name for f in schema.fields])
+        if len(pdf) > MAX_STOPS:
+            raise ValueError(f"a patrol group has {len(pdf)} stops; at most {MAX_STOPS} are planned exactly")
         rows = plan_group(pdf, vehicles, max_tour_m, span_cost)
         out = []
         for v, s, idx, length in rows:
@@ -214,12 +213,20 @@ def plan_routes(
 
     keyed = prepared if grp else prepared.withColumn("_all", F.lit(0))
     keys = grp if grp else ["_all"]
+    # Groups with too few stops are dropped in Spark, before any Python runs.
+    keyed = keyed.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*keys))).where(
+        F.col("_n") >= min_stops
+    ).drop("_n")
     if not grp:
         def solve_all(pdf: pd.DataFrame) -> pd.DataFrame:
             return solve(pdf.drop(columns=["_all"]))
 
         return keyed.groupBy(*keys).applyInPandas(solve_all, schema)
-    return keyed.groupBy(*keys).applyInPandas(solve, schema)
+    # Solving is CPU-bound while the input is tiny, so size-based partition
+    # coalescing would put every group in one task: spread groups over a
+    # fixed number of partitions instead (the grouping reuses it).
+    parts = max(1, stops.sparkSession.sparkContext.defaultParallelism * 2)
+    return keyed.repartition(parts, *keys).groupBy(*keys).applyInPandas(solve, schema)
 
 
 def route_summary(plan: DataFrame, by: Sequence[str] = ()) -> DataFrame:

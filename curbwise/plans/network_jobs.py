@@ -129,7 +129,7 @@ def route_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_patrol_routes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tours per police station over its up to 10 best-ranked priority zones."""
-    zones = hotspot_zones_table(spark, data_dir)
+    zones = write_table(hotspot_zones_table(spark, data_dir), new_output_dir(spark, "station_zones"))
     tops = Z.station_top_critical(zones).join(
         zones.select("cluster_id", "sample_location"), "cluster_id", "inner"
     ).withColumnRenamed("dominant_police_station", "police_station")
@@ -143,9 +143,10 @@ def station_day_patrol_routes_job(spark: SparkSession, data_dir: str) -> DataFra
     The station's stop list is small (at most 10 zones per station), so it
     is broadcast against the distinct (cell, date) pairs of scored rows.
     """
-    zones = hotspot_zones_table(spark, data_dir)
+    rows = write_table(scored(spark, data_dir), new_output_dir(spark, "station_day_scored"))
+    zones = write_table(Z.hotspot_zones(rows), new_output_dir(spark, "station_day_zones"))
     tops = Z.station_top_critical(zones).join(zones.select("cluster_id", "sample_location"), "cluster_id", "inner")
-    active = scored(spark, data_dir).select("cluster_id", "date").distinct()
+    active = rows.select("cluster_id", "date").distinct()
     stops = active.join(F.broadcast(tops), "cluster_id", "inner").withColumnRenamed(
         "dominant_police_station", "police_station"
     )
