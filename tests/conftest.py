@@ -1,9 +1,14 @@
 import os
+import sys
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
+HERE = os.path.dirname(os.path.abspath(__file__))
+sys.path.insert(0, os.path.dirname(HERE))
+sys.path.insert(0, HERE)
+
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -11,14 +16,15 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    builder = (
+    session = (
         SparkSession.builder.master("local[4]")
         .appName("curbwise-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .getOrCreate()
     )
-    session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="curbwise-test-ckpt-"))
@@ -26,17 +32,15 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return os.path.join(data_root(), "sf0.01")
+def tiny_dir():
+    return os.path.join(data_root(), "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def tiny_dir():
-    return os.path.join(data_root(), "sf0.001")
+def small_dir():
+    return os.path.join(data_root(), "sf0.01")
 
 
 @pytest.fixture(scope="session")
 def odd_dir():
-    return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(data_root(), "odd")
-    ) else os.path.join(data_root(), "odd")
+    return os.path.join(data_root(), "odd")
