@@ -44,6 +44,10 @@ def forest(params: ForestParams = ForestParams()) -> RandomForestRegressor:
         featureSubsetStrategy="all",
         maxBins=params.max_bins,
         seed=params.seed,
+        # Larger node batches and cached node ids mean fewer passes over the
+        # data per tree level; they do not change the fitted trees.
+        maxMemoryInMB=1024,
+        cacheNodeIds=True,
     )
 
 
@@ -57,32 +61,46 @@ def predict_risk(model: RandomForestRegressionModel, features: DataFrame) -> Dat
     return out.select(*SERIES_KEYS, F.col("prediction").alias("predicted_cis"))
 
 
-def cross_validate(folded: DataFrame, n_folds: int = 5, params: ForestParams = ForestParams()) -> DataFrame:
+def cross_validate(
+    folded: DataFrame, n_folds: int = 5, params: ForestParams = ForestParams(), refit: bool = False
+):
     """Fits one forest per fold on the rows before its validation block and
-    scores it on that block. ``folded`` holds features, position, fold_t, N and
-    validate_fold (see ``time_series_folds``)."""
+    scores it on that block; with ``refit`` also fits on all rows.
+
+    ``folded`` holds the features, position, fold_t, N and validate_fold (see
+    ``time_series_folds``). The fits are independent Spark jobs, so they are
+    submitted concurrently from a small thread pool and share the cluster.
+    Returns the per-fold metrics, and the refitted model when ``refit``.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    spark = folded.sparkSession
     vec = assembler().transform(folded).cache()
-    results = []
     first = vec.select("N", "fold_t").limit(1).collect()
-    if not first or not first[0]["fold_t"]:
-        vec.unpersist()
-        return folded.sparkSession.createDataFrame(
-            [], "fold int, n_train bigint, n_validate bigint, r2 double, mae double, rmse double"
-        )
-    n_all, t = first[0]["N"], first[0]["fold_t"]
-    for i in range(n_folds):
+    t = first[0]["fold_t"] if first else 0
+    n_all = first[0]["N"] if first else 0
+
+    def fold(i: int) -> DataFrame:
         start = n_all - (n_folds - i) * t
-        train = vec.where(F.col("position") < start)
-        valid = vec.where(F.col("validate_fold") == i)
-        model = forest(params).fit(train)
-        scored = model.transform(valid).withColumn("fold", F.lit(i))
+        model = forest(params).fit(vec.where(F.col("position") < start))
+        scored = model.transform(vec.where(F.col("validate_fold") == i)).withColumn("fold", F.lit(i))
         m = regression_metrics(scored).withColumn("n_train", F.lit(start).cast("long"))
-        results.append(m)
+        return spark.createDataFrame(m.collect(), m.schema)
+
+    tasks = list(range(n_folds)) if t else []
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks) + int(refit))) as pool:
+        final = pool.submit(lambda: forest(params).fit(vec)) if refit else None
+        parts = list(pool.map(fold, tasks))
+        model = final.result() if final is not None else None
     vec.unpersist()
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out.select("fold", "n_train", F.col("n").alias("n_validate"), "r2", "mae", "rmse")
+    if parts:
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        out = out.select("fold", "n_train", F.col("n").alias("n_validate"), "r2", "mae", "rmse")
+    else:
+        out = spark.createDataFrame([], "fold int, n_train bigint, n_validate bigint, r2 double, mae double, rmse double")
+    return (out, model) if refit else out
 
 
 def metrics_summary(folds: DataFrame) -> DataFrame:

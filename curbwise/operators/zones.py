@@ -94,6 +94,15 @@ def zone_stats(scored: DataFrame, cfg: CityConfig = DEFAULT, by: Sequence[str] =
     )
 
 
+def _tagger(name: str):
+    """Element function tagging each array element with an attribute name."""
+
+    def tag(x: Column) -> Column:
+        return F.struct(F.lit(name).alias("attr"), x.cast("string").alias("value"))
+
+    return tag
+
+
 def keyed_modes(
     df: DataFrame,
     keys: Sequence[str],
@@ -112,15 +121,13 @@ def keyed_modes(
     """
     arrays = arrays or {}
     defaults = defaults or {}
-    parts = []
-    if columns:
-        pairs = [F.struct(F.lit(n).alias("attr"), c.cast("string").alias("value")) for n, c in columns.items()]
-        parts.append(df.select(*keys, F.explode(F.array(*pairs)).alias("kv")).select(*keys, "kv.attr", "kv.value"))
+    # One generator over all attributes, so the input is read once.
+    pairs = [F.struct(F.lit(n).alias("attr"), c.cast("string").alias("value")) for n, c in columns.items()]
+    items = F.array(*pairs) if pairs else None
     for n, arr in arrays.items():
-        parts.append(df.select(*keys, F.lit(n).alias("attr"), F.explode(arr).alias("value")))
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
+        exploded = F.transform(arr, _tagger(n))
+        items = exploded if items is None else F.concat(items, exploded)
+    stacked = df.select(*keys, F.explode(items).alias("kv")).select(*keys, "kv.attr", "kv.value")
     counts = stacked.where(F.col("value").isNotNull()).groupBy(*keys, "attr", "value").count()
     names = list(columns) + list(arrays)
     best = counts.groupBy(*keys).agg(

@@ -67,8 +67,8 @@ def forecast_training_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     code tables, the metric summary and feature importances."""
     out = out_dir or new_output_dir(spark, "forecast_training")
     table, codes = training_set(spark, data_dir, out)
-    folds = write_table(M.cross_validate(table), f"{out}/folds")
-    model = M.fit_forecaster(table)
+    metrics, model = M.cross_validate(table, refit=True)
+    folds = write_table(metrics, f"{out}/folds")
     M.save_forecaster(model, codes, f"{out}/forecaster")
     write_document(M.metrics_summary(folds), f"{out}/metrics")
     write_table(M.feature_importances(model, spark), f"{out}/importances")

@@ -9,7 +9,7 @@ from curbwise.config import DEFAULT, CityConfig
 from curbwise.functions.text import first_parts
 from curbwise.operators import cleaning as C
 from curbwise.operators import zones as Z
-from curbwise.plans.inputs import ingested, scored
+from curbwise.plans.inputs import ingested, scored, scored_table
 from curbwise.session import new_output_dir
 
 HEURISTIC_METHOD = "rank heuristic: the 10 best-ranked zones are flagged as chokepoints"
@@ -28,7 +28,7 @@ def write_zone_table(spark: SparkSession, zones: DataFrame, method: str, out_dir
 
 def hotspot_zones_table(spark: SparkSession, data_dir: str, cfg: CityConfig = DEFAULT) -> DataFrame:
     """The ranked zone table (rank-heuristic flag), not yet written."""
-    return Z.hotspot_zones(scored(spark, data_dir, cfg), cfg)
+    return Z.hotspot_zones(scored_table(spark, data_dir, cfg), cfg)
 
 
 def hotspot_zones_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -52,7 +52,7 @@ def dominant_label_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_subscores_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Z.zone_subscores(Z.ranked_zones(scored(spark, data_dir)))
+    return Z.zone_subscores(Z.ranked_zones(scored_table(spark, data_dir)))
 
 
 def tier_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
