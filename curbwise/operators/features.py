@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbwise.functions.times import cyclical, is_monsoon, weekday_monday0
+from curbwise.operators.joins import checked_broadcast
 
 SERIES_KEYS = ("cluster_id", "date", "hour", "police_station")
 FEATURES = (
@@ -117,7 +118,7 @@ def with_positions(series: DataFrame) -> DataFrame:
     )
     within = Window.partitionBy("date", "hour").orderBy("cluster_id", "police_station")
     return (
-        series.join(F.broadcast(offsets), ["date", "hour"], "inner")
+        series.join(checked_broadcast(offsets), ["date", "hour"], "inner")
         .withColumn("position", (F.col("start") + F.row_number().over(within) - 1).cast("long"))
         .drop("start")
     )
@@ -157,7 +158,7 @@ def apply_codes(df: DataFrame, codes: DataFrame, mapping: dict[str, str]) -> Dat
     out = df
     for col, name in mapping.items():
         table = codes.where(F.col("column_name") == col).select(F.col("value").alias(col), F.col("code").alias(name))
-        out = out.join(F.broadcast(table), col, "left").withColumn(name, F.coalesce(F.col(name), F.lit(UNSEEN_CODE)))
+        out = out.join(checked_broadcast(table), col, "left").withColumn(name, F.coalesce(F.col(name), F.lit(UNSEEN_CODE)))
     return out
 
 

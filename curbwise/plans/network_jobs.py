@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbwise.operators import routing as RT
+from curbwise.operators.joins import checked_broadcast
 from curbwise.operators import spatial as S
 from curbwise.operators import zones as Z
 from curbwise.plans.inputs import road_edges, road_nodes, scored
@@ -147,7 +148,7 @@ def station_day_patrol_routes_job(spark: SparkSession, data_dir: str) -> DataFra
     zones = write_table(Z.hotspot_zones(rows), new_output_dir(spark, "station_day_zones"))
     tops = Z.station_top_critical(zones).join(zones.select("cluster_id", "sample_location"), "cluster_id", "inner")
     active = rows.select("cluster_id", "date").distinct()
-    stops = active.join(F.broadcast(tops), "cluster_id", "inner").withColumnRenamed(
+    stops = active.join(checked_broadcast(tops), "cluster_id", "inner").withColumnRenamed(
         "dominant_police_station", "police_station"
     )
     plan = RT.plan_routes(stops, ["police_station", "date"], order="station_rank")

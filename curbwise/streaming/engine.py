@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from curbwise.config import DEFAULT, CityConfig
 from curbwise.functions.labels import parse_labels
 from curbwise.operators import cleaning as C
+from curbwise.operators.joins import checked_broadcast
 from curbwise.streaming.state import BatchTable, CommitLog
 
 SEEN_SCHEMA = T.StructType(
@@ -95,7 +96,7 @@ def process_batch(state: ScoringState, raw_lines: DataFrame, batch_id: int, hook
     # Only the creation dates present in the batch are read from the seen keys.
     seen = state.seen.before(batch_id)
     dates = firsts.select("created_date").distinct()
-    seen = seen.join(F.broadcast(dates), "created_date", "left_semi")
+    seen = seen.join(checked_broadcast(dates), "created_date", "left_semi")
     keys = list(C.DEDUP_KEYS)
     new = firsts.alias("n").join(seen.alias("s"), _null_safe_keys(firsts, seen, keys), "left_anti")
     new = new.cache()
