@@ -14,8 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Sketch size: 2^12 registers, about 1.6 % standard error.
-HLL_LG_CONFIG_K = 12
+# Sketch size: 2^14 registers, about 0.8 % standard error, so a 5 % bound
+# holds with a wide margin across many groups.
+HLL_LG_CONFIG_K = 14
 
 
 def approx_distinct(df: DataFrame, keys: Sequence[str], col: str, lg_k: int = HLL_LG_CONFIG_K) -> DataFrame:

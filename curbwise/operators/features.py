@@ -153,12 +153,15 @@ def apply_codes(df: DataFrame, codes: DataFrame, mapping: dict[str, str]) -> Dat
     """Adds ``mapping[col]`` code columns; values missing from the table get UNSEEN_CODE.
 
     Code tables are bounded by the number of stations, vehicle types and
-    cells of the city box, so they are broadcast.
+    cells of the city box; their size is checked once and each per-column
+    table is broadcast when it is within the bound.
     """
+    small = checked_broadcast(codes) is not codes
     out = df
     for col, name in mapping.items():
         table = codes.where(F.col("column_name") == col).select(F.col("value").alias(col), F.col("code").alias(name))
-        out = out.join(checked_broadcast(table), col, "left").withColumn(name, F.coalesce(F.col(name), F.lit(UNSEEN_CODE)))
+        table = F.broadcast(table) if small else table
+        out = out.join(table, col, "left").withColumn(name, F.coalesce(F.col(name), F.lit(UNSEEN_CODE)))
     return out
 
 

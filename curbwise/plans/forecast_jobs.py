@@ -38,7 +38,8 @@ def encode_categories_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return X.forecast_features(series_table(spark, data_dir))
+    series = write_table(series_table(spark, data_dir), new_output_dir(spark, "zone_hour_series"))
+    return X.forecast_features(series)
 
 
 def regression_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +73,10 @@ def forecast_training_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     M.save_forecaster(model, codes, f"{out}/forecaster")
     write_document(M.metrics_summary(folds), f"{out}/metrics")
     write_table(M.feature_importances(model, spark), f"{out}/importances")
+    # The run record sits next to the model metrics it describes.
+    from curbwise.plans.run_jobs import run_summary_job
+
+    run_summary_job(spark, data_dir, out)
     return folds
 
 

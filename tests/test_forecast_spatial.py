@@ -90,3 +90,13 @@ def test_node_degree_counts_directed_edges(spark):
     edges = spark.createDataFrame([(1, 1, 2), (2, 2, 1), (3, 1, 2), (4, 3, 3), (5, 1, 99)], "edge_id long, src long, dst long")
     got = {r.node_id: (r.out_degree, r.in_degree, r.degree) for r in SP.node_degree(nodes, edges).collect()}
     assert got == {1: (3, 1, 4), 2: (1, 2, 3), 3: (1, 1, 2)}
+
+
+def test_approx_zone_vehicles_within_bound(spark, small_dir):
+    from curbwise.plans.report_jobs import approx_zone_unique_vehicles_job
+    from curbwise.plans.zone_jobs import zone_stats_job
+
+    exact = {r.cluster_id: r.n_unique_vehicles for r in zone_stats_job(spark, small_dir).collect()}
+    for r in approx_zone_unique_vehicles_job(spark, small_dir).collect():
+        e = exact[r.cluster_id]
+        assert abs(r.approx_unique_vehicles - e) <= max(3, 0.05 * e)
