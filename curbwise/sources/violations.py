@@ -53,6 +53,8 @@ def read_violations_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("escape", '"')
         .option("multiLine", True)
         .option("inferSchema", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     cols = []
