@@ -184,3 +184,31 @@ def approx_top_share(offenders: DataFrame, pcts: Sequence[int] = (1, 5, 10, 20),
     return agg.select(F.inline(F.array(*points))).select(
         F.col("pct").cast("int").alias("pct"), "n_top", F.coalesce(F.col("cis_share"), F.lit(0.0)).alias("cis_share")
     )
+
+
+def station_chronic_offenders(scored: DataFrame, k: int = 10, min_rows: int = 3, salt_buckets: int = PLACE_SALT_BUCKETS) -> DataFrame:
+    """Per police station, its ``k`` chronic vehicles (at least ``min_rows``
+    scored rows at that station) with the largest total CIS, ties by number.
+
+    Vehicles of a station are first cut to k per salt bucket, so a station
+    with a large share of all rows never ranks all its vehicles in one task.
+    """
+    per = (
+        scored.where(F.col("police_station").isNotNull() & F.col("vehicle_number").isNotNull())
+        .groupBy("police_station", "vehicle_number")
+        .agg(F.count(F.lit(1)).alias("n_violations"), F.sum("cis_h").alias("sum_h"))
+        .where(F.col("n_violations") >= min_rows)
+    )
+    order = [F.col("sum_h").desc(), F.col("vehicle_number").asc()]
+    salt = F.pmod(F.xxhash64("vehicle_number"), F.lit(salt_buckets))
+    pre = per.withColumn("r", F.row_number().over(Window.partitionBy("police_station", salt).orderBy(*order))).where(
+        F.col("r") <= k
+    )
+    ranked = pre.withColumn("rank", F.row_number().over(Window.partitionBy("police_station").orderBy(*order)))
+    return ranked.where(F.col("rank") <= k).select(
+        "police_station",
+        F.col("rank").cast("int").alias("rank"),
+        "vehicle_number",
+        "n_violations",
+        (F.col("sum_h") / F.lit(100.0)).alias("total_cis"),
+    )

@@ -205,3 +205,35 @@ def deterrence_scenarios(top: DataFrame, rates: Sequence[int] = tuple(range(20,
         "baseline_cis",
         F.floor(F.col("baseline_cis") * F.col("rate") / F.lit(100.0) + F.lit(0.5)).cast("long").alias("reduced_cis"),
     )
+
+
+def zone_week_trend(scored: DataFrame, zones: DataFrame) -> DataFrame:
+    """Weekly impact of each qualifying zone and its change from the week before.
+
+    Weeks start on Monday (UTC dates). prev_week_CIS is the zone's total in
+    the calendar week immediately before (0 if it had no rows then);
+    change_pct is 100 × (this − previous) / previous, null when the previous
+    week had none. Only weeks with rows are listed.
+    """
+    from curbwise.operators.joins import checked_broadcast
+
+    keep = checked_broadcast(zones.select("cluster_id"))
+    weekly = (
+        scored.join(keep, "cluster_id", "left_semi")
+        .withColumn("week_start", F.date_sub(F.col("date"), F.col("dow")))
+        .groupBy("cluster_id", "week_start")
+        .agg(F.count(F.lit(1)).alias("n_rows"), F.sum("cis_h").alias("s"))
+    )
+    prev = weekly.select(
+        "cluster_id", F.date_add(F.col("week_start"), 7).alias("week_start"), F.col("s").alias("prev_s")
+    )
+    out = weekly.join(prev, ["cluster_id", "week_start"], "left")
+    prev_s = F.coalesce(F.col("prev_s"), F.lit(0))
+    return out.select(
+        "cluster_id",
+        "week_start",
+        "n_rows",
+        (F.col("s") / F.lit(100.0)).alias("total_CIS"),
+        (prev_s / F.lit(100.0)).alias("prev_week_CIS"),
+        F.when(prev_s > 0, F.lit(100.0) * (F.col("s") - prev_s) / prev_s).alias("change_pct"),
+    )

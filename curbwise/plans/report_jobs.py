@@ -194,3 +194,16 @@ def approx_score_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from curbwise.operators.approx import approx_quantiles
 
     return approx_quantiles(scored(spark, data_dir), "cis")
+
+
+def zone_week_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly impact per qualifying zone with the change from the week before."""
+    from curbwise.plans.inputs import scored_table
+
+    rows = scored_table(spark, data_dir)
+    return R.zone_week_trend(rows, Z.hotspot_zones(rows))
+
+
+def station_chronic_offenders_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten chronic vehicles of each police station, by impact."""
+    return O.station_chronic_offenders(scored(spark, data_dir))

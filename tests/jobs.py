@@ -71,4 +71,6 @@ JOBS = {
     "stream_hour_dow_heatmap": S.stream_hour_dow_heatmap_job,
     "stream_offender_stats": S.stream_offender_stats_job,
     "incremental_violation_merge": S.incremental_violation_merge_job,
+    "zone_week_trend": R.zone_week_trend_job,
+    "station_chronic_offenders": R.station_chronic_offenders_job,
 }
