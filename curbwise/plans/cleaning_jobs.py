@@ -20,8 +20,11 @@ def ingest_violations_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First line (smallest row_id) of each detection."""
-    return C.dedupe_events(ingested(spark, data_dir)).select("row_id", *C.DEDUP_KEYS)
+    """First line (smallest row_id) of each detection; only the key columns
+    and row_id are read."""
+    lines = ingested(spark, data_dir).where(F.col("created_ts").isNotNull())
+    firsts = lines.groupBy(*C.DEDUP_KEYS).agg(F.min("row_id").alias("row_id"))
+    return firsts.select("row_id", *C.DEDUP_KEYS)
 
 
 def parse_violation_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:

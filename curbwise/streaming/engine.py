@@ -92,13 +92,14 @@ def process_batch(state: ScoringState, raw_lines: DataFrame, batch_id: int, hook
     """
     spark = state.spark
     lines = C.ingest_violations(raw_lines)
-    firsts = C.dedupe_events(lines).withColumn("created_date", F.to_date("created_ts"))
+    # The batch's first lines feed the date list, the check and two writes.
+    firsts = C.dedupe_events(lines).withColumn("created_date", F.to_date("created_ts")).cache()
     # Only the creation dates present in the batch are read from the seen keys.
     seen = state.seen.before(batch_id)
     dates = firsts.select("created_date").distinct()
     seen = seen.join(checked_broadcast(dates), "created_date", "left_semi")
     keys = list(C.DEDUP_KEYS)
-    new = firsts.alias("n").join(seen.alias("s"), _null_safe_keys(firsts, seen, keys), "left_anti")
+    new = firsts.join(seen, _null_safe_keys(firsts, seen, keys), "left_anti")
     new = new.cache()
     state.seen.write(new.select(*[f.name for f in SEEN_SCHEMA.fields]), batch_id)
     cfg = state.cfg
@@ -114,6 +115,7 @@ def process_batch(state: ScoringState, raw_lines: DataFrame, batch_id: int, hook
     )
     state.scored.write(scored, batch_id)
     new.unpersist()
+    firsts.unpersist()
     written = spark.read.schema(SCORED_SCHEMA).parquet(f"{state.scored.path}/batch_id={batch_id}")
     for hook in hooks:
         hook(written, batch_id)

@@ -72,7 +72,11 @@ class BatchTable:
         self.partition_by = partition_by
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        w = df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite")
+        out = df.select(*[f.name for f in self.schema.fields])
+        if self.partition_by:
+            # One file per partition value and batch instead of one per task.
+            out = out.repartition(*self.partition_by)
+        w = out.write.mode("overwrite")
         if self.partition_by:
             w = w.partitionBy(*self.partition_by)
         w.parquet(f"{self.path}/batch_id={batch_id}")
