@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for checking jobs against an independent engine.
+"""Expected results written as SQL (DuckDB dialect), to check jobs against an independent engine.
 
 ``scored_rows.sql`` holds the cleaning, scoring and zone stages as one WITH
 list; every other file is a final SELECT that continues it. The views it
@@ -12,7 +12,7 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """Full DuckDB SQL of the named query (prefix WITH list + its SELECT)."""
     body = (SQL_DIR / f"{name}.sql").read_text()
     if body.lstrip().upper().startswith("WITH") or "-- standalone" in body:

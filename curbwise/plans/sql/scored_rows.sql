@@ -1,4 +1,4 @@
--- Reference SQL (DuckDB) of the cleaning and scoring stages, used by the
+-- Expected-result SQL (DuckDB) of the cleaning and scoring stages, used by the
 -- tests to check the Spark jobs. Each query file continues this WITH list.
 WITH ingested AS (
     SELECT

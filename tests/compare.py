@@ -1,4 +1,4 @@
-"""Runs reference SQL in DuckDB and compares it with a Spark DataFrame."""
+"""Runs expected-result SQL in DuckDB and compares it with a Spark DataFrame."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Name → job function for every query that has reference SQL."""
+"""Name → job function for every query that has expected-result SQL."""
 
 from curbwise.plans import cleaning_jobs as C
 from curbwise.plans import forecast_jobs as X

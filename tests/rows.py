@@ -1,4 +1,7 @@
-"""Builds small raw violation tables for tests."""
+"""Builds small raw violation tables for tests.
+
+Vehicle numbers, stations and addresses here are made up for the tests.
+"""
 
 from curbwise.sources.violations import VIOLATIONS_SCHEMA
 

@@ -1,4 +1,4 @@
-"""Patrol plans: the published ten-stop instance, feasibility and grouping."""
+"""Patrol plans: a ten-stop instance with a known optimum, feasibility and grouping."""
 
 import itertools
 
@@ -9,7 +9,8 @@ from curbwise.operators import routing as RT
 
 LAT_STEP = 0.0013513513513513514
 LON_STEP = 0.0013868974429640426
-# Ten stops (grid cells) of a published city-wide plan, depot first.
+# Ten stops (grid cells), depot first, whose best three-tour plan is known by
+# exhaustive search to have objective 5,481,584.
 CELLS = [
     "9593_55935", "9672_55943", "9603_55935", "9608_55954", "9606_55959",
     "9756_56009", "9605_55959", "9602_55935", "9626_56020", "9571_56017",
@@ -26,7 +27,7 @@ def stops_frame(spark, cells, group=None):
     )
 
 
-def test_published_objective(spark):
+def test_known_optimum(spark):
     plan = RT.plan_routes(stops_frame(spark, CELLS).drop("grp"))
     obj = RT.route_objective(plan).first()
     assert obj.objective == 5481584
