@@ -43,9 +43,10 @@ def ship_package(spark: SparkSession) -> None:
     """Makes this package importable by Python workers (once per application).
 
     Jobs that run Python on executors (``applyInPandas``) need the package
-    there; a cluster normally has it installed, otherwise it is zipped and
-    sent with ``addPyFile``.
+    there; a cluster normally has it installed, otherwise it is zipped in
+    memory, staged in the shared folder and sent with ``addPyFile``.
     """
+    import io
     import os
     import zipfile
 
@@ -55,12 +56,19 @@ def ship_package(spark: SparkSession) -> None:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     root = os.path.dirname(pkg_dir)
-    zpath = os.path.join(tempfile.mkdtemp(prefix="curbwise-pyfiles-"), "curbwise.zip")
-    with zipfile.ZipFile(zpath, "w", zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for base, _, files in os.walk(pkg_dir):
             for f in files:
                 if f.endswith((".py", ".sql")):
                     full = os.path.join(base, f)
                     zf.write(full, os.path.relpath(full, root))
-    sc.addPyFile(zpath)
+    target = f"{new_output_dir(spark, 'pyfiles')}/curbwise.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+    out = fs.create(path, True)
+    out.write(bytearray(buf.getvalue()))
+    out.close()
+    sc.addPyFile(target)
     _SHIPPED.add(app)
