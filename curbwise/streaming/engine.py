@@ -21,7 +21,7 @@ from curbwise.config import DEFAULT, CityConfig
 from curbwise.functions.labels import parse_labels
 from curbwise.operators import cleaning as C
 from curbwise.operators.joins import checked_broadcast
-from curbwise.streaming.state import BatchTable, CommitLog
+from curbwise.streaming.state import BatchTable, CommitLog, new_attempt
 
 SEEN_SCHEMA = T.StructType(
     [
@@ -77,31 +77,41 @@ class ScoringState:
 
     def scored_rows(self) -> DataFrame:
         """The scored table over all committed batches."""
-        last = self.log.last()
-        return self.scored.upto(last)
+        return self.scored.read(self.log.attempts())
 
 
-BatchHook = Callable[[DataFrame, int], None]
+# Called with the batch's new scored rows, the batch id, its attempt and the
+# committed attempts before it.
+BatchHook = Callable[[DataFrame, int, str, list], None]
 
 
-def process_batch(state: ScoringState, raw_lines: DataFrame, batch_id: int, hooks: Sequence[BatchHook] = (), info: dict | None = None) -> DataFrame:
+def process_batch(
+    state: ScoringState, raw_lines: DataFrame, batch_id: int, hooks: Sequence[BatchHook] = (), info: dict | None = None
+) -> DataFrame:
     """Cleans and scores one batch of raw lines against everything seen before.
 
-    Writes the batch's new seen keys and scored rows into its own partitions,
-    runs ``hooks`` on the new scored rows, then commits the batch.
+    A batch already committed is skipped (a replay after a failure between
+    the commit and Spark's own progress record). Otherwise the batch's new
+    seen keys and scored rows go to fresh attempt folders, ``hooks`` run on
+    the new scored rows, and the commit marker naming the attempt is written
+    last. Returns the batch's scored rows.
     """
     spark = state.spark
+    committed = state.log.committed()
+    if batch_id in committed:
+        return state.scored.read([committed[batch_id]["attempt"]])
+    attempt = new_attempt(batch_id)
+    prior = [committed[b]["attempt"] for b in sorted(committed) if b < batch_id]
     lines = C.ingest_violations(raw_lines)
     # The batch's first lines feed the date list, the check and two writes.
     firsts = C.dedupe_events(lines).withColumn("created_date", F.to_date("created_ts")).cache()
     # Only the creation dates present in the batch are read from the seen keys.
-    seen = state.seen.before(batch_id)
+    seen = state.seen.read(prior)
     dates = firsts.select("created_date").distinct()
     seen = seen.join(checked_broadcast(dates), "created_date", "left_semi")
     keys = list(C.DEDUP_KEYS)
-    new = firsts.join(seen, _null_safe_keys(firsts, seen, keys), "left_anti")
-    new = new.cache()
-    state.seen.write(new.select(*[f.name for f in SEEN_SCHEMA.fields]), batch_id)
+    new = firsts.join(seen, _null_safe_keys(firsts, seen, keys), "left_anti").cache()
+    state.seen.write(new.select(*[f.name for f in SEEN_SCHEMA.fields]), attempt)
     cfg = state.cfg
     scored = (
         new.where(C.in_box(cfg))
@@ -113,11 +123,11 @@ def process_batch(state: ScoringState, raw_lines: DataFrame, batch_id: int, hook
         .where(F.col("cis_h") > 0)
         .transform(lambda d: C.with_grid_cell(d, cfg))
     )
-    state.scored.write(scored, batch_id)
+    state.scored.write(scored, attempt)
     new.unpersist()
     firsts.unpersist()
-    written = spark.read.schema(SCORED_SCHEMA).parquet(f"{state.scored.path}/batch_id={batch_id}")
+    written = state.scored.read([attempt])
     for hook in hooks:
-        hook(written, batch_id)
-    state.log.commit(batch_id, info or {})
+        hook(written, batch_id, attempt, prior)
+    state.log.commit(batch_id, {**(info or {}), "attempt": attempt})
     return written

@@ -3,9 +3,9 @@
 The streaming jobs read violation lines with Structured Streaming (file
 source, explicit schema) and process each micro-batch with ``foreachBatch``:
 exact deduplication against every earlier line, scoring, and the update of
-one report table. Progress is checkpointed by Spark; a micro-batch that is
-replayed after a failure rewrites its own partitions, so a restart neither
-loses nor double-counts lines.
+one report table. Progress is checkpointed by Spark; each micro-batch commits
+its own state atomically, and a replayed micro-batch that already committed
+is skipped, so a restart neither loses nor double-counts lines.
 """
 
 from __future__ import annotations
@@ -48,7 +48,7 @@ def run_scoring_stream(
     hooks = [r.update for r in reports]
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        process_batch(state, batch, batch_id, hooks, {"rows": None})
+        process_batch(state, batch, batch_id, hooks)
 
     query = (
         violation_stream(spark, source_dir, files_per_trigger)
@@ -107,8 +107,8 @@ def offender_report(spark: SparkSession, work_dir: str) -> IncrementalAggregate:
     )
 
 
-def _last(state: ScoringState) -> int:
-    return state.log.last()
+def _done(state: ScoringState) -> list[str]:
+    return state.log.attempts()
 
 
 def stream_scored_violations_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -124,7 +124,7 @@ def stream_zone_stats_job(spark: SparkSession, data_dir: str, work_dir: str | No
     work = work_dir or new_output_dir(spark, "stream_zone_stats")
     rep = zone_stats_report(spark, work)
     state = run_scoring_stream(spark, data_dir, work, [rep])
-    t = rep.current(_last(state))
+    t = rep.current(_done(state))
     lat_step, lon_step = DEFAULT.steps
     return t.select(
         "cluster_id",
@@ -144,7 +144,7 @@ def stream_station_summary_job(spark: SparkSession, data_dir: str, work_dir: str
     work = work_dir or new_output_dir(spark, "stream_station_summary")
     rep = station_report(spark, work)
     state = run_scoring_stream(spark, data_dir, work, [rep])
-    t = rep.current(_last(state))
+    t = rep.current(_done(state))
     return t.select(
         "police_station",
         F.col("n").alias("total_violations"),
@@ -157,7 +157,7 @@ def stream_daily_trend_job(spark: SparkSession, data_dir: str, work_dir: str | N
     work = work_dir or new_output_dir(spark, "stream_daily_trend")
     rep = daily_report(spark, work)
     state = run_scoring_stream(spark, data_dir, work, [rep])
-    t = rep.current(_last(state))
+    t = rep.current(_done(state))
     return t.select(
         F.date_format("date", "yyyy-MM-dd").alias("date"),
         (F.col("sum_h") / 100.0).alias("total_CIS"),
@@ -169,7 +169,7 @@ def stream_hour_dow_heatmap_job(spark: SparkSession, data_dir: str, work_dir: st
     work = work_dir or new_output_dir(spark, "stream_hour_dow_heatmap")
     rep = heatmap_report(spark, work)
     state = run_scoring_stream(spark, data_dir, work, [rep])
-    t = rep.current(_last(state))
+    t = rep.current(_done(state))
     m = t.agg(F.map_from_entries(F.collect_list(F.struct((F.col("dow") * 24 + F.col("hour")).alias("k"), "sum_h"))).alias("m"))
     days = m.select(F.explode(F.sequence(F.lit(0), F.lit(6))).alias("dow"), "m")
     return days.select(
@@ -185,7 +185,7 @@ def stream_offender_stats_job(spark: SparkSession, data_dir: str, work_dir: str
     work = work_dir or new_output_dir(spark, "stream_offender_stats")
     rep = offender_report(spark, work)
     state = run_scoring_stream(spark, data_dir, work, [rep])
-    t = rep.current(_last(state))
+    t = rep.current(_done(state))
     return t.select(
         "vehicle_number",
         F.col("n").alias("n_violations"),

@@ -4,8 +4,8 @@ Each report is a keyed aggregate. Counts, sums and maxima merge by adding
 (or taking the max of) the previous table and the batch's partial
 aggregate. Distinct counts keep the (key, value) pairs already counted in a
 pair table, so a value is counted once however many batches repeat it. The
-report table is versioned by batch: batch n reads version n−1 and writes
-version n, so a replayed batch rewrites the same version.
+report table is versioned by attempt: a batch reads the version of the last
+committed batch before it and writes a new version of its own.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from curbwise.streaming.state import BatchTable, list_names
+from curbwise.streaming.state import BatchTable
 
 
 def _null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
@@ -80,14 +80,11 @@ class IncrementalAggregate:
         self.schema = T.StructType(fields)
         self.table = BatchTable(spark, f"{path}/versions", self.schema)
 
-    def _latest_before(self, batch_id: int) -> DataFrame:
-        names = [n for n in list_names(self.spark, self.table.path) if n.startswith("batch_id=")]
-        ids = sorted(i for i in (int(n.split("=", 1)[1]) for n in names) if i < batch_id)
-        if not ids:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.table.path}/batch_id={ids[-1]}")
+    def _version(self, prior: list[str]) -> DataFrame:
+        """The report table as of the last of the given committed attempts."""
+        return self.table.read(prior[-1:])
 
-    def update(self, rows: DataFrame, batch_id: int) -> None:
+    def update(self, rows: DataFrame, batch_id: int, attempt: str, prior: list[str]) -> None:
         if self.row_filter is not None:
             rows = rows.where(self.row_filter)
         keys = self.keys
@@ -97,18 +94,18 @@ class IncrementalAggregate:
         parts = [partial]
         for col, _ in self.distinct:
             batch_pairs = rows.where(F.col(col).isNotNull()).select(*keys, col).distinct()
-            old = self.pairs[col].before(batch_id)
+            old = self.pairs[col].read(prior)
             new_pairs = batch_pairs.join(old, _null_safe(batch_pairs, old, keys + [col]), "left_anti")
-            self.pairs[col].write(new_pairs, batch_id)
-            written = self.spark.read.schema(self.pairs[col].schema).parquet(f"{self.pairs[col].path}/batch_id={batch_id}")
+            self.pairs[col].write(new_pairs, attempt)
+            written = self.pairs[col].read([attempt])
             parts.append(written.groupBy(*keys).agg(F.count(F.lit(1)).alias(f"n_{col}")))
         if self.first_values:
             col, k = self.first_values
             batch_first = rows.groupBy(*keys, col).agg(F.min("row_id").alias("first_row"))
-            old = self.firsts.before(batch_id)
+            old = self.firsts.read(prior)
             new_first = batch_first.join(old, _null_safe(batch_first, old, keys + [col]), "left_anti")
-            self.firsts.write(new_first, batch_id)
-            written = self.spark.read.schema(self.firsts.schema).parquet(f"{self.firsts.path}/batch_id={batch_id}")
+            self.firsts.write(new_first, attempt)
+            written = self.firsts.read([attempt])
             # Keep at most k per key and salt bucket before gathering, so a key
             # with many new values never gathers them all in one task.
             salt = F.pmod(F.xxhash64(col), F.lit(32))
@@ -119,7 +116,7 @@ class IncrementalAggregate:
                     F.slice(F.array_sort(F.collect_list(F.struct("first_row", F.col(col).alias("value")))), 1, k).alias("firsts")
                 )
             )
-        stacked = self._latest_before(batch_id)
+        stacked = self._version(prior)
         for p in parts:
             stacked = stacked.unionByName(p, allowMissingColumns=True)
         aggs = [
@@ -132,7 +129,8 @@ class IncrementalAggregate:
             _, k = self.first_values
             aggs.append(F.slice(F.array_sort(F.flatten(F.collect_list("firsts"))), 1, k).alias("firsts"))
         merged = stacked.groupBy(*keys).agg(*aggs)
-        self.table.write(merged, batch_id)
+        self.table.write(merged, attempt)
 
-    def current(self, upto: int) -> DataFrame:
-        return self._latest_before(upto + 1)
+    def current(self, attempts: list[str]) -> DataFrame:
+        """The report table after the last of the committed ``attempts``."""
+        return self._version(attempts)

@@ -1,18 +1,19 @@
-"""Batch-versioned state tables for incremental jobs.
-
-Every table is a folder of ``batch_id=<n>`` partitions. A batch writes only
-its own partition (replacing it if the batch is replayed after a failure),
-and reads only partitions of earlier batches, so applying a batch twice
-gives the same tables as applying it once. A batch is committed when its
-marker file is written, after all of its partitions.
+"""Attempt-versioned state tables for incremental jobs.
+
+Every run of a batch (an attempt) writes its partitions into fresh folders
+named after the attempt, so nothing is ever overwritten or deleted. A batch
+counts once its commit marker, which names the attempt, is written;
+readers only read committed attempts. A replayed batch whose marker exists
+is skipped, and the leftovers of an attempt that failed before its commit
+are never read.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -27,25 +28,29 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Writes a small file atomically (temporary name, then rename)."""
+def write_text_once(spark: SparkSession, path: str, text: str) -> bool:
+    """Writes a small file under a unique temporary name and renames it to
+    ``path``; returns False (and writes nothing) if ``path`` already exists."""
     jvm = spark.sparkContext._jvm
     fs, p = _fs(spark, path)
-    tmp = jvm.org.apache.hadoop.fs.Path(path + ".tmp")
-    out = fs.create(tmp, True)
+    if fs.exists(p):
+        return False
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(tmp, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
+    if not fs.rename(tmp, p):
+        # Lost a race with another writer: the temporary file is ours, from this call.
+        fs.delete(tmp, False)
+        return False
+    return True
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     fs, p = _fs(spark, path)
     stream = fs.open(p)
-    reader = spark.sparkContext._jvm.java.io.BufferedReader(
-        spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-    )
+    jvm = spark.sparkContext._jvm
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
     lines = []
     line = reader.readLine()
     while line is not None:
@@ -62,8 +67,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def new_attempt(batch_id: int) -> str:
+    return f"{batch_id:012d}-{uuid.uuid4().hex[:12]}"
+
+
 class BatchTable:
-    """A table made of per-batch partitions under ``path``."""
+    """A table made of per-attempt folders under ``path``."""
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, partition_by: tuple[str, ...] = ()):
         self.spark = spark
@@ -71,49 +80,50 @@ class BatchTable:
         self.schema = schema
         self.partition_by = partition_by
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
+    def folder(self, attempt: str) -> str:
+        return f"{self.path}/attempt={attempt}"
+
+    def write(self, df: DataFrame, attempt: str) -> None:
         out = df.select(*[f.name for f in self.schema.fields])
         if self.partition_by:
-            # One file per partition value and batch instead of one per task.
+            # One file per partition value and attempt instead of one per task.
             out = out.repartition(*self.partition_by)
-        w = out.write.mode("overwrite")
+        w = out.write
         if self.partition_by:
             w = w.partitionBy(*self.partition_by)
-        w.parquet(f"{self.path}/batch_id={batch_id}")
-
-    def before(self, batch_id: int) -> DataFrame:
-        """All rows written by batches earlier than ``batch_id``."""
-        names = [n for n in list_names(self.spark, self.path) if n.startswith("batch_id=")]
-        ids = sorted(int(n.split("=", 1)[1]) for n in names)
-        ids = [i for i in ids if i < batch_id]
-        if not ids:
-            return self.spark.createDataFrame([], self.schema)
-        paths = [f"{self.path}/batch_id={i}" for i in ids]
-        with_batch = T.StructType(list(self.schema.fields) + [T.StructField("batch_id", T.IntegerType())])
-        df = self.spark.read.option("basePath", self.path).schema(with_batch).parquet(*paths)
-        return df.drop("batch_id")
+        w.parquet(self.folder(attempt))
 
-    def upto(self, batch_id: int) -> DataFrame:
-        return self.before(batch_id + 1)
+    def read(self, attempts: list[str]) -> DataFrame:
+        """Rows of the given (committed) attempts."""
+        if not attempts:
+            return self.spark.createDataFrame([], self.schema)
+        with_attempt = T.StructType(list(self.schema.fields) + [T.StructField("attempt", T.StringType())])
+        paths = [self.folder(a) for a in attempts]
+        return self.spark.read.option("basePath", self.path).schema(with_attempt).parquet(*paths).drop("attempt")
 
 
 class CommitLog:
-    """Committed batches with their row_id ranges, one marker file per batch."""
+    """Committed batches, one marker file per batch naming its attempt."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
-    def commit(self, batch_id: int, info: dict) -> None:
-        write_text(self.spark, f"{self.path}/{batch_id:012d}.json", json.dumps(info, sort_keys=True))
+    def commit(self, batch_id: int, info: dict) -> bool:
+        return write_text_once(self.spark, f"{self.path}/{batch_id:012d}.json", json.dumps(info, sort_keys=True))
 
     def committed(self) -> dict[int, dict]:
         out = {}
         for n in list_names(self.spark, self.path):
-            if n.endswith(".json"):
+            if n.endswith(".json") and n.count(".") == 1:
                 out[int(n.split(".")[0])] = json.loads(read_text(self.spark, f"{self.path}/{n}"))
         return out
 
+    def attempts(self, before: int | None = None) -> list[str]:
+        """Committed attempts in batch order, optionally only those before a batch."""
+        c = self.committed()
+        return [c[b]["attempt"] for b in sorted(c) if before is None or b < before]
+
     def last(self) -> int:
         c = self.committed()
         return max(c) if c else -1

@@ -90,15 +90,25 @@ def test_twin_in_later_batch_is_still_a_repeat(spark):
 
 
 def test_replayed_batch_changes_nothing(spark, tiny_dir):
+    import pytest
+
+    from curbwise.streaming.engine import process_batch
+
     base = tempfile.mkdtemp(prefix="curbwise-merge-")
     state = ScoringState(spark, base)
     raw = read_violations(spark, violations_path(tiny_dir))
     n = raw.agg(F.max("row_id")).first()[0] + 1
     S.apply_export_batch(state, raw, 0, n // 2)
-    from curbwise.streaming.engine import process_batch
-
-    # A crash after writing batch 1 but before its commit: the batch runs again.
     part = raw.where((F.col("row_id") >= n // 2) & (F.col("row_id") < n))
+
+    def crash(*_):
+        raise RuntimeError("stopped before commit")
+
+    # A failure after the batch's writes but before its commit: nothing counts.
+    with pytest.raises(RuntimeError):
+        process_batch(state, part, 1, (crash,), {"lo": n // 2, "hi": n})
+    assert state.log.last() == 0
+    # The batch runs again, and then is replayed once more after committing.
     process_batch(state, part, 1, (), {"lo": n // 2, "hi": n})
     process_batch(state, part, 1, (), {"lo": n // 2, "hi": n})
     got = sorted(map(tuple, state.scored_rows().select(*C.SCORED_COLUMNS).collect()))
