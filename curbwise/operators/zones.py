@@ -307,3 +307,27 @@ def station_top_critical(zones: DataFrame, k: int = 10, tiers: Sequence[str] = (
             "centroid_lon",
         )
     )
+
+
+def zone_label_mix(scored: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per qualifying zone, how often each label occurs among its scored rows
+    and its share of the zone's label occurrences (percent, 2 places).
+
+    Shows which offence dominates a zone, to choose the enforcement action.
+    """
+    from curbwise.operators.joins import checked_broadcast
+
+    keep = checked_broadcast(zones.select("cluster_id"))
+    occ = (
+        scored.join(keep, "cluster_id", "left_semi")
+        .select("cluster_id", F.explode("labels").alias("violation_type"))
+        .groupBy("cluster_id", "violation_type")
+        .agg(F.count(F.lit(1)).alias("n_occurrences"))
+    )
+    total = F.sum("n_occurrences").over(Window.partitionBy("cluster_id"))
+    return occ.select(
+        "cluster_id",
+        "violation_type",
+        "n_occurrences",
+        round_half_even(F.lit(100.0) * F.col("n_occurrences") / total).alias("share_pct"),
+    )

@@ -151,3 +151,9 @@ def monthly_hotspot_zones_job(spark: SparkSession, data_dir: str) -> DataFrame:
         .transform(lambda z: Z.rank_zones(z, ["month"]))
     )
     return ranked.select("month", *RESOLUTION_COLUMNS)
+
+
+def zone_label_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label occurrences and shares within each qualifying zone."""
+    rows = scored_table(spark, data_dir)
+    return Z.zone_label_mix(rows, Z.hotspot_zones(rows))

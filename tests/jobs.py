@@ -73,4 +73,5 @@ JOBS = {
     "incremental_violation_merge": S.incremental_violation_merge_job,
     "zone_week_trend": R.zone_week_trend_job,
     "station_chronic_offenders": R.station_chronic_offenders_job,
+    "zone_label_mix": Z.zone_label_mix_job,
 }
