@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from curbwise.operators import features as X
 from curbwise.operators import offenders as O
