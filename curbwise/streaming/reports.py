@@ -84,6 +84,15 @@ class IncrementalAggregate:
         """The report table as of the last of the given committed attempts."""
         return self.table.read(prior[-1:])
 
+    def _touched(self, history: DataFrame, batch: DataFrame) -> DataFrame:
+        """Rows of ``history`` whose keys occur in the batch: the batch's key
+        list is broadcast when small, so the history is filtered as it is
+        scanned instead of being shuffled whole."""
+        from curbwise.operators.joins import checked_broadcast
+
+        keys = batch.select(*self.keys).distinct()
+        return history.join(checked_broadcast(keys), _null_safe(history, keys, self.keys), "left_semi")
+
     def update(self, rows: DataFrame, batch_id: int, attempt: str, prior: list[str]) -> None:
         if self.row_filter is not None:
             rows = rows.where(self.row_filter)
@@ -94,7 +103,7 @@ class IncrementalAggregate:
         parts = [partial]
         for col, _ in self.distinct:
             batch_pairs = rows.where(F.col(col).isNotNull()).select(*keys, col).distinct()
-            old = self.pairs[col].read(prior)
+            old = self._touched(self.pairs[col].read(prior), batch_pairs)
             new_pairs = batch_pairs.join(old, _null_safe(batch_pairs, old, keys + [col]), "left_anti")
             self.pairs[col].write(new_pairs, attempt)
             written = self.pairs[col].read([attempt])
@@ -102,7 +111,7 @@ class IncrementalAggregate:
         if self.first_values:
             col, k = self.first_values
             batch_first = rows.groupBy(*keys, col).agg(F.min("row_id").alias("first_row"))
-            old = self.firsts.read(prior)
+            old = self._touched(self.firsts.read(prior), batch_first)
             new_first = batch_first.join(old, _null_safe(batch_first, old, keys + [col]), "left_anti")
             self.firsts.write(new_first, attempt)
             written = self.firsts.read([attempt])
