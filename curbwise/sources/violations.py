@@ -57,14 +57,43 @@ def read_violations_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+    if "row_id" not in raw.columns:
+        raw = with_ingest_position(raw)
     cols = []
     for name, dtype in RAW_COLUMNS:
         if name in raw.columns:
             c = F.col(f"`{name}`")
-            c = F.when(~c.isin(*CSV_NULL_TOKENS), c)
+            if name != "row_id":
+                c = F.when(~c.isin(*CSV_NULL_TOKENS), c)
             cols.append(c.try_cast(dtype).alias(name) if not isinstance(dtype, T.StringType) else c.alias(name))
-        elif name == "row_id":
-            cols.append(F.monotonically_increasing_id().alias("row_id"))
         else:
             cols.append(F.lit(None).cast(dtype).alias(name))
     return raw.select(*cols)
+
+
+def with_ingest_position(raw: DataFrame) -> DataFrame:
+    """Adds ``row_id``: the line's position in the export (files in path
+    order, then lines in file order), numbered from 0.
+
+    Lines are counted per file split; a running sum over the splits (one
+    small row each) gives every split's first position, which is added to the
+    line's place within its split. Within a task, monotonically increasing
+    ids are consecutive, so the place is the id minus the split's smallest id.
+    """
+    from pyspark.sql import Window
+
+    from curbwise.operators.joins import checked_broadcast
+
+    marked = raw.select(
+        "*",
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_mono"),
+    )
+    splits = marked.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"))
+    run = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_start", F.coalesce(F.sum("_n").over(run), F.lit(0))).drop("_n")
+    out = marked.join(checked_broadcast(splits), ["_file", "_block"], "inner")
+    return out.withColumn("row_id", F.col("_start") + F.col("_mono") - F.col("_first")).drop(
+        "_file", "_block", "_mono", "_first", "_start"
+    )

@@ -62,3 +62,19 @@ def test_document_is_one_json_object(spark):
     assert len(files) == 1
     doc = json.loads(open(os.path.join(out, files[0])).read())
     assert doc == {"n": 1, "xs": [1.0, None], "s": None}
+
+
+def test_csv_without_row_id_numbers_lines_in_export_order(spark):
+    base = tempfile.mkdtemp(prefix="curbwise-csv-")
+    # Made-up exports: two files of different sizes, read as one folder.
+    with open(f"{base}/a_first.csv", "w") as f:
+        f.write("vehicle_number,latitude\n")
+        for i in range(5):
+            f.write(f"A{i},12.9\n")
+    with open(f"{base}/b_second.csv", "w") as f:
+        f.write("vehicle_number,latitude\n")
+        for i in range(40):
+            f.write(f"B{i},12.9\n")
+    rows = sorted((r.row_id, r.vehicle_number) for r in read_violations_csv(spark, base).collect())
+    assert [r for r, _ in rows] == list(range(45))
+    assert [v for _, v in rows] == [f"A{i}" for i in range(5)] + [f"B{i}" for i in range(40)]
