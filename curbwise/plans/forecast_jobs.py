@@ -87,12 +87,19 @@ def forecast_feature_importances_job(spark: SparkSession, data_dir: str, out_dir
     return M.feature_importances(M.fit_forecaster(table), spark)
 
 
-def predict_zone_hour_risk_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fits and saves the forecaster, loads it back with its code tables and
-    scores every zone-hour."""
-    out = out_dir or new_output_dir(spark, "forecast_model")
-    table, codes = training_set(spark, data_dir, out)
-    M.save_forecaster(M.fit_forecaster(table), codes, f"{out}/forecaster")
-    model, saved_codes = M.load_forecaster(spark, f"{out}/forecaster")
+def predict_zone_hour_risk_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Scores every zone-hour with a saved forecaster and its code tables.
+
+    ``model_dir`` is the ``forecaster`` folder written by ``forecast_training``;
+    without one, the forecaster is fitted on all zone-hours and saved first.
+    """
+    if model_dir is None:
+        out = out_dir or new_output_dir(spark, "forecast_model")
+        table, codes = training_set(spark, data_dir, out)
+        model_dir = f"{out}/forecaster"
+        M.save_forecaster(M.fit_forecaster(table), codes, model_dir)
+    model, saved_codes = M.load_forecaster(spark, model_dir)
     feats = X.forecast_features(series_table(spark, data_dir), saved_codes)
     return M.predict_risk(model, feats)
