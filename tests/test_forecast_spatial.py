@@ -100,3 +100,16 @@ def test_approx_zone_vehicles_within_bound(spark, small_dir):
     for r in approx_zone_unique_vehicles_job(spark, small_dir).collect():
         e = exact[r.cluster_id]
         assert abs(r.approx_unique_vehicles - e) <= max(3, 0.05 * e)
+
+
+def test_training_output_is_reused_for_prediction(spark, tiny_dir):
+    from curbwise.plans.forecast_jobs import forecast_training_job, predict_zone_hour_risk_job, series_table
+
+    out = tempfile.mkdtemp(prefix="curbwise-train-") + "/run"
+    folds = forecast_training_job(spark, tiny_dir, out).collect()
+    assert len(folds) in (0, 5)
+    pred = predict_zone_hour_risk_job(spark, tiny_dir, model_dir=f"{out}/forecaster")
+    assert pred.count() == series_table(spark, tiny_dir).count()
+    import os
+
+    assert os.path.isdir(f"{out}/metrics") and os.path.isdir(f"{out}/run_summary")
