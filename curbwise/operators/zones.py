@@ -275,9 +275,10 @@ def search_zones(zones: DataFrame, text: str = "", tier: str = "all", limit: int
     return out.orderBy("priority_rank").limit(limit)
 
 
-def top_critical(zones: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` best-ranked Critical zones, numbered by stop_rank."""
-    crit = zones.where(F.col("priority_tier") == "Critical").orderBy("priority_rank").limit(k)
+def top_critical(zones: DataFrame, k: int = 10, tiers: Sequence[str] = ("Critical",)) -> DataFrame:
+    """The ``k`` best-ranked zones of the given tiers (Critical by default),
+    numbered by stop_rank."""
+    crit = zones.where(F.col("priority_tier").isin(*tiers)).orderBy("priority_rank").limit(k)
     return crit.select(
         F.row_number().over(Window.orderBy("priority_rank")).cast("int").alias("stop_rank"),
         "cluster_id",

@@ -100,3 +100,14 @@ def test_repartitioned_input_gives_same_zones(spark, small_dir):
     a = sorted(map(tuple, Z.hotspot_zones(C.scored_rows(lines)).collect()))
     b = sorted(map(tuple, Z.hotspot_zones(C.scored_rows(lines.repartition(13, "vehicle_number"))).collect()))
     assert a == b
+
+
+def test_multi_resolution_at_150_m_equals_hotspot_zones(spark, small_dir):
+    from curbwise.plans.zone_jobs import hotspot_zones_table, multi_resolution_zones_job
+
+    cols = ["cluster_id", "total_violations", "n_days_active", "total_CIS", "EPI", "priority_rank", "priority_tier"]
+    multi = multi_resolution_zones_job(spark, small_dir)
+    at150 = sorted(map(tuple, multi.where(F.col("size_m") == 150).select(*cols).collect()))
+    base = sorted(map(tuple, hotspot_zones_table(spark, small_dir).select(*cols).collect()))
+    assert at150 == base
+    assert sorted(r.size_m for r in multi.select("size_m").distinct().collect()) == [75, 150, 300]
