@@ -111,3 +111,17 @@ def test_multi_resolution_at_150_m_equals_hotspot_zones(spark, small_dir):
     base = sorted(map(tuple, hotspot_zones_table(spark, small_dir).select(*cols).collect()))
     assert at150 == base
     assert sorted(r.size_m for r in multi.select("size_m").distinct().collect()) == [75, 150, 300]
+
+
+def test_monthly_ranking_equals_ranking_of_that_month(spark, small_dir):
+    from curbwise.plans.inputs import scored
+    from curbwise.plans.zone_jobs import monthly_hotspot_zones_job
+
+    cols = ["cluster_id", "total_violations", "n_days_active", "total_CIS", "EPI", "priority_rank", "priority_tier"]
+    monthly = monthly_hotspot_zones_job(spark, small_dir)
+    months = sorted(r.month for r in monthly.select("month").distinct().collect())
+    rows = scored(spark, small_dir).withColumn("month", F.date_format("date", "yyyy-MM"))
+    for m in months[:2]:
+        got = sorted(map(tuple, monthly.where(F.col("month") == m).select(*cols).collect()))
+        want = sorted(map(tuple, Z.hotspot_zones(rows.where(F.col("month") == m)).select(*cols).collect()))
+        assert got == want
