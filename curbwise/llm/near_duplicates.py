@@ -1,19 +1,18 @@
 """Near-duplicate documents: an exact Jaccard join of word-shingle sets.
 
-Two sets with a Jaccard similarity of at least t differ in at most
-(1 - t) / (1 + t) of their joint size. The universe of shingles is dealt
-into more segments than that, so some segment is the same in both sets
-(pigeonhole principle; Arasu et al. 2006, Deng et al. 2016). Segments are
-the signatures by which candidate pairs meet; each pair is then verified on
-the whole sets.
-
-- The number of segments depends on a band of set sizes. Sets near the lower
-  end of a band also show their segments for the band below, where their
-  smaller partners are.
-- Sets below ``SMALL`` shingles use segments of one shingle.
-- A set has more filled segments than it needs. It leaves out the costliest
-  of them, those that most other sets share; a set that needs no shared
-  segment at all has no partner.
+The universe of shingles is dealt into segments. Two similar sets differ in
+few shingles, so that of enough segments of a set at least one is the same in
+both (pigeonhole principle; Arasu et al. 2006, Deng et al. 2016). Segments by
+which no other set can be met cost nothing, so a set is allotted the rarest
+of its segments. A segment holds one shingle: then only the shingles that a
+set lacks can spoil its segments, and half as many are needed as with larger
+ones.
+
+1. Each set shows a fixed part of its shingles, the lowest by hash. Sets that
+   share too few of these with others have no partner. Most end here.
+2. The shingles of the others are counted, and each set is allotted its
+   rarest ones. Sets that meet there are candidates; every candidate pair is
+   verified on the whole sets.
 """
 
 from __future__ import annotations
@@ -23,69 +22,39 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbwise.llm.components import connected_components
 from curbwise.llm.tables import stored
-from curbwise.llm.words import mixed, shingle_set
+from curbwise.llm.words import shingle_set
 from curbwise.session import ship_package
 
 WIDTH = 5
 PERCENT = 75
-SMALL = 256
-# Segments for a band of sizes from b to 2b, as a share of 2b.
-_FILL = 0.4
-# Signatures that one task compares in memory.
+# Shown shingles that one task compares in memory.
 _TASK_ENTRIES = 3_000_000
 
 
-def _band(size: int) -> int:
-    """Lower end of the band of sizes that a set belongs to, 0 for small sets."""
-    return 0 if size < SMALL else 1 << (size.bit_length() - 1)
+def _shown(n: int) -> int:
+    """How many of its n shingles a set shows: one more than it may lack in a partner, and an eighth."""
+    return min(n, n * (100 - PERCENT) // 100 + 1 + n // 8)
 
 
-def _segments(shingles: np.ndarray, band: int) -> np.ndarray:
-    """One hash for each filled segment of a sorted set of shingle hashes."""
-    if band == 0:
-        return mixed(shingles)
-    segment = (shingles >> np.uint64(32)) * np.uint64(int(2 * band * _FILL)) >> np.uint64(32)
-    first = np.flatnonzero(np.concatenate(([True], segment[1:] != segment[:-1])))
-    return mixed(np.add.reduceat(mixed(shingles), first) + segment[first] * np.uint64(2 * band + 1))
-
-
-def _signatures(shingles: np.ndarray) -> tuple[np.ndarray, int]:
-    """A set's signatures, and how many of them it may leave out and still meet every partner."""
-    n = len(shingles)
-    band = _band(n)
-    own = _segments(shingles, band)
-    # Partners in the own band are at most n * 100 / PERCENT large.
-    most = n * 100 // PERCENT
-    spare = len(own) - 1 - (100 - PERCENT) * (n + most) // (100 + PERCENT)
-    below = _band(-(-n * PERCENT // 100))
-    if below == band:
-        return own, spare
-    lower = _segments(shingles, below)
-    limit = (100 - PERCENT) * (n + min(n, max(2 * below, SMALL) - 1)) // (100 + PERCENT)
-    return np.concatenate((own, lower)), min(spare, len(lower) - 1 - limit)
+def _least_shared(n: Column) -> Column:
+    """How many of the shown shingles a set and its partners share at least; the smallest partner shows the fewest."""
+    return F.floor(F.ceil(n * PERCENT / 100) / 8) + 1
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, keys, spares, counts = [], [], [], []
-        for text in batch.column("text").to_pylist():
-            shingles = shingle_set(text, WIDTH)
-            signatures, spare = _signatures(shingles) if len(shingles) else ((), 0)
-            sizes.append(len(shingles))
-            keys.append(xxhash.xxh3_128_digest(shingles.tobytes()))
-            spares.append(spare)
-            counts.append(len(signatures))
-        made = [pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(spares, pa.int64()), pa.array(counts, pa.int64())]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *made], ["doc_id", "n_shingles", "set_key", "spare", "n_signatures"])
+        sets = [shingle_set(text, WIDTH) for text in batch.column("text").to_pylist()]
+        sizes, keys = pa.array(map(len, sets), pa.int64()), pa.array((xxhash.xxh3_128_digest(s.tobytes()) for s in sets), pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sizes, keys], ["doc_id", "n_shingles", "set_key"])
 
 
 def _deal(parts: int):
-    """Deals the signatures of whole batches out to ``parts`` tasks, packed; a set is shown once per task."""
+    """Deals the shown shingles of whole batches out to ``parts`` tasks, packed; equal sets are shown once per task."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shown: set[bytes] = set()
@@ -98,7 +67,7 @@ def _deal(parts: int):
                 if len(shown) >= 1_000_000:
                     shown.clear()
                 shown.add(key)
-                found.append(_signatures(shingles)[0])
+                found.append(shingles[: _shown(len(shingles))])
                 owners.append(np.full(len(found[-1]), doc_id, np.int64))
             if not found:
                 continue
@@ -123,10 +92,10 @@ def _unpack(data: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The (signature, document) entries whose signature two or more documents have.
+    """The (shingle, document) entries whose shingle two or more documents show.
 
-    Keeps one entry for each signature in memory, so that signatures of very
-    many documents pass through.
+    Keeps one entry for each shingle in memory, so that shingles of very many
+    documents pass through.
     """
     sig, doc, told = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, bool)
     waiting, n = [], 0
@@ -141,7 +110,7 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = np.concatenate((first[1:], [True])) if len(s) else first
         several = ~(first & last)
         out = several & ~t
-        found = pa.RecordBatch.from_arrays([pa.array(s[out].view(np.int64)), pa.array(d[out])], ["sig", "doc_id"])
+        found = pa.RecordBatch.from_arrays([pa.array(s[out].view(np.int64)), pa.array(d[out])], ["shingle", "doc_id"])
         return s[first], d[first], (t | several)[first], found
 
     for batch in batches:
@@ -161,6 +130,14 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())], ["node", "shingles"])
 
 
+def _unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per shingle of each set."""
+    for batch in batches:
+        for node, data in zip(batch.column("node").to_pylist(), batch.column("shingles")):
+            shingles = np.frombuffer(data.as_buffer(), np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(shingles), node)), pa.array(shingles)], ["node", "shingle"])
+
+
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         good = []
@@ -188,52 +165,93 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     as one document, linked by any of their texts. Other columns are ignored.
 
     Equal sets are first joined to one class, its smallest doc_id. Links are
-    sought between classes in two passes: each class with the smallest one
-    that it shares most signatures with, and then every pair that shares a
-    needed signature and isn't connected yet. So large groups of copies cost
-    a few pairs per document, and no link between groups is missed.
+    sought between classes in two passes: each class with the one that most
+    others seem copied from, and then all candidate pairs that aren't
+    connected yet. So a large group of copies costs about a pair per
+    document, and no link between groups is missed.
     """
     ship_package(docs.sparkSession)
     texts = docs.select("doc_id", "text")
-    described = stored(texts.mapInArrow(_describe, "doc_id long, n_shingles long, set_key binary, spare long, n_signatures long"), "shingle_sets")
+    described = stored(texts.mapInArrow(_describe, "doc_id long, n_shingles long, set_key binary"), "shingle_sets")
     filled = described.where("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = filled.groupBy("set_key").agg(F.min("doc_id").alias("node"))
-    member = stored(filled.join(classes, "set_key").select("doc_id", "node", "spare"), "classes")
+    member = stored(filled.join(classes, "set_key").select("doc_id", "node", "n_shingles"), "classes")
 
-    total = described.agg(F.coalesce(F.sum("n_signatures"), F.lit(0))).first()[0]
-    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // _TASK_ENTRIES + 1)
-    dealt = texts.mapInArrow(_deal(parts), "part int, packed binary").repartition(parts, "part")
-    entries = stored(dealt.mapInArrow(_shared, "sig long, doc_id long"), "signatures")
-
-    # Signatures that different classes share, with the number of classes; each class leaves out its costliest ones.
-    entries = entries.join(member, "doc_id").select("sig", "node", "spare").distinct()
-    cost = entries.groupBy("sig").agg(F.count("*").alias("cost"), F.min("node").alias("lead")).where("cost > 1")
-    ranked = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("cost"), "sig"))
-    entries = stored(entries.join(cost, "sig").withColumn("needed", ranked > F.col("spare")).drop("spare"), "shared_signatures")
-    needed = entries.where("needed")
-
-    leads = needed.where("node <> lead").groupBy("node", "lead").agg(F.count("*").alias("n"))
-    first = leads.groupBy(F.col("node").alias("u")).agg(F.max_by("lead", F.struct("n", -F.col("lead"))).alias("v"))
-    ends = needed.select("node").union(entries.join(needed.select("sig").distinct(), "sig", "left_semi").select("node")).distinct()
-    asked = texts.join(ends, texts["doc_id"] == ends["node"], "left_semi").mapInArrow(_sets, "node long, shingles binary")
-    sets = stored(asked.distinct(), "sets")
+    sets = stored(_promising_sets(texts, member), "sets")
+    allotted = stored(_allotted(sets), "allotted_shingles")
     one = member.groupBy("doc_id").agg(F.min("node").alias("v"))
-    found = _links(first, sets, "first_links").union(member.join(one, "doc_id").where("node <> v").select("node", "v"))
-
-    group = connected_components(found)
-    labelled = entries.join(group, "node", "left").withColumn("component", F.coalesce("component", "node")).select("sig", "node", "component", "needed")
-    split = labelled.groupBy("sig").agg(F.min("component").alias("a"), F.max("component").alias("b"), F.max("needed").alias("any")).where("a < b AND any")
-    apart = stored(labelled.join(split.select("sig"), "sig", "left_semi"), "unconnected")
-    left, right = apart.where("needed").alias("l"), apart.alias("r")
-    pairs = left.join(right, (F.col("l.sig") == F.col("r.sig")) & (F.col("l.component") != F.col("r.component")))
-    pairs = pairs.select(F.greatest("l.node", "r.node").alias("u"), F.least("l.node", "r.node").alias("v")).distinct()
-    found = found.union(_links(pairs, sets, "other_links"))
+    found = _links(_first_pairs(allotted), sets, "first_links").union(member.join(one, "doc_id").where("node <> v").select("node", "v"))
+    found = found.union(_links(_other_pairs(allotted, connected_components(found)), sets, "other_links"))
 
     group = connected_components(found)
     of = member.join(group, "node", "left").groupBy("doc_id").agg(F.min(F.coalesce("component", "node")).alias("component_id"))
     return described.select("doc_id", "n_shingles").join(of, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
+def _promising_sets(texts: DataFrame, member: DataFrame) -> DataFrame:
+    """(node, shingles) of the classes that share enough of their shown shingles with other classes."""
+    total = member.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
+    parts = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), _shown(total) // _TASK_ENTRIES + 1)
+    dealt = texts.mapInArrow(_deal(parts), "part int, packed binary").repartition(parts, "part")
+    entries = dealt.mapInArrow(_shared, "shingle long, doc_id long").join(member, "doc_id").select("shingle", "node", "n_shingles").distinct()
+    entries = stored(entries, "shown_shingles")
+    several = entries.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
+    shared = entries.join(several, "shingle", "left_semi").groupBy("node").agg(F.count("*").alias("n"), F.max("n_shingles").alias("size"))
+    nodes = shared.where(F.col("n") >= _least_shared(F.col("size"))).select("node")
+    return texts.join(nodes, texts["doc_id"] == nodes["node"], "left_semi").mapInArrow(_sets, "node long, shingles binary").distinct()
+
+
+def _allotted(sets: DataFrame) -> DataFrame:
+    """(shingle, node, size, place, weight): the rarest shingles of each set, as many as it may lack in a partner and one.
+
+    ``place`` counts the set's shingles from the rarest on. Shingles of one
+    set only come first and are left out. ``weight`` is how often the set's
+    shingles are shared on average: the text that others were copied from
+    has the highest.
+    """
+    rows = sets.mapInArrow(_unfold, "node long, shingle long").distinct()
+    cost = rows.groupBy("shingle").agg(F.count("*").alias("cost")).where("cost > 1")
+    whole = Window.partitionBy("node")
+    size = sets.groupBy("node").agg(F.max(F.octet_length("shingles") / 8).cast("long").alias("size"))
+    ranked = rows.join(cost, "shingle").join(size, "node").select(
+        "shingle",
+        "node",
+        "size",
+        (F.col("size") - F.count("*").over(whole) + F.row_number().over(whole.orderBy("cost", "shingle"))).alias("place"),
+        (F.sum("cost").over(whole) / F.col("size")).alias("weight"),
+    )
+    return ranked.where(F.col("place") <= F.floor(F.col("size") * (100 - PERCENT) / 100) + 1)
+
+
+def _first_pairs(allotted: DataFrame) -> DataFrame:
+    """Each set with the weightiest one that it meets."""
+    heaviest = F.max(F.struct("weight", (-F.col("node")).alias("v")))
+    leads = allotted.groupBy("shingle").agg(heaviest.alias("lead"))
+    best = allotted.join(leads, "shingle").groupBy(F.col("node").alias("u")).agg(F.max("lead").alias("lead"))
+    return best.select("u", (-F.col("lead.v")).alias("v")).where("u <> v")
+
+
+def _other_pairs(allotted: DataFrame, groups: DataFrame) -> DataFrame:
+    """All pairs of sets that aren't connected yet and can be similar by where in both they first meet."""
+    labelled = allotted.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    split = labelled.groupBy("shingle").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("shingle")
+    apart = stored(labelled.join(split, "shingle", "left_semi").select("shingle", "node", "size", "place", "component"), "unconnected")
+    small, large = apart.alias("s"), apart.alias("l")
+    size, other = F.col("s.size"), F.col("l.size")
+    common = F.ceil((size + other) * PERCENT / (100 + PERCENT))
+    meet = (
+        (F.col("s.shingle") == F.col("l.shingle"))
+        & (F.col("s.component") != F.col("l.component"))
+        & (size <= other)
+        & (F.col("s.place") <= size - common + 1)
+        & (F.col("l.place") <= other - common + 1)
+    )
+    # The smaller set lacks at most a seventh of its shingles in the larger one.
+    few = F.col("place") <= F.floor(F.col("size") * (100 - PERCENT) / (100 + PERCENT)) + 1
+    pairs = small.where(few).join(large, meet)
+    return pairs.select(F.greatest("s.node", "l.node").alias("u"), F.least("s.node", "l.node").alias("v")).distinct()
+
+
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest doc_id, and all documents outside groups.
 
