@@ -11,6 +11,7 @@ import base64
 import hashlib
 import re
 import uuid
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,11 +26,11 @@ from curbwise.session import new_output_dir, ship_package
 # The split pattern that the rank files were made with.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SPACES = re.compile(r" \s|\s ")
-_CACHED = 300_000
+_CACHED = 800_000
 
 
 class Encoder(dict):
-    """Token ids of texts as little-endian 16-bit integers, for a rank file's contents.
+    """Token ids of texts as 16-bit integers in the machine's byte order, for a rank file's contents.
 
     Token boundaries fall on single spaces, so each word is encoded once and
     remembered; the last ``_CACHED`` different words at most.
@@ -45,7 +46,7 @@ class Encoder(dict):
         self.end = len(table)
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), "<u2").tobytes()
+        return array("H", self.encoding.encode_ordinary(text)).tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= _CACHED:
@@ -85,7 +86,7 @@ def permuted(index: np.ndarray, size: int, key: str, rounds: int = 6) -> np.ndar
 def _packed(batches: Iterator[pa.RecordBatch], ranks: bytes, length: int) -> Iterator[list[bytes]]:
     """The task's texts end to end, an end token after each, cut to records; the last one is filled with end tokens."""
     encoder = Encoder(ranks)
-    end, stride, rest = np.array([encoder.end], "<u2").tobytes(), 2 * length, b""
+    end, stride, rest = np.array([encoder.end], np.uint16).tobytes(), 2 * length, b""
     for batch in batches:
         parts = [rest]
         for text in batch.column("text").to_pylist():
@@ -173,7 +174,7 @@ def write_training_order(docs: DataFrame, ranks: bytes, key: str = "order", leng
     ship_package(spark)
     folder = folder or new_output_dir(spark, "training_order")
     texts = docs.select("text")
-    counts = {r["task"]: r["n"] for r in texts.mapInArrow(_count(ranks, length), "task int, n long").toLocalIterator()}
+    counts = {r["task"]: r["n"] for r in texts.mapInArrow(_count(ranks, length), "task int, n long").collect()}
     starts, size = {}, 0
     for task in sorted(counts):
         starts[task] = (size, counts[task])
