@@ -10,23 +10,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbwise.llm.tables import WORD, stored
+from curbwise.llm.tables import stored
 
 FIELD = "<*>"
 
 
 def _words(line: Column) -> Column:
     """The line's words; those with a digit are variable fields from the start."""
-    return F.transform(F.regexp_extract_all(line, F.lit(WORD), F.lit(0)), lambda w: F.when(w.rlike("[0-9]"), FIELD).otherwise(w))
+    spaced = F.translate(line, "\t\x0b\x0c\r", "    ")
+    masked = F.when(spaced.rlike("[0-9]"), F.regexp_replace(spaced, "[^ 0-9]*+[0-9][^ ]*+", FIELD)).otherwise(spaced)
+    return F.array_remove(F.split(masked, " "), "")
 
 
 def _lines(docs: DataFrame, depth: int) -> DataFrame:
-    """One row per line with a word: its leaf of the tree, and the place between its neighbours."""
+    """One row per line with a word: its leaf of the tree, and its neighbours. The text stands for a missing or blank one."""
     texts = docs.where("text IS NOT NULL").select("doc_id", F.xxhash64("text").alias("text_hash"), F.split("text", "\n", -1).alias("line"))
     before, after = F.concat(F.array(F.lit("")), F.col("line")), F.slice("line", F.lit(2), F.size("line"))
     lines = texts.select("doc_id", "text_hash", F.posexplode(F.arrays_zip("line", before.alias("before"), after.alias("after"))).alias("at", "l"))
-    place = F.xxhash64("l.before", "l.after").alias("place")
-    lines = lines.select("doc_id", "text_hash", "at", place, _words(F.col("l.line")).alias("words")).where(F.size("words") > 0)
+    beside = [F.when(F.trim(f"l.{side}") != "", F.xxhash64(f"l.{side}")).otherwise(F.col("text_hash")).alias(side) for side in ("before", "after")]
+    lines = lines.select("doc_id", "text_hash", "at", *beside, _words(F.col("l.line")).alias("words")).where(F.size("words") > 0)
     return lines.withColumn("leaf", F.xxhash64(F.size("words"), F.slice("words", 1, depth)))
 
 
@@ -37,25 +39,27 @@ def recurring_lines(docs: DataFrame, depth: int = 3, max_documents: int = 20, mi
     template is a leaf's constant words, those that over ``max_documents`` of
     its lines have at one place, with ``<*>`` for the rest; at least
     ``min_constant`` of it must be constant. It recurs if over
-    ``max_documents`` different texts hold it, in at least ``min_spread`` as
-    many neighbourhoods, so that copies of one text aren't taken for a
-    template. Null texts have no lines. Repeated rows give their lines once.
+    ``max_documents`` different texts hold it, with at least ``min_spread``
+    as many different lines before it, and after it, so that copies of one
+    text aren't taken for a template. Null texts have no lines. Repeated rows give their lines once.
     """
     lines = _lines(docs, depth)
-    leaves = lines.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") > max_documents).select("leaf")
-    busy = stored(lines.join(leaves, "leaf", "left_semi").distinct(), "busy_leaves")
+    # Stored, so that Spark knows how few there are before it joins all lines with them.
+    leaves = stored(lines.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") > max_documents).select("leaf"), "busy_leaves")
+    busy = stored(lines.join(leaves, "leaf", "left_semi").distinct(), "busy_lines")
     words = busy.select("leaf", F.posexplode("words").alias("k", "word"))
     constant = words.groupBy("leaf", "k", "word").agg(F.count("*").alias("n")).where((F.col("n") > max_documents) & (F.col("word") != FIELD))
-    known = busy.select("doc_id", "text_hash", "at", "place", "leaf", F.posexplode("words").alias("k", "word")).join(constant.drop("n"), ["leaf", "k", "word"])
-    kept = known.groupBy("doc_id", "text_hash", "at", "place", "leaf").agg(F.map_from_entries(F.collect_list(F.struct("k", "word"))).alias("kept"))
+    known = busy.select("doc_id", "text_hash", "at", "before", "after", "leaf", F.posexplode("words").alias("k", "word")).join(constant.drop("n"), ["leaf", "k", "word"])
+    kept = known.groupBy("doc_id", "text_hash", "at", "before", "after", "leaf").agg(F.map_from_entries(F.collect_list(F.struct("k", "word"))).alias("kept"))
     sized = kept.join(busy.select("leaf", F.size("words").alias("n")).distinct(), "leaf").where(F.size("kept") >= min_constant * F.col("n"))
     template = F.array_join(F.transform(F.sequence(F.lit(0), F.col("n") - 1), lambda k: F.coalesce(F.try_element_at("kept", k), F.lit(FIELD))), " ")
-    followed = stored(sized.select("doc_id", "text_hash", "at", "place", template.alias("template")), "templates")
-    places = followed.select("template", "place", "text_hash").distinct().groupBy("template", "place").agg(F.count("*").alias("texts"))
+    followed = stored(sized.select("doc_id", "text_hash", "at", "before", "after", template.alias("template")), "templates")
+    texts = followed.groupBy("template", "text_hash").agg(F.min("before").alias("before"), F.min("after").alias("after"))
+    least = F.least(F.approx_count_distinct("before"), F.approx_count_distinct("after"))
     recurring = (
-        places.groupBy("template")
-        .agg(F.sum("texts").alias("texts"), F.count("*").alias("places"))
-        .where((F.col("texts") > max_documents) & (F.col("places") >= min_spread * F.col("texts")))
+        texts.groupBy("template")
+        .agg(F.count("*").alias("texts"), least.alias("spread"))
+        .where((F.col("texts") > max_documents) & (F.col("spread") >= min_spread * F.col("texts")))
     )
     return followed.join(recurring.select("template"), "template").select("doc_id", "text_hash", "at", "template")
 
@@ -78,8 +82,9 @@ def template_report(docs: DataFrame, **options: float) -> DataFrame:
 
 def drop_recurring_lines(docs: DataFrame, **options: float) -> DataFrame:
     """``docs`` without the lines that follow recurring templates; rows and other columns stay as they are."""
-    report = template_report(docs, **options).where(F.size("dropped") > 0).select("doc_id", "text_hash", "dropped").distinct()
-    same = docs["doc_id"].eqNullSafe(report["doc_id"]) & (F.xxhash64(docs["text"]) == report["text_hash"])
+    report = template_report(docs, **options).where(F.size("dropped") > 0)
+    report = report.select(F.col("doc_id").alias("id"), "text_hash", "dropped").distinct()
+    same = docs["doc_id"].eqNullSafe(report["id"]) & (F.xxhash64(docs["text"]) == report["text_hash"])
     left = F.filter(F.split(docs["text"], "\n", -1), lambda line, k: ~F.array_contains(report["dropped"], k))
     text = F.when(report["dropped"].isNull(), docs["text"]).otherwise(F.array_join(left, "\n"))
     return docs.join(report, same, "left").select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns])
