@@ -27,7 +27,7 @@ _DIGITS = re.compile(rb"[0-9]+")
 
 _MEASURED = (
     "doc_id long, host string, text_hash long, n_words long, word_chars long, n_symbols long, n_dup_lines long,"
-    " n_repeat_words long, at array<int>, line array<long>, place array<long>, words array<int>"
+    " n_repeat_words long, at array<int>, line array<long>, before array<long>, after array<long>, words array<int>"
 )
 
 
@@ -43,11 +43,10 @@ def _repeated_words(text: bytes) -> int:
     return int(np.count_nonzero(np.cumsum(edges)))
 
 
-def _line_hashes(lines: list[str]) -> tuple[list[int], list[int], list[int], list[int], int]:
-    """Positions, hashes, places and word counts of the lines with a word, and how many repeat an earlier line.
+def _line_hashes(lines: list[str]) -> tuple[list[int], list[int], list[int], int]:
+    """Positions, hashes and word counts of the lines with a word, and how many repeat an earlier line.
 
-    A line's hash ignores case, spacing and the values of numbers. Its place
-    is the hash of the lines before and after it.
+    A line's hash ignores case, spacing and the values of numbers.
     """
     at, keys, sizes, seen, repeats = [], [], [], set(), 0
     for k, line in enumerate(lines):
@@ -58,24 +57,22 @@ def _line_hashes(lines: list[str]) -> tuple[list[int], list[int], list[int], lis
             at.append(k)
             sizes.append(len(words))
             keys.append(xxhash.xxh64_intdigest(_DIGITS.sub(b"0", b" ".join(words).lower())) - 2**63)
-    around = [0, *keys, 0]
-    places = [hash((around[k], around[k + 2])) for k in range(len(keys))]
-    return at, keys, places, sizes, repeats
+    return at, keys, sizes, repeats
 
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    types = [pa.int64()] * 5 + [pa.list_(pa.int32()), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int32())]
-    names = [part.split()[0] for part in _MEASURED.split(", ") for part in part.split(",")]
+    types = [pa.int64()] * 5 + [pa.list_(pa.int32()), *[pa.list_(pa.int64())] * 3, pa.list_(pa.int32())]
+    names = [field.split()[0] for field in _MEASURED.split(",")]
     for batch in batches:
         rows = []
-        for text in batch.column("text").to_pylist():
+        for text, own in zip(batch.column("text").to_pylist(), batch.column("text_hash").to_pylist()):
             text = text or ""
             raw = text.encode()
             n_words = len(raw.split())
-            at, keys, places, sizes, repeats = _line_hashes(text.split("\n"))
+            at, keys, sizes, repeats = _line_hashes(text.split("\n"))
             chars = len(text) - sum(map(text.count, _SPACES))
-            rows.append((n_words, chars, sum(map(text.count, _SYMBOLS)), repeats, _repeated_words(raw), at, keys, places, sizes))
-        columns = list(zip(*rows)) or [[]] * 9
+            rows.append((n_words, chars, sum(map(text.count, _SYMBOLS)), repeats, _repeated_words(raw), at, keys, [own, *keys[:-1]][: len(at)], [*keys[1:], own][: len(at)], sizes))
+        columns = list(zip(*rows)) or [[]] * 10
         made = [pa.array(c, t) for c, t in zip(columns, types)]
         yield pa.RecordBatch.from_arrays([batch.column(c) for c in ("doc_id", "host", "text_hash")] + made, names)
 
@@ -93,9 +90,10 @@ def judge_documents(
 
     ``docs`` has doc_id, text and the ``host`` column. A line is boilerplate
     on its host when over ``max_documents`` documents with different texts
-    hold it, and at least ``min_spread`` as many different neighbourhoods
-    (the lines before and after): so a text that was copied, exactly or with
-    small edits, isn't taken for boilerplate. A document is depleted when
+    hold it, with at least ``min_spread`` as many different lines before it,
+    and after it: so a text that was copied, exactly or with small edits,
+    isn't taken for boilerplate. A text's start and end differ from those of
+    other texts. A document is depleted when
     without such lines fewer than ``min_words`` words or less than
     ``min_share`` of its words are left.
 
@@ -109,20 +107,21 @@ def judge_documents(
     ship_package(docs.sparkSession)
     asked = docs.select("doc_id", F.col(host).cast("string").alias("host"), F.xxhash64("text").alias("text_hash"), "text")
     measured = stored(asked.mapInArrow(_measure, _MEASURED).withColumn("row", F.monotonically_increasing_id()), "measures")
-    lines = measured.select("row", F.coalesce("host", F.lit("")).alias("host"), "text_hash", F.arrays_zip("at", "line", "place", "words").alias("l"))
+    lines = measured.select("row", F.coalesce("host", F.lit("")).alias("host"), "text_hash", F.arrays_zip("at", "line", "before", "after", "words").alias("l"))
     lines = lines.select("row", "host", "text_hash", F.inline("l"))
-    places = lines.select("host", "line", "place", "text_hash").distinct().groupBy("host", "line", "place").agg(F.count("*").alias("texts"))
+    texts = lines.groupBy("host", "line", "text_hash").agg(F.min("before").alias("before"), F.min("after").alias("after"))
+    least = F.least(F.approx_count_distinct("before"), F.approx_count_distinct("after"))
     common = (
-        places.groupBy("host", "line")
-        .agg(F.sum("texts").alias("texts"), F.count("*").alias("places"))
-        .where((F.col("texts") > max_documents) & (F.col("places") >= min_spread * F.col("texts")))
+        texts.groupBy("host", "line")
+        .agg(F.count("*").alias("texts"), least.alias("spread"))
+        .where((F.col("texts") > max_documents) & (F.col("spread") >= min_spread * F.col("texts")))
     )
     found = lines.join(common.select("host", "line"), ["host", "line"]).groupBy("row")
     removed = found.agg(F.sort_array(F.collect_list("at")).alias("removed_lines"), F.sum("words").alias("n_removed_words"))
     left = F.col("n_words") - F.col("n_removed_words")
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > F.lit(max_repeated).cast("decimal(9,6)") * F.col("n_words"))
     return (
-        measured.drop("at", "line", "place", "words")
+        measured.drop("at", "line", "before", "after", "words")
         .join(removed, "row", "left")
         .withColumn("removed_lines", F.coalesce("removed_lines", F.array().cast("array<int>")))
         .withColumn("n_removed_words", F.coalesce("n_removed_words", F.lit(0)).cast("long"))
