@@ -6,6 +6,8 @@ a shard cover a narrow range of each dimension and filters skip most files.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,12 +23,15 @@ def _rank_value(df: DataFrame, name: str) -> Column:
     return F.col(name).cast("double")
 
 
+def _with(value: Column, result: Callable[[Column], Column]) -> Column:
+    """``result`` of a value that is computed once, however often ``result`` uses it."""
+    return F.element_at(F.transform(F.array(value), result), 1)
+
+
 def _level(value: Column, cuts: list[float]) -> Column:
     """How many of the ascending cut points lie below the value; null comes first."""
-    below = F.lit(0)
-    for cut in sorted(set(cuts)):
-        below = below + (value > F.lit(cut)).cast("int")
-    return F.coalesce(below, F.lit(0)).cast("long")
+    points = F.array(*map(F.lit, sorted(set(cuts)))).cast("array<double>")
+    return _with(value, lambda v: F.coalesce(F.size(F.filter(points, lambda cut: cut < v)), F.lit(0)).cast("long"))
 
 
 def hilbert_index(levels: list[Column], bits: int) -> Column:
@@ -57,11 +62,16 @@ def hilbert_index(levels: list[Column], bits: int) -> Column:
         turned, F.array().cast("array<long>"), lambda done, v: F.concat(done, F.array(v.bitwiseXOR(F.coalesce(F.try_element_at(done, F.lit(-1)), F.lit(0)))))
     )
     masks = F.array(*[F.lit(1 << b).cast("long") for b in range(bits - 1, -1, -1)])
-    fold = F.aggregate(
-        masks, F.lit(0).cast("long"), lambda t, bit: F.when((F.element_at(gray, -1).bitwiseAND(bit) != 0) & (bit > 1), t.bitwiseXOR(bit - 1)).otherwise(t)
-    )
-    cell = F.transform(gray, lambda v: v.bitwiseXOR(fold))
-    return F.aggregate(masks, F.lit(0).cast("long"), lambda out, bit: F.aggregate(cell, out, lambda o, v: o * 2 + (v.bitwiseAND(bit) != 0).cast("long")))
+
+    def folded(g: Column) -> Column:
+        last = F.element_at(g, -1)
+        return F.aggregate(masks, F.lit(0).cast("long"), lambda t, bit: F.when((last.bitwiseAND(bit) != 0) & (bit > 1), t.bitwiseXOR(bit - 1)).otherwise(t))
+
+    def joined(cell: Column) -> Column:
+        push = lambda bit: lambda out, v: out * 2 + (v.bitwiseAND(bit) != 0).cast("long")
+        return F.aggregate(masks, F.lit(0).cast("long"), lambda out, bit: F.aggregate(cell, out, push(bit)))
+
+    return _with(gray, lambda g: _with(folded(g), lambda t: _with(F.transform(g, lambda v: v.bitwiseXOR(t)), joined)))
 
 
 def hilbert_shards(docs: DataFrame, dimensions: list[str], shards: int = 8, bits: int = 4, ties: list[str] | None = None) -> DataFrame:
