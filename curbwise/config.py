@@ -35,19 +35,6 @@ LABEL_SEVERITY: dict[str, int] = {
     "PARKING ON FOOTPATH": 1,
 }
 
-# Labels that are offences but do not obstruct traffic; they weigh 0.
-EXCLUDED_LABELS: tuple[str, ...] = (
-    "DEFECTIVE NUMBER PLATE",
-    "USING BLACK FILM/OTHER MATERIALS",
-    "WITHOUT SIDE MIRROR",
-    "REFUSE TO GO FOR HIRE",
-    "DEMANDING EXCESS FARE",
-    "FAIL TO USE SAFETY BELTS",
-    "RIDER NOT WEARING HELMET",
-    "2W/3W - USING MOBILE PHONE",
-    "OTHER - USING MOBILE PHONE",
-)
-
 # Road footprint of each vehicle class, by exact vehicle_type text, in tenths
 # (10 = weight 1.0). Kept in tenths so impact scores stay exact integers.
 VEHICLE_WEIGHT_TENTHS: dict[str, int] = {

@@ -9,7 +9,3 @@ from pyspark.sql import functions as F
 def first_parts(text: Column, n: int = 2) -> Column:
     """The first ``n`` comma-separated parts, joined by commas, spaces kept."""
     return F.substring_index(text, ",", n)
-
-
-def first_chars(text: Column, n: int = 50) -> Column:
-    return F.substring(text, 1, n)

@@ -88,21 +88,22 @@ def ingest_violations(raw: DataFrame) -> DataFrame:
     )
 
 
-def dedupe_events(ingested: DataFrame) -> DataFrame:
+def dedupe_events(ingested: DataFrame, **more: Column) -> DataFrame:
     """One row per detection: the dated line with the smallest row_id.
 
     A detection is equal latitude, longitude, vehicle number and creation
     instant, nulls matching nulls. Written as an aggregate that keeps the
     minimum of (row_id, columns…) so that copies are merged map-side before
     the shuffle: a key repeated millions of times costs one row per task.
+    ``more`` are further aggregates over a detection's lines.
     """
     dated = ingested.where(F.col("created_ts").isNotNull())
     rest = [c for c in ingested.columns if c not in DEDUP_KEYS and c != "row_id"]
     first = F.min(F.struct("row_id", *rest)).alias("first")
     return (
         dated.groupBy(*DEDUP_KEYS)
-        .agg(first)
-        .select("first.row_id", *DEDUP_KEYS, *[f"first.{c}" for c in rest])
+        .agg(first, *[c.alias(name) for name, c in more.items()])
+        .select("first.row_id", *DEDUP_KEYS, *[f"first.{c}" for c in rest], *more)
     )
 
 

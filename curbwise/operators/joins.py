@@ -5,17 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that is ever broadcast to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest side, in bytes as Spark estimates them, that is marked for broadcast.
+BROADCAST_MAX_BYTES = 64 << 20
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+def checked_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``df`` marked for broadcast if Spark's estimate of its size allows it.
 
-    The tables passed here are small by construction (category codes, one
-    row per clock hour, a station's patrol stops), but the bound is checked
-    at run time: a larger side is left to a shuffled join instead of being
-    copied to every executor. The check reads at most max_rows + 1 rows.
+    The estimate is an upper bound that costs no run. A side without the mark
+    is left to adaptive execution, which knows its true size.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    estimate = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    return F.broadcast(df) if estimate <= max_bytes else df

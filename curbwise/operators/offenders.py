@@ -49,6 +49,19 @@ def offender_stats(scored: DataFrame, k: int = 5, salt_buckets: int = PLACE_SALT
     )
 
 
+def vehicle_totals(scored: DataFrame) -> DataFrame:
+    """Rows and total CIS (hundredths) per vehicle: all that the shares need."""
+    rows = scored.where(F.col("vehicle_number").isNotNull()).groupBy("vehicle_number")
+    return rows.agg(F.count(F.lit(1)).alias("n_violations"), F.sum("cis_h").alias("sum_h"))
+
+
+def leading_offenders(scored: DataFrame, k: int = 20, min_rows: int = 3) -> DataFrame:
+    """:func:`top_offenders` from the scored rows: picks the vehicles first, then collects places for these alone."""
+    totals = vehicle_totals(scored).where(F.col("n_violations") >= min_rows)
+    head = totals.orderBy(F.col("sum_h").desc(), "vehicle_number").limit(k).select("vehicle_number")
+    return top_offenders(offender_stats(scored.join(F.broadcast(head), "vehicle_number", "left_semi")), k, min_rows)
+
+
 def chronic_share(offenders: DataFrame, min_rows: int = 3) -> DataFrame:
     """Vehicles with at least ``min_rows`` rows: count and shares of vehicles and of CIS."""
     chronic = F.col("n_violations") >= min_rows

@@ -71,19 +71,6 @@ def heatmap_document(heatmap: DataFrame) -> Column:
     return F.to_json(F.map_from_entries(F.collect_list(F.struct(F.col("dow").cast("string"), inner))))
 
 
-def hourly_profile(heatmap: DataFrame) -> DataFrame:
-    """CIS per hour over all days, rounded half up, with a night flag (≥ 21 or < 8)."""
-    stacked = heatmap.select(
-        F.explode(F.array(*[F.struct(F.lit(h).alias("hour"), F.col(f"h{h}").alias("v")) for h in HOURS])).alias("x")
-    ).select("x.hour", "x.v")
-    per_hour = stacked.groupBy("hour").agg(F.sum("v").alias("v"))
-    return per_hour.select(
-        F.col("hour").cast("int").alias("hour"),
-        F.floor(F.col("v") + F.lit(0.5)).cast("long").alias("total_cis"),
-        ((F.col("hour") >= 21) | (F.col("hour") < 8)).alias("is_night"),
-    )
-
-
 def hourly_totals(scored: DataFrame) -> DataFrame:
     """CIS per hour straight from the scored rows, exact, with every hour present."""
     per = scored.groupBy("hour").agg(F.sum("cis_h").alias("s"))

@@ -164,10 +164,3 @@ def distance_matrix(stops: DataFrame, by: Sequence[str] = (), key: str = "cluste
         F.col("b.k").alias("dst_cluster"),
         F.when(F.col("a.k") == F.col("b.k"), F.lit(0)).otherwise(F.floor(meters)).cast("long").alias("meters"),
     )
-
-
-def read_road_network(nodes: DataFrame, edges: DataFrame, box: dict | None = None) -> tuple[DataFrame, DataFrame]:
-    """The drivable network inside an inclusive box (all of it without one):
-    scoped nodes, and the edges with both ends among them, with positions."""
-    scoped = nodes if box is None else nodes_in_box(nodes, box)
-    return scoped, scope_edges(edges, scoped)

@@ -10,7 +10,7 @@ from curbwise.operators import cleaning as C
 from curbwise.operators import offenders as O
 from curbwise.operators import reports as R
 from curbwise.operators import zones as Z
-from curbwise.plans.inputs import ingested, scored
+from curbwise.plans.inputs import ingested, scored, scored_table
 from curbwise.plans.zone_jobs import hotspot_zones_table
 from curbwise.session import new_output_dir
 from curbwise.sources.writers import write_document, write_records, write_table
@@ -38,7 +38,7 @@ def hourly_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_summary_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     out = out_dir or new_output_dir(spark, "station_summary")
-    return write_records(R.station_summary(scored(spark, data_dir)), out)
+    return write_records(R.station_summary(scored(spark, data_dir)), out).orderBy(F.desc("total_CIS"), "police_station")
 
 
 def violation_breakdown_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -98,23 +98,23 @@ def offender_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chronic_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return O.chronic_share(offenders_table(spark, data_dir))
+    return O.chronic_share(O.vehicle_totals(scored(spark, data_dir)))
 
 
 def top_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return O.top_share(offenders_table(spark, data_dir))
+    return O.top_share(O.vehicle_totals(scored(spark, data_dir)))
 
 
 def approx_top_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return O.approx_top_share(offenders_table(spark, data_dir))
+    return O.approx_top_share(write_table(O.vehicle_totals(scored(spark, data_dir)), new_output_dir(spark, "vehicle_totals")))
 
 
 def lorenz_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return O.lorenz_curve(offenders_table(spark, data_dir))
+    return O.lorenz_curve(O.vehicle_totals(scored(spark, data_dir)))
 
 
 def top_offenders_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return O.top_offenders(offenders_table(spark, data_dir))
+    return O.leading_offenders(scored_table(spark, data_dir))
 
 
 def offender_report(offenders: DataFrame) -> DataFrame:

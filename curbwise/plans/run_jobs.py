@@ -12,6 +12,7 @@ from curbwise.operators import zones as Z
 from curbwise.plans import forecast_jobs
 from curbwise.plans.inputs import ingested
 from curbwise.plans.report_jobs import offender_report
+from curbwise.plans.zone_jobs import cell_concentration
 from curbwise.session import new_output_dir
 from curbwise.sources.writers import write_document, write_records, write_table
 
@@ -69,20 +70,24 @@ def violation_reports_job(
 ) -> DataFrame:
     """Writes every city-wide report from one stored copy of the scored rows.
 
-    The scored rows are written once (partitioned by date) and every report
-    reads that table, so cleaning and scoring run once per run. Returns one
-    row per written output: its name, path and row count.
+    Clean rows and, of these, scored rows are written once, and every report
+    reads these tables. Returns one row per written output: its name, path
+    and row count.
     """
     out = out_dir or new_output_dir(spark, "violation_reports")
-    scored = write_table(C.scored_rows(ingested(spark, data_dir)).drop("created_ts"), f"{out}/scored_rows")
+    clean = write_table(C.with_impact(C.clean_violations(ingested(spark, data_dir))), f"{out}/clean_rows")
+    scored = write_table(C.with_grid_cell(clean.where("cis_h > 0")).drop("created_ts"), f"{out}/scored_rows")
     zones = write_table(Z.hotspot_zones(scored), f"{out}/hotspot_zones")
-    written: list[tuple[str, str, int]] = []
+    written: list[tuple[str, str, int]] = [("hotspot_zones", f"{out}/hotspot_zones", zones.count())]
 
     def keep(name: str, df: DataFrame, kind: str = "records") -> None:
         path = f"{out}/{name}"
         back = write_records(df, path) if kind == "records" else write_document(df, path)
         written.append((name, path, back.count()))
 
+    keep("score_distribution", R.score_distribution(clean), kind="document")
+    keep("dataset_profile", R.dataset_profile(clean), kind="document")
+    keep("cell_concentration", cell_concentration(scored), kind="document")
     keep("station_summary", R.station_summary(scored))
     keep("violation_breakdown", R.violation_breakdown(scored))
     keep("vehicle_breakdown", R.vehicle_breakdown(scored))

@@ -92,8 +92,11 @@ def zone_leaderboard_job(spark: SparkSession, data_dir: str, limit: int = 200) -
 
 def cell_concentration_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of cells and the busiest cell's rows and share of scored rows."""
-    per_cell = scored(spark, data_dir).groupBy("cluster_id").count()
-    return per_cell.agg(
+    return cell_concentration(scored(spark, data_dir))
+
+
+def cell_concentration(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("cluster_id").count().agg(
         F.count(F.lit(1)).alias("n_cells"),
         F.max("count").alias("max_cell_rows"),
         F.try_divide(F.max("count").cast("double"), F.sum("count").cast("double")).alias("max_cell_share"),

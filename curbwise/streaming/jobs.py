@@ -1,58 +1,47 @@
-"""Streaming and batch-range ingest jobs.
-
-The streaming jobs read violation lines with Structured Streaming (file
-source, explicit schema) and process each micro-batch with ``foreachBatch``:
-exact deduplication against every earlier line, scoring, and the update of
-one report table. Progress is checkpointed by Spark; each micro-batch commits
-its own state atomically, and a replayed micro-batch that already committed
-is skipped, so a restart neither loses nor double-counts lines.
+"""Streaming and batch-range ingest.
+
+Violation lines are read with Structured Streaming and landed batch by batch.
+Which line of a detection counts is decided by row_id when the lines are read,
+so the reports are those of one run over all lines, in whatever order and
+files they arrived. Spark checkpoints the progress; after a restart no line
+is lost or counted twice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from curbwise.operators import offenders as O
+from curbwise.operators import reports as R
+from curbwise.operators import zones as Z
 from curbwise.operators.cleaning import SCORED_COLUMNS
+from curbwise.plans.inputs import violations_path
 from curbwise.session import new_output_dir, use_utc
-from curbwise.sources.violations import VIOLATIONS_SCHEMA
-from curbwise.streaming.engine import ScoringState, process_batch
-from curbwise.streaming.reports import IncrementalAggregate
-
-
-def violation_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Violation export files arriving in ``source_dir`` as a stream."""
-    return (
-        spark.readStream.schema(VIOLATIONS_SCHEMA)
-        .option("pathGlobFilter", "violations*.parquet")
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(source_dir)
-    )
+from curbwise.sources.violations import VIOLATIONS_SCHEMA, read_violations
+from curbwise.streaming.state import LandedLines
 
 
-def run_scoring_stream(
-    spark: SparkSession,
-    source_dir: str,
-    work_dir: str,
-    reports: list[IncrementalAggregate] = (),
-    files_per_trigger: int = 1,
-) -> ScoringState:
-    """Processes every line available in ``source_dir`` and stops.
+def violation_stream(spark: SparkSession, source_dir: str, batch_bytes: int = 64 << 30) -> DataFrame:
+    """Export files arriving in ``source_dir``: files named violations*.parquet, or part files in folders of such names."""
+    stream = spark.readStream.schema(VIOLATIONS_SCHEMA).option("maxBytesPerTrigger", batch_bytes)
+    return stream.parquet(f"{source_dir.rstrip('/')}/violations*.parquet")
 
-    Runs with ``availableNow``; calling it again with the same ``work_dir``
-    resumes from the checkpoint and only processes files that arrived since.
-    """
-    use_utc(spark)
-    state = ScoringState(spark, f"{work_dir}/state")
-    hooks = [r.update for r in reports]
 
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        process_batch(state, batch, batch_id, hooks)
+def run_scoring_stream(spark: SparkSession, source_dir: str, work_dir: str, batch_bytes: int = 64 << 30) -> LandedLines:
+    """Lands every line available in ``source_dir`` and stops.
 
+    Calling it again with the same ``work_dir`` goes on where it stopped and
+    only reads files that arrived since. A batch takes files of about
+    ``batch_bytes``, one file at least.
+    """
+    use_utc(spark)
+    state = LandedLines(spark, f"{work_dir}/state")
     query = (
-        violation_stream(spark, source_dir, files_per_trigger)
-        .writeStream.foreachBatch(each_batch)
+        violation_stream(spark, source_dir, batch_bytes)
+        .writeStream.foreachBatch(lambda lines, batch: state.add(lines, batch) and None)
         .option("checkpointLocation", f"{work_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -61,178 +50,48 @@ def run_scoring_stream(
     return state
 
 
-def _key_schema(*fields: tuple[str, T.DataType]) -> T.StructType:
-    return T.StructType([T.StructField(n, t) for n, t in fields])
-
-
-def zone_stats_report(spark: SparkSession, work_dir: str) -> IncrementalAggregate:
-    return IncrementalAggregate(
-        spark,
-        f"{work_dir}/zone_stats",
-        ["cluster_id", "lat_idx", "lon_idx"],
-        _key_schema(("cluster_id", T.StringType()), ("lat_idx", T.LongType()), ("lon_idx", T.LongType())),
-        distinct=[("date", T.DateType()), ("vehicle_number", T.StringType())],
-    )
-
-
-def station_report(spark: SparkSession, work_dir: str) -> IncrementalAggregate:
-    return IncrementalAggregate(
-        spark,
-        f"{work_dir}/station_summary",
-        ["police_station"],
-        _key_schema(("police_station", T.StringType())),
-        row_filter=F.col("police_station").isNotNull(),
-        distinct=[("cluster_id", T.StringType())],
-    )
-
-
-def daily_report(spark: SparkSession, work_dir: str) -> IncrementalAggregate:
-    return IncrementalAggregate(spark, f"{work_dir}/daily_trend", ["date"], _key_schema(("date", T.DateType())))
-
-
-def heatmap_report(spark: SparkSession, work_dir: str) -> IncrementalAggregate:
-    return IncrementalAggregate(
-        spark, f"{work_dir}/heatmap", ["dow", "hour"], _key_schema(("dow", T.IntegerType()), ("hour", T.IntegerType()))
-    )
-
-
-def offender_report(spark: SparkSession, work_dir: str) -> IncrementalAggregate:
-    return IncrementalAggregate(
-        spark,
-        f"{work_dir}/offenders",
-        ["vehicle_number"],
-        _key_schema(("vehicle_number", T.StringType())),
-        row_filter=F.col("vehicle_number").isNotNull(),
-        first_values=("location", 5),
-    )
-
-
-def _done(state: ScoringState) -> list[str]:
-    return state.log.attempts()
+def _streamed(spark: SparkSession, data_dir: str, work_dir: str | None, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    work = work_dir or new_output_dir(spark, "violation_stream")
+    return report(run_scoring_stream(spark, data_dir, work).scored_rows())
 
 
 def stream_scored_violations_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    work = work_dir or new_output_dir(spark, "stream_scored_violations")
-    state = run_scoring_stream(spark, data_dir, work)
-    return state.scored_rows().select(*SCORED_COLUMNS)
+    return _streamed(spark, data_dir, work_dir, lambda rows: rows.select(*SCORED_COLUMNS))
 
 
 def stream_zone_stats_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    from curbwise.functions.grid import cell_centre
-    from curbwise.config import DEFAULT
-
-    work = work_dir or new_output_dir(spark, "stream_zone_stats")
-    rep = zone_stats_report(spark, work)
-    state = run_scoring_stream(spark, data_dir, work, [rep])
-    t = rep.current(_done(state))
-    lat_step, lon_step = DEFAULT.steps
-    return t.select(
-        "cluster_id",
-        F.col("n").alias("total_violations"),
-        (F.col("sum_h") / 100.0).alias("total_CIS"),
-        (F.col("sum_h") / 100.0 / F.col("n")).alias("mean_CIS"),
-        (F.col("max_h") / 100.0).alias("max_CIS"),
-        cell_centre(F.col("lat_idx"), lat_step).alias("centroid_lat"),
-        cell_centre(F.col("lon_idx"), lon_step).alias("centroid_lon"),
-        F.coalesce(F.col("n_date"), F.lit(0)).alias("n_days_active"),
-        F.coalesce(F.col("n_vehicle_number"), F.lit(0)).alias("n_unique_vehicles"),
-        (F.col("n") / F.greatest(F.coalesce(F.col("n_date"), F.lit(0)), F.lit(1))).alias("violations_per_active_day"),
-    )
+    return _streamed(spark, data_dir, work_dir, lambda rows: Z.zone_stats(rows).select(*Z.ZONE_STATS_COLUMNS))
 
 
 def stream_station_summary_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    work = work_dir or new_output_dir(spark, "stream_station_summary")
-    rep = station_report(spark, work)
-    state = run_scoring_stream(spark, data_dir, work, [rep])
-    t = rep.current(_done(state))
-    return t.select(
-        "police_station",
-        F.col("n").alias("total_violations"),
-        (F.col("sum_h") / 100.0).alias("total_CIS"),
-        F.coalesce(F.col("n_cluster_id"), F.lit(0)).alias("n_hotspot_zones"),
-    )
+    return _streamed(spark, data_dir, work_dir, R.station_summary)
 
 
 def stream_daily_trend_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    work = work_dir or new_output_dir(spark, "stream_daily_trend")
-    rep = daily_report(spark, work)
-    state = run_scoring_stream(spark, data_dir, work, [rep])
-    t = rep.current(_done(state))
-    return t.select(
-        F.date_format("date", "yyyy-MM-dd").alias("date"),
-        (F.col("sum_h") / 100.0).alias("total_CIS"),
-        F.col("n").alias("violation_count"),
-    )
+    date = F.date_format("date", "yyyy-MM-dd").alias("date")
+    return _streamed(spark, data_dir, work_dir, lambda rows: R.daily_trend(rows).select(date, "total_CIS", "violation_count"))
 
 
 def stream_hour_dow_heatmap_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    work = work_dir or new_output_dir(spark, "stream_hour_dow_heatmap")
-    rep = heatmap_report(spark, work)
-    state = run_scoring_stream(spark, data_dir, work, [rep])
-    t = rep.current(_done(state))
-    m = t.agg(F.map_from_entries(F.collect_list(F.struct((F.col("dow") * 24 + F.col("hour")).alias("k"), "sum_h"))).alias("m"))
-    days = m.select(F.explode(F.sequence(F.lit(0), F.lit(6))).alias("dow"), "m")
-    return days.select(
-        F.col("dow").cast("int").alias("dow"),
-        *[
-            (F.coalesce(F.try_element_at("m", F.col("dow") * 24 + h), F.lit(0)) / F.lit(100.0)).alias(f"h{h}")
-            for h in range(24)
-        ],
-    )
+    return _streamed(spark, data_dir, work_dir, R.hour_dow_heatmap)
 
 
 def stream_offender_stats_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    work = work_dir or new_output_dir(spark, "stream_offender_stats")
-    rep = offender_report(spark, work)
-    state = run_scoring_stream(spark, data_dir, work, [rep])
-    t = rep.current(_done(state))
-    return t.select(
-        "vehicle_number",
-        F.col("n").alias("n_violations"),
-        (F.col("sum_h") / 100.0).alias("total_cis"),
-        F.transform(F.coalesce(F.col("firsts"), F.array()), lambda x: x["value"]).alias("zones_hit"),
-    )
+    return _streamed(spark, data_dir, work_dir, lambda rows: O.offender_stats(rows).drop("sum_h"))
 
 
-def apply_export_batch(state: ScoringState, raw: DataFrame, lo: int, hi: int) -> bool:
-    """Merges the lines with lo ≤ row_id < hi into the scored table.
-
-    A range already covered by committed batches is skipped, so re-applying
-    a committed batch changes nothing; each batch commits atomically with
-    its row_id range. Returns whether the batch was applied.
-    """
-    committed = state.log.committed()
-    for info in committed.values():
-        if info.get("lo") is not None and info["lo"] <= lo and hi <= info["hi"]:
-            return False
-    batch_id = (max(committed) + 1) if committed else 0
-    lines = raw.where((F.col("row_id") >= lo) & (F.col("row_id") < hi))
-    # Upsert by row_id: lines already in the scored table are not added again.
-    process_batch(state, lines, batch_id, (), {"lo": lo, "hi": hi})
-    return True
-
-
-def incremental_violation_merge_job(
-    spark: SparkSession, data_dir: str, n_batches: int = 4, work_dir: str | None = None
-) -> DataFrame:
-    """Splits the export into consecutive row_id ranges and merges them in order.
+def incremental_violation_merge_job(spark: SparkSession, data_dir: str, n_batches: int = 4, work_dir: str | None = None) -> DataFrame:
+    """Splits the export into consecutive row_id ranges and merges them in order into the scored table.
 
     The boundaries come from approximate row_id quantiles (a few numbers);
     any boundaries give the same final table.
     """
-    from curbwise.plans.inputs import violations_path
-    from curbwise.sources.violations import read_violations
-
     use_utc(spark)
-    work = work_dir or new_output_dir(spark, "incremental_violation_merge")
-    state = ScoringState(spark, f"{work}/state")
+    state = LandedLines(spark, f"{work_dir or new_output_dir(spark, 'incremental_violation_merge')}/state")
     raw = read_violations(spark, violations_path(data_dir))
-    lo_hi = raw.agg(F.min("row_id"), F.max("row_id")).first()
-    if lo_hi[0] is None:
-        return state.scored_rows().select(*SCORED_COLUMNS)
     cuts = raw.approxQuantile("row_id", [i / n_batches for i in range(1, n_batches)], 0.001)
-    bounds = [lo_hi[0]] + sorted(set(int(c) for c in cuts)) + [lo_hi[1] + 1]
-    for lo, hi in zip(bounds[:-1], bounds[1:]):
-        if hi > lo:
-            apply_export_batch(state, raw, lo, hi)
-    return state.scored_rows().select(*SCORED_COLUMNS)
+    bounds = [None, *sorted({int(c) for c in cuts}), None]
+    for batch, (low, high) in enumerate(zip(bounds, bounds[1:])):
+        part = raw if low is None else raw.where(F.col("row_id") >= low)
+        state.add(part if high is None else part.where(F.col("row_id") < high), batch)
+    return state.scored_rows(upsert=True).select(*SCORED_COLUMNS)

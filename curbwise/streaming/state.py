@@ -1,11 +1,10 @@
-"""Attempt-versioned state tables for incremental jobs.
-
-Every run of a batch (an attempt) writes its partitions into fresh folders
-named after the attempt, so nothing is ever overwritten or deleted. A batch
-counts once its commit marker, which names the attempt, is written;
-readers only read committed attempts. A replayed batch whose marker exists
-is skipped, and the leftovers of an attempt that failed before its commit
-are never read.
+"""The landed lines of an incremental ingest, batch by batch.
+
+Every run of a batch (an attempt) writes a folder of its own, and counts once
+its commit marker, which names the attempt, is written. So nothing is ever
+overwritten or deleted, a replay changes nothing, and what an attempt left
+before it failed is never read. A batch only looks at its own marker: its work
+doesn't depend on how many came before it.
 """
 
 from __future__ import annotations
@@ -14,116 +13,85 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return fs.exists(p)
-
-
-def write_text_once(spark: SparkSession, path: str, text: str) -> bool:
-    """Writes a small file under a unique temporary name and renames it to
-    ``path``; returns False (and writes nothing) if ``path`` already exists."""
-    jvm = spark.sparkContext._jvm
-    fs, p = _fs(spark, path)
-    if fs.exists(p):
-        return False
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, False)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-    if not fs.rename(tmp, p):
-        # Lost a race with another writer: the temporary file is ours, from this call.
-        fs.delete(tmp, False)
-        return False
-    return True
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    fs, p = _fs(spark, path)
-    stream = fs.open(p)
-    jvm = spark.sparkContext._jvm
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    lines = []
-    line = reader.readLine()
-    while line is not None:
-        lines.append(line)
-        line = reader.readLine()
-    reader.close()
-    return "\n".join(lines)
-
-
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(p)]
-
-
-def new_attempt(batch_id: int) -> str:
-    return f"{batch_id:012d}-{uuid.uuid4().hex[:12]}"
-
-
-class BatchTable:
-    """A table made of per-attempt folders under ``path``."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, partition_by: tuple[str, ...] = ()):
-        self.spark = spark
-        self.path = path
-        self.schema = schema
-        self.partition_by = partition_by
-
-    def folder(self, attempt: str) -> str:
-        return f"{self.path}/attempt={attempt}"
-
-    def write(self, df: DataFrame, attempt: str) -> None:
-        out = df.select(*[f.name for f in self.schema.fields])
-        if self.partition_by:
-            # One file per partition value and attempt instead of one per task.
-            out = out.repartition(*self.partition_by)
-        w = out.write
-        if self.partition_by:
-            w = w.partitionBy(*self.partition_by)
-        w.parquet(self.folder(attempt))
-
-    def read(self, attempts: list[str]) -> DataFrame:
-        """Rows of the given (committed) attempts."""
-        if not attempts:
-            return self.spark.createDataFrame([], self.schema)
-        with_attempt = T.StructType(list(self.schema.fields) + [T.StructField("attempt", T.StringType())])
-        paths = [self.folder(a) for a in attempts]
-        return self.spark.read.option("basePath", self.path).schema(with_attempt).parquet(*paths).drop("attempt")
-
-
-class CommitLog:
-    """Committed batches, one marker file per batch naming its attempt."""
-
-    def __init__(self, spark: SparkSession, path: str):
+from curbwise.config import DEFAULT, CityConfig
+from curbwise.operators import cleaning as C
+
+LINE_SCHEMA = T.StructType(
+    [
+        T.StructField("row_id", T.LongType()),
+        T.StructField("latitude", T.DoubleType()),
+        T.StructField("longitude", T.DoubleType()),
+        T.StructField("created_ts", T.TimestampType()),
+        T.StructField("vehicle_number", T.StringType()),
+        T.StructField("vehicle_type", T.StringType()),
+        T.StructField("violation_type", T.StringType()),
+        T.StructField("validation_status", T.StringType()),
+        T.StructField("police_station", T.StringType()),
+        T.StructField("location", T.StringType()),
+        T.StructField("junction_name", T.StringType()),
+        T.StructField("batch", T.LongType()),
+    ]
+)
+
+
+class LandedLines:
+    """Typed, dated violation lines under one folder, with the scored rows they amount to."""
+
+    def __init__(self, spark: SparkSession, path: str, cfg: CityConfig = DEFAULT):
         self.spark = spark
         self.path = path
-
-    def commit(self, batch_id: int, info: dict) -> bool:
-        return write_text_once(self.spark, f"{self.path}/{batch_id:012d}.json", json.dumps(info, sort_keys=True))
-
-    def committed(self) -> dict[int, dict]:
-        out = {}
-        for n in list_names(self.spark, self.path):
-            if n.endswith(".json") and n.count(".") == 1:
-                out[int(n.split(".")[0])] = json.loads(read_text(self.spark, f"{self.path}/{n}"))
-        return out
-
-    def attempts(self, before: int | None = None) -> list[str]:
-        """Committed attempts in batch order, optionally only those before a batch."""
-        c = self.committed()
-        return [c[b]["attempt"] for b in sorted(c) if before is None or b < before]
-
-    def last(self) -> int:
-        c = self.committed()
-        return max(c) if c else -1
+        self.cfg = cfg
+
+    def _marker(self, batch: int):
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/commits/{batch:012d}.json")
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
+
+    def committed(self, batch: int) -> bool:
+        fs, path = self._marker(batch)
+        return fs.exists(path)
+
+    def add(self, raw: DataFrame, batch: int) -> bool:
+        """Lands a batch of raw lines; False if that batch was committed before."""
+        if self.committed(batch):
+            return False
+        attempt = f"{batch:012d}-{uuid.uuid4().hex[:12]}"
+        lines = C.ingest_violations(raw).where("created_ts IS NOT NULL").withColumn("batch", F.lit(batch).cast("long"))
+        lines.select(*LINE_SCHEMA.names).write.parquet(f"{self.path}/lines/attempt={attempt}")
+        self._commit(batch, attempt)
+        return True
+
+    def _commit(self, batch: int, attempt: str) -> None:
+        """Writes the marker under another name first, so that it appears whole or not at all."""
+        fs, path = self._marker(batch)
+        part = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/parts/{attempt}")
+        out = fs.create(part, False)
+        out.write(bytearray(json.dumps({"attempt": attempt}).encode()))
+        out.close()
+        fs.mkdirs(path.getParent())
+        if not fs.rename(part, path):
+            raise RuntimeError(f"batch {batch} was committed by another run meanwhile")
+
+    def lines(self) -> DataFrame:
+        """The lines of all committed batches."""
+        fs, path = self._marker(0)
+        if not fs.exists(path.getParent()) or not fs.listStatus(path.getParent()):
+            return self.spark.createDataFrame([], LINE_SCHEMA)
+        attempts = self.spark.read.schema("attempt string").json(f"{self.path}/commits")
+        landed = self.spark.read.schema(T.StructType([*LINE_SCHEMA, T.StructField("attempt", T.StringType())])).parquet(f"{self.path}/lines")
+        return landed.join(attempts, "attempt", "left_semi").drop("attempt")
+
+    def scored_rows(self, upsert: bool = False) -> DataFrame:
+        """The scored rows of all lines so far, whatever order they arrived in.
+
+        With ``upsert``, a row_id that came in several batches counts as its
+        latest batch has it.
+        """
+        lines = self.lines()
+        if upsert:
+            rest = [c for c in LINE_SCHEMA.names if c not in ("row_id", "batch")]
+            latest = lines.groupBy("row_id").agg(F.max(F.struct("batch", *rest)).alias("line"))
+            lines = latest.select("row_id", *[f"line.{c}" for c in rest])
+        return C.scored_rows(lines, self.cfg)

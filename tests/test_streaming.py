@@ -1,115 +1,93 @@
-"""Streaming and batch-range ingest equal the one-shot result, across
-restarts, replays, late lines and twins split over batches."""
+"""Streaming and batch-range ingest equal one run over all lines, for any files, order, restart and replay."""
 
 import os
-import tempfile
+import shutil
 
+import pytest
 from pyspark.sql import functions as F
 from rows import frame, line
 
 from curbwise.operators import cleaning as C
+from curbwise.plans import report_jobs, zone_jobs
 from curbwise.plans.inputs import ingested, violations_path
 from curbwise.sources.violations import read_violations
 from curbwise.streaming import jobs as S
-from curbwise.streaming.engine import ScoringState
-
-
-def split_export(spark, data_dir, parts, out_dir):
-    """Writes the export as ``parts`` files of consecutive row_id ranges."""
-    raw = read_violations(spark, violations_path(data_dir))
-    cuts = raw.approxQuantile("row_id", [i / parts for i in range(1, parts)], 0.0)
-    bounds = [None] + [int(c) for c in cuts] + [None]
-    paths = []
-    for k, (lo, hi) in enumerate(zip(bounds[:-1], bounds[1:])):
-        part = raw
-        if lo is not None:
-            part = part.where(F.col("row_id") >= lo)
-        if hi is not None:
-            part = part.where(F.col("row_id") < hi)
-        tmp = os.path.join(out_dir, f"tmp{k}")
-        part.coalesce(1).write.parquet(tmp)
-        src = [f for f in os.listdir(tmp) if f.endswith(".parquet")][0]
-        paths.append((os.path.join(tmp, src), os.path.join(out_dir, f"violations_{k:03d}.parquet")))
-    return paths
-
-
-def expected(spark, data_dir):
-    return sorted(map(tuple, C.score_violations(ingested(spark, data_dir)).collect()))
-
-
-def test_stream_with_restart_equals_batch(spark, odd_dir):
-    base = tempfile.mkdtemp(prefix="curbwise-stream-")
-    src = os.path.join(base, "in")
-    os.makedirs(src)
-    moves = split_export(spark, odd_dir, 4, os.path.join(base, "parts"))
-    work = os.path.join(base, "work")
-    # First two files arrive, the job stops, then the rest arrive and it resumes.
-    for a, b in moves[:2]:
-        os.link(a, os.path.join(src, os.path.basename(b)))
-    S.run_scoring_stream(spark, src, work)
-    for a, b in moves[2:]:
-        os.link(a, os.path.join(src, os.path.basename(b)))
-    state = S.run_scoring_stream(spark, src, work)
-    assert state.log.last() == 3
-    got = sorted(map(tuple, state.scored_rows().select(*C.SCORED_COLUMNS).collect()))
-    assert got == expected(spark, odd_dir)
-
-
-def test_stream_reports_equal_batch_reports(spark, tiny_dir):
-    from curbwise.operators import offenders as O
-    from curbwise.operators import reports as R
-
-    base = tempfile.mkdtemp(prefix="curbwise-stream-")
-    src = os.path.join(base, "in")
-    os.makedirs(src)
-    for a, b in split_export(spark, tiny_dir, 3, os.path.join(base, "parts")):
-        os.link(a, os.path.join(src, os.path.basename(b)))
-    got = sorted(map(tuple, S.stream_station_summary_job(spark, src, os.path.join(base, "w1")).collect()))
-    want = sorted(map(tuple, R.station_summary(C.scored_rows(ingested(spark, tiny_dir))).collect()))
-    assert got == want
-    got = sorted(map(tuple, S.stream_offender_stats_job(spark, src, os.path.join(base, "w2")).collect()))
-    want = sorted(map(tuple, O.offender_stats(C.scored_rows(ingested(spark, tiny_dir))).drop("sum_h").collect()))
-    assert got == want
-
-
-def test_twin_in_later_batch_is_still_a_repeat(spark):
-    base = tempfile.mkdtemp(prefix="curbwise-merge-")
-    state = ScoringState(spark, base)
-    # Made-up lines: a rejected detection, its approved twin much later, and a late line.
-    lines = [
-        line(1, validation_status="rejected", vehicle_number="X"),
-        line(2, vehicle_number="Y"),
-        line(3, validation_status="approved", vehicle_number="X"),
-        line(4, vehicle_number="Z", created_datetime="2025-12-01 09:00:00+00:00"),
-    ]
-    raw = frame(spark, lines)
-    assert S.apply_export_batch(state, raw, 1, 3)
-    assert S.apply_export_batch(state, raw, 3, 5)
-    assert not S.apply_export_batch(state, raw, 3, 5)
-    assert sorted(r.row_id for r in state.scored_rows().collect()) == [2, 4]
-
-
-def test_replayed_batch_changes_nothing(spark, tiny_dir):
-    import pytest
-
-    from curbwise.streaming.engine import process_batch
-
-    base = tempfile.mkdtemp(prefix="curbwise-merge-")
-    state = ScoringState(spark, base)
-    raw = read_violations(spark, violations_path(tiny_dir))
-    n = raw.agg(F.max("row_id")).first()[0] + 1
-    S.apply_export_batch(state, raw, 0, n // 2)
-    part = raw.where((F.col("row_id") >= n // 2) & (F.col("row_id") < n))
-
-    def crash(*_):
-        raise RuntimeError("stopped before commit")
-
-    # A failure after the batch's writes but before its commit: nothing counts.
-    with pytest.raises(RuntimeError):
-        process_batch(state, part, 1, (crash,), {"lo": n // 2, "hi": n})
-    assert state.log.last() == 0
-    # The batch runs again, and then is replayed once more after committing.
-    process_batch(state, part, 1, (), {"lo": n // 2, "hi": n})
-    process_batch(state, part, 1, (), {"lo": n // 2, "hi": n})
-    got = sorted(map(tuple, state.scored_rows().select(*C.SCORED_COLUMNS).collect()))
-    assert got == expected(spark, tiny_dir)
+from curbwise.streaming.state import LandedLines
+
+STREAMED = {
+    S.stream_zone_stats_job: zone_jobs.zone_stats_job,
+    S.stream_station_summary_job: report_jobs.station_summary_job,
+    S.stream_daily_trend_job: report_jobs.daily_trend_job,
+    S.stream_hour_dow_heatmap_job: report_jobs.hour_dow_heatmap_job,
+    S.stream_offender_stats_job: report_jobs.offender_stats_job,
+}
+
+
+def rows_of(df):
+    return sorted(map(str, df.collect()))
+
+
+@pytest.fixture(scope="module")
+def folder_export(spark, odd_dir, tmp_path_factory):
+    """The export as a folder of part files, the latest lines with the oldest file times."""
+    home = tmp_path_factory.mktemp("export")
+    path = str(home / "violations.parquet")
+    read_violations(spark, violations_path(odd_dir)).repartitionByRange(4, F.desc("row_id")).write.parquet(path)
+    for k, name in enumerate(sorted(n for n in os.listdir(path) if n.startswith("part-"))):
+        os.utime(os.path.join(path, name), (10**9 + k, 10**9 + k))
+    return str(home)
+
+
+def test_one_file_and_a_folder_give_the_batch_result(spark, odd_dir, folder_export):
+    want = rows_of(C.score_violations(ingested(spark, odd_dir)))
+    assert want and rows_of(S.stream_scored_violations_job(spark, odd_dir)) == want
+    assert rows_of(S.stream_scored_violations_job(spark, folder_export)) == want
+
+
+@pytest.mark.parametrize("streamed", STREAMED, ids=lambda job: job.__name__)
+def test_reports_over_several_batches_equal_batch_reports(spark, folder_export, tmp_path, streamed):
+    state = S.run_scoring_stream(spark, folder_export, str(tmp_path), batch_bytes=1)
+    assert state.committed(3) and not state.committed(4)
+    assert rows_of(streamed(spark, folder_export, str(tmp_path))) == rows_of(STREAMED[streamed](spark, folder_export))
+
+
+def test_a_restarted_stream_reads_only_new_files(spark, odd_dir, folder_export, tmp_path):
+    source, parts = tmp_path / "in", os.path.join(folder_export, "violations.parquet")
+    source.mkdir()
+    names = sorted(n for n in os.listdir(parts) if n.startswith("part-"))
+    for batch, some in enumerate((names[:2], names[2:])):
+        for name in some:
+            shutil.copy(os.path.join(parts, name), source / f"violations-{name}")
+        state = S.run_scoring_stream(spark, str(source), str(tmp_path / "work"))
+        assert state.committed(batch) and not state.committed(batch + 1)
+    assert rows_of(state.scored_rows().select(*C.SCORED_COLUMNS)) == rows_of(C.score_violations(ingested(spark, odd_dir)))
+
+
+def test_merge_equals_one_run(spark, odd_dir):
+    assert rows_of(S.incremental_violation_merge_job(spark, odd_dir)) == rows_of(C.score_violations(ingested(spark, odd_dir)))
+
+
+def test_twins_replays_and_corrected_lines(spark, tmp_path):
+    state = LandedLines(spark, str(tmp_path))
+    assert state.scored_rows().count() == 0
+    # Made-up lines: the approved twin comes before the rejected first line.
+    assert state.add(frame(spark, [line(3, validation_status="approved", vehicle_number="X"), line(2, vehicle_number="Y")]), 0)
+    assert not state.add(frame(spark, [line(9, vehicle_number="W")]), 0)
+    assert state.add(frame(spark, [line(1, validation_status="rejected", vehicle_number="X")]), 1)
+    ids = lambda: sorted(r.row_id for r in state.scored_rows(upsert=True).collect())
+    assert ids() == [2]
+    # A corrected line 1 leaves line 3 the first of its detection.
+    state.add(frame(spark, [line(1, vehicle_number="Z")]), 2)
+    assert ids() == [1, 2, 3]
+
+
+def test_an_attempt_without_its_commit_counts_for_nothing(spark, tmp_path, monkeypatch):
+    state = LandedLines(spark, str(tmp_path))
+    state.add(frame(spark, [line(1)]), 0)
+    with monkeypatch.context() as m:
+        m.setattr(LandedLines, "_commit", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            state.add(frame(spark, [line(2, vehicle_number="Q")]), 1)
+    assert state.lines().count() == 1
+    assert state.add(frame(spark, [line(2, vehicle_number="Q")]), 1)
+    assert state.lines().count() == 2
