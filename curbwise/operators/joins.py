@@ -15,5 +15,5 @@ def checked_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> Da
     The estimate is an upper bound that costs no run. A side without the mark
     is left to adaptive execution, which knows its true size.
     """
-    estimate = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     return F.broadcast(df) if estimate <= max_bytes else df
