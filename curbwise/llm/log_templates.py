@@ -17,8 +17,8 @@ FIELD = "<*>"
 
 def _words(line: Column) -> Column:
     """The line's words; those with a digit are variable fields from the start."""
-    spaced = F.translate(line, "\t\x0b\x0c\r", "    ")
-    masked = F.when(spaced.rlike("[0-9]"), F.regexp_replace(spaced, "[^ 0-9]*+[0-9][^ ]*+", FIELD)).otherwise(spaced)
+    masked = F.regexp_replace(F.regexp_replace(line, r"[\t\x0b\x0c\r]", " "), "[^ 0-9]*+[0-9][^ ]*+", FIELD)
+    masked = F.when(line.rlike(r"[0-9\t\x0b\x0c\r]"), masked).otherwise(line)
     return F.array_remove(F.split(masked, " "), "")
 
 
