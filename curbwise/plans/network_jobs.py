@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from curbwise.operators import routing as RT
 from curbwise.operators.joins import checked_broadcast
 from curbwise.operators import spatial as S
+from curbwise.operators import streets
 from curbwise.operators import zones as Z
 from curbwise.plans.inputs import road_edges, road_nodes, scored
 from curbwise.plans.zone_jobs import NETWORK_METHOD, hotspot_zones_table, write_zone_table
@@ -87,6 +88,14 @@ def hotspot_zones_network_job(spark: SparkSession, data_dir: str, out_dir: str |
     return write_zone_table(spark, tagged.select(*Z.HOTSPOT_COLUMNS), NETWORK_METHOD, f"{out}/result", "hotspot_zones_network")
 
 
+def street_impact_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Street segments ranked by the impact of the scored rows nearest to them."""
+    out = new_output_dir(spark, "street_segments")
+    segments = write_table(streets.street_segments(road_nodes(spark, data_dir), road_edges(spark, data_dir)), f"{out}/segments")
+    by_cell = write_table(streets.segments_by_cell(segments), f"{out}/by_cell")
+    return streets.street_impact(scored(spark, data_dir), segments, by_cell)
+
+
 # Patrol planning.
 
 

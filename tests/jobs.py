@@ -62,6 +62,7 @@ JOBS = {
     "node_degree": N.node_degree_job,
     "zone_nearest_node": N.zone_nearest_node_job,
     "hotspot_zones_network": N.hotspot_zones_network_job,
+    "street_impact": N.street_impact_job,
     "distance_matrix": N.distance_matrix_job,
     "run_summary": U.run_summary_job,
     "stream_scored_violations": S.stream_scored_violations_job,
