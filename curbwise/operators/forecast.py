@@ -70,7 +70,8 @@ def cross_validate(
     ``folded`` holds the features, position, fold_t, N and validate_fold (see
     ``time_series_folds``). The fits are independent Spark jobs, so they are
     submitted concurrently from a small thread pool and share the cluster.
-    Returns the per-fold metrics, and the refitted model when ``refit``.
+    Returns the per-fold metrics, and the refitted model when ``refit`` (None
+    without rows).
     """
     from concurrent.futures import ThreadPoolExecutor
 
@@ -87,9 +88,10 @@ def cross_validate(
         m = regression_metrics(scored).withColumn("n_train", F.lit(start).cast("long"))
         return spark.createDataFrame(m.collect(), m.schema)
 
+    refit_now = refit and bool(first)
     tasks = list(range(n_folds)) if t else []
-    with ThreadPoolExecutor(max_workers=max(1, len(tasks) + int(refit))) as pool:
-        final = pool.submit(lambda: forest(params).fit(vec)) if refit else None
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks) + int(refit_now))) as pool:
+        final = pool.submit(lambda: forest(params).fit(vec)) if refit_now else None
         parts = list(pool.map(fold, tasks))
         model = final.result() if final is not None else None
     vec.unpersist()

@@ -52,10 +52,10 @@ def regression_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.regression_metrics(pred).select("fold", "n", "r2", "mae", "rmse")
 
 
-def training_set(spark: SparkSession, data_dir: str, out: str) -> tuple[DataFrame, DataFrame]:
-    """Features with fold positions, and the code tables, both written once
-    under ``out`` so that the six forest fits read a stored table."""
-    series = write_table(series_table(spark, data_dir), f"{out}/series")
+def training_set(rows: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """Features of the scored ``rows`` with fold positions, and the code tables,
+    both written once under ``out`` so that the six forest fits read a stored table."""
+    series = write_table(X.zone_hour_series(rows), f"{out}/series")
     codes = write_table(X.encode_categories(series), f"{out}/codes_table")
     feats = X.forecast_features(series, codes)
     folds = X.time_series_folds(series).select(*X.SERIES_KEYS, "position", "fold_t", "N", "validate_fold")
@@ -63,16 +63,27 @@ def training_set(spark: SparkSession, data_dir: str, out: str) -> tuple[DataFram
     return table, codes
 
 
-def forecast_training_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Five chronological folds, a refit on all rows, the saved model and
-    code tables, the metric summary and feature importances."""
-    out = out_dir or new_output_dir(spark, "forecast_training")
-    table, codes = training_set(spark, data_dir, out)
+def train_forecaster(rows: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """Trains on the scored ``rows`` and returns the fold metrics and code tables.
+
+    Writes under ``out``: five chronological folds' accuracy, the forecaster
+    refitted on all rows with its code tables, the metric summary and the
+    feature importances. Without scored rows there is no forecaster to save.
+    """
+    table, codes = training_set(rows, out)
     metrics, model = M.cross_validate(table, refit=True)
     folds = write_table(metrics, f"{out}/folds")
-    M.save_forecaster(model, codes, f"{out}/forecaster")
     write_document(M.metrics_summary(folds), f"{out}/metrics")
-    write_table(M.feature_importances(model, spark), f"{out}/importances")
+    if model:
+        M.save_forecaster(model, codes, f"{out}/forecaster")
+        write_table(M.feature_importances(model, rows.sparkSession), f"{out}/importances")
+    return folds, codes
+
+
+def forecast_training_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The trained and saved forecaster's accuracy per fold."""
+    out = out_dir or new_output_dir(spark, "forecast_training")
+    folds, _ = train_forecaster(scored(spark, data_dir), out)
     # The run record sits next to the model metrics it describes.
     from curbwise.plans.run_jobs import run_summary_job
 
@@ -83,7 +94,7 @@ def forecast_training_job(spark: SparkSession, data_dir: str, out_dir: str | Non
 def forecast_feature_importances_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Importances of the forest refitted on all zone-hours."""
     out = out_dir or new_output_dir(spark, "forecast_importances")
-    table, _ = training_set(spark, data_dir, out)
+    table, _ = training_set(scored(spark, data_dir), out)
     return M.feature_importances(M.fit_forecaster(table), spark)
 
 
@@ -97,7 +108,7 @@ def predict_zone_hour_risk_job(
     """
     if model_dir is None:
         out = out_dir or new_output_dir(spark, "forecast_model")
-        table, codes = training_set(spark, data_dir, out)
+        table, codes = training_set(scored(spark, data_dir), out)
         model_dir = f"{out}/forecaster"
         M.save_forecaster(M.fit_forecaster(table), codes, model_dir)
     model, saved_codes = M.load_forecaster(spark, model_dir)

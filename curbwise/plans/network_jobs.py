@@ -114,11 +114,10 @@ def patrol_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 PLAN_COLUMNS = ("vehicle", "stop", "cluster_id", "lat", "lon", "epi", "location")
 
 
-def patrol_routes_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """City-wide tours over the top Critical zones, written as one JSON
-    document with each tour's length and the objective."""
-    out = out_dir or new_output_dir(spark, "patrol_routes")
-    plan = write_table(patrol_plan(spark, data_dir), f"{out}/plan")
+def write_patrol_plan(stops: DataFrame, out: str) -> DataFrame:
+    """Plans tours over the stops; writes them under ``out`` as a table and as one
+    JSON document with each tour's length and the objective."""
+    plan = write_table(RT.plan_routes(stops), f"{out}/plan")
     tours = RT.route_summary(plan).agg(
         F.array_sort(F.collect_list(F.struct("vehicle", "n_stops", "tour_m"))).alias("tours"),
         (F.sum("tour_m") + F.lit(100) * F.max("tour_m")).alias("objective"),
@@ -133,6 +132,11 @@ def patrol_routes_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     return plan.select(*PLAN_COLUMNS)
 
 
+def patrol_routes_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """City-wide tours over the top Critical zones."""
+    return write_patrol_plan(patrol_stops(spark, data_dir), out_dir or new_output_dir(spark, "patrol_routes"))
+
+
 def route_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return RT.route_summary(patrol_plan(spark, data_dir)).select("vehicle", "n_stops", "tour_m")
 
