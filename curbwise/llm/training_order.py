@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import base64
 import hashlib
-import re
 import uuid
 from array import array
 from collections.abc import Iterator
@@ -25,10 +24,13 @@ from curbwise.session import new_output_dir, ship_package
 
 # The split pattern that the rank files were made with.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_SPACES = re.compile(r" \s|\s ")
 _CACHED = 800_000
 
 
+class _Spaced(Exception):
+    """A word with white space at an end: the tokens of such texts cross the cuts between words."""
+
+
 class Encoder(dict):
     """Token ids of texts as 16-bit integers in the machine's byte order, for a rank file's contents.
 
@@ -49,16 +51,21 @@ class Encoder(dict):
         return array("H", self.encoding.encode_ordinary(text)).tobytes()
 
     def __missing__(self, word: str) -> bytes:
+        if not word or word != word.strip():
+            raise _Spaced
         if len(self) >= _CACHED:
             self.clear()
         self[word] = ids = self._ids(" " + word)
         return ids
 
     def ids(self, text: str) -> bytes:
-        if _SPACES.search(text):
-            return self._ids(text)
         first, *rest = text.split(" ")
-        return self._ids(first) + b"".join([self[word] for word in rest])
+        try:
+            if first[-1:].isspace():
+                raise _Spaced
+            return self._ids(first) + b"".join(map(self.__getitem__, rest))
+        except _Spaced:
+            return self._ids(text)
 
 
 def permuted(index: np.ndarray, size: int, key: str, rounds: int = 6) -> np.ndarray:
