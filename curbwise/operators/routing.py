@@ -229,6 +229,20 @@ def plan_routes(
     return keyed.repartition(parts, *keys).groupBy(*keys).applyInPandas(solve, schema)
 
 
+def plan_days(active: DataFrame, stops: DataFrame) -> DataFrame:
+    """Each station's tours of each day, over the stops that were active on it.
+
+    ``active`` has police_station, date and cluster_id; ``stops`` is a
+    station's ranked stops (station_rank) as :func:`plan_routes` needs them.
+    A stop belongs to one station. Days with the same stops share one plan,
+    so the work grows with the different sets of stops and not with the days.
+    """
+    days = active.groupBy("police_station", "date").agg(F.array_join(F.array_sort(F.collect_set("cluster_id")), ",").alias("stop_set"))
+    sets = days.select("stop_set").distinct().withColumn("cluster_id", F.explode(F.split("stop_set", ",")))
+    plan = plan_routes(sets.join(stops, "cluster_id"), ["stop_set"], order="station_rank")
+    return days.join(plan, "stop_set").drop("stop_set")
+
+
 def route_summary(plan: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Stops per vehicle (depot included) and its closed tour length."""
     return plan.groupBy(*by, "vehicle").agg(F.count(F.lit(1)).alias("n_stops"), F.max("tour_m").alias("tour_m"))

@@ -6,11 +6,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbwise.config import EARTH_RADIUS_M
 from curbwise.functions.geo import haversine_m
+from curbwise.session import new_output_dir
+from curbwise.sources.writers import write_table
 
 
 def network_scope(zones: DataFrame, k: int = 50, pad: float = 0.005) -> DataFrame:
@@ -56,11 +58,17 @@ def node_degree(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return out.withColumn("degree", F.col("out_degree") + F.col("in_degree"))
 
 
-def _distance_lower_bound(ring_cells: int, cell_deg: float, max_abs_lat: float) -> float:
-    """Smallest great-circle distance from a point to any node outside the
-    (2r+1)² block of cells around the point's cell."""
-    delta = math.radians(ring_cells * cell_deg)
-    return EARTH_RADIUS_M * math.cos(math.radians(min(max_abs_lat, 89.9))) * delta * (1.0 - delta * delta / 24.0)
+def _distance_lower_bound(ring: float, gap_lat: Column, gap_lon: Column, shrink: Column) -> Column:
+    """Smallest great-circle distance from a point to any node further than
+    ``ring`` degrees, in latitude or longitude, from the nearest place of the
+    nodes' box. The point lies ``gap_lat`` and ``gap_lon`` degrees outside that
+    box; ``shrink`` is the least product of the cosines of both latitudes."""
+
+    def chord(lat: Column, lon: Column) -> Column:
+        half = lambda c: F.sin(F.radians(F.least(c, F.lit(180.0))) / 2)
+        return F.pow(half(lat), 2) + shrink * F.pow(half(lon), 2)
+
+    return 2 * EARTH_RADIUS_M * F.sqrt(F.least(chord(gap_lat + ring, gap_lon), chord(gap_lat, gap_lon + ring)))
 
 
 def nearest_node(
@@ -73,12 +81,13 @@ def nearest_node(
 ) -> DataFrame:
     """Exact nearest node (great-circle, ties to the smaller node_id) of each point.
 
-    Nodes are bucketed into square cells. In round r each unmatched point is
-    joined with the nodes of the (2r+1)² cells around it (an equi-join on
-    cell ids); a match is accepted when no node outside that block can be
-    closer, or when the block already covers every node. Unmatched points go
-    to the next round with r doubled, so there is no distance limit and no
-    point is ever paired with all nodes unless the graph is that small.
+    Nodes are bucketed into square cells. Each point starts from the place of
+    the nodes' box that is nearest to it, itself if it is inside. In round r
+    it is joined with the nodes of the (2r+1)² cells around that place; a match
+    is accepted when no node outside that block can be closer, or when the
+    block covers every node. Unmatched points go to the next round with r
+    doubled, so there is no distance limit, and a point far outside the box
+    meets only the nodes along its edge.
     Returns key, node_id, distance_m (points without any node are absent).
     """
     cells = nodes.select(
@@ -94,18 +103,22 @@ def nearest_node(
         F.min("cj").alias("cj0"),
         F.max("cj").alias("cj1"),
         F.max(F.abs("n_lat")).alias("lat_abs"),
+        *[end(f"n_{c}").alias(f"{c}{k}") for c in ("lat", "lon") for k, end in enumerate((F.min, F.max))],
     ).first()
     if ext is None or ext["ci0"] is None:
         return points.sparkSession.createDataFrame([], f"`{key}` string, node_id bigint, distance_m double").select(
             F.col(key).cast(points.schema[key].dataType).alias(key), "node_id", "distance_m"
         )
-    pts = points.select(
+    inside = {c: F.least(F.greatest(F.col(name), F.lit(ext[f"{c}0"])), F.lit(ext[f"{c}1"])) for c, name in (("lat", lat), ("lon", lon))}
+    pts = points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull()).select(
         F.col(key),
         F.col(lat).alias("p_lat"),
         F.col(lon).alias("p_lon"),
-        F.floor(F.col(lat) / cell_deg).cast("long").alias("pci"),
-        F.floor(F.col(lon) / cell_deg).cast("long").alias("pcj"),
-    ).where(F.col("p_lat").isNotNull() & F.col("p_lon").isNotNull())
+        F.abs(F.col(lat) - inside["lat"]).alias("gap_lat"),
+        F.abs(F.col(lon) - inside["lon"]).alias("gap_lon"),
+        F.floor(inside["lat"] / cell_deg).cast("long").alias("pci"),
+        F.floor(inside["lon"] / cell_deg).cast("long").alias("pcj"),
+    )
     pts = pts.withColumn(
         "r_full",
         F.greatest(
@@ -115,26 +128,25 @@ def nearest_node(
             F.abs(F.col("pcj") - F.lit(ext["cj1"])),
         ),
     )
-    pts_max_lat = pts.agg(F.max(F.abs("p_lat"))).first()[0] or 0.0
-    max_abs_lat = max(abs(ext["lat_abs"]), abs(pts_max_lat))
+    shrink = F.cos(F.radians("p_lat")) * math.cos(math.radians(ext["lat_abs"]))
+    pts = pts.withColumn("shrink", shrink)
     remaining = pts
     found = []
     r = 1
     while True:
-        offs = F.sequence(F.lit(-r), F.lit(r))
-        block = remaining.select("*", F.explode(offs).alias("di")).select("*", F.explode(offs).alias("dj"))
-        block = block.withColumn("ci", F.col("pci") + F.col("di")).withColumn("cj", F.col("pcj") + F.col("dj"))
+        near = lambda at, low, high: F.explode(F.sequence(F.greatest(F.col(at) - r, F.lit(low)), F.least(F.col(at) + r, F.lit(high))))
+        block = remaining.select("*", near("pci", ext["ci0"], ext["ci1"]).alias("ci")).select("*", near("pcj", ext["cj0"], ext["cj1"]).alias("cj"))
         cand = block.join(cells, ["ci", "cj"], "inner").withColumn(
             "d", haversine_m(F.col("p_lat"), F.col("p_lon"), F.col("n_lat"), F.col("n_lon"))
         )
-        best = cand.groupBy(key, "r_full").agg(F.min(F.struct("d", "node_id")).alias("b"))
-        bound = _distance_lower_bound(r, cell_deg, max_abs_lat)
-        ok = (F.col("r_full") <= r) | (F.col("b.d") <= F.lit(bound))
+        best = cand.groupBy(key, "r_full", "gap_lat", "gap_lon", "shrink").agg(F.min(F.struct("d", "node_id")).alias("b"))
+        bound = _distance_lower_bound(r * cell_deg, F.col("gap_lat"), F.col("gap_lon"), F.col("shrink"))
+        ok = (F.col("r_full") <= r) | (F.col("b.d") <= bound)
         accepted = best.where(ok).select(key, F.col("b.node_id").alias("node_id"), F.col("b.d").alias("distance_m"))
-        accepted = accepted.cache()
+        accepted = write_table(accepted, new_output_dir(points.sparkSession, "nearest_nodes"))
         found.append(accepted)
         remaining = remaining.join(accepted.select(key), key, "left_anti").where(F.col("r_full") > r)
-        if remaining.limit(1).count() == 0:
+        if remaining.isEmpty():
             break
         r *= 2
     out = found[0]

@@ -160,9 +160,7 @@ def station_day_patrol_routes_job(spark: SparkSession, data_dir: str) -> DataFra
     rows = write_table(scored(spark, data_dir), new_output_dir(spark, "station_day_scored"))
     zones = write_table(Z.hotspot_zones(rows), new_output_dir(spark, "station_day_zones"))
     tops = Z.station_top_critical(zones).join(zones.select("cluster_id", "sample_location"), "cluster_id", "inner")
-    active = rows.select("cluster_id", "date").distinct()
-    stops = active.join(checked_broadcast(tops), "cluster_id", "inner").withColumnRenamed(
-        "dominant_police_station", "police_station"
-    )
-    plan = RT.plan_routes(stops, ["police_station", "date"], order="station_rank")
+    tops = tops.withColumnRenamed("dominant_police_station", "police_station")
+    active = rows.select("cluster_id", "date").distinct().join(checked_broadcast(tops.select("cluster_id", "police_station")), "cluster_id")
+    plan = RT.plan_days(write_table(active, new_output_dir(spark, "station_day_stops")), tops)
     return plan.select("police_station", "date", *PLAN_COLUMNS)

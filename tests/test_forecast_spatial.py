@@ -75,7 +75,7 @@ def haversine(a, b, c, d):
 
 def test_nearest_node_equals_brute_force(spark, tiny_dir):
     nodes = spark.read.parquet(f"{tiny_dir}/road_nodes.parquet")
-    pts = [("near", 12.95, 77.58), ("edge", 12.881, 77.501), ("far", 13.25, 77.85), ("farther", 12.2, 78.4)]
+    pts = [("near", 12.95, 77.58), ("edge", 12.881, 77.501), ("far", 13.25, 77.85), ("farther", 12.2, 78.4), ("west", 12.97, 70.0), ("swapped", 77.6, 12.9)]
     points = spark.createDataFrame(pts, "id string, lat double, lon double")
     got = {r.id: (r.node_id, r.distance_m) for r in SP.nearest_node(points, nodes, "id", "lat", "lon").collect()}
     all_nodes = [(r.node_id, r.lat, r.lon) for r in nodes.collect()]

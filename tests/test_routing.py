@@ -50,6 +50,21 @@ def test_groups_plan_independently(spark):
     assert set(obj) == {"g1", "g2"} and obj["g1"] == 5481584
 
 
+def test_days_plan_their_active_stops(spark):
+    tops = stops_frame(spark, CELLS[:7], "s").withColumnRenamed("stop_rank", "station_rank").drop("grp")
+    active = {"mon": CELLS[:7], "tue": CELLS[1:7], "wed": CELLS[:4], "thu": CELLS[:7]}
+    rows = [(None if day == "thu" else "s", day, c) for day, cells in active.items() for c in cells]
+    plan = RT.plan_days(spark.createDataFrame(rows, "police_station string, date string, cluster_id string"), tops)
+    got = {}
+    for r in plan.collect():
+        got.setdefault((r.police_station, r.date), set()).add((r.vehicle, r.stop, r.cluster_id, r.tour_m))
+    assert set(got) == {("s", "mon"), ("s", "tue"), (None, "thu")}
+    for (_, day), stops in got.items():
+        alone = RT.plan_routes(stops_frame(spark, active[day]).drop("grp")).collect()
+        assert stops == {(r.vehicle, r.stop, r.cluster_id, r.tour_m) for r in alone}
+        assert {c for _, s, c, _ in stops if s == 0} == {active[day][0]}
+
+
 def test_infeasible_cap_gives_no_rows(spark):
     assert RT.plan_routes(stops_frame(spark, CELLS).drop("grp"), max_tour_m=1000).count() == 0
 

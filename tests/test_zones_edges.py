@@ -125,3 +125,15 @@ def test_monthly_ranking_equals_ranking_of_that_month(spark, small_dir):
         got = sorted(map(tuple, monthly.where(F.col("month") == m).select(*cols).collect()))
         want = sorted(map(tuple, Z.hotspot_zones(rows.where(F.col("month") == m)).select(*cols).collect()))
         assert got == want
+
+
+def test_zone_search(spark):
+    rows = [(1, "Critical", "MG Road, Ward 3", "Upparpet"), (2, "High", None, "Mg Road East"), (3, "High", "Lake View", None), (4, "Low", "old mg ROAD", "X"), (5, "Low", None, None)]
+    zones = spark.createDataFrame(rows, "priority_rank int, priority_tier string, sample_location string, dominant_police_station string")
+    found = lambda **asked: [r.priority_rank for r in Z.search_zones(zones, **asked).collect()]
+    assert found() == [1, 2, 3, 4, 5]
+    assert found(text="mg road") == found(text="MG ROAD") == [1, 2, 4]
+    assert found(text="mg road", tier="High") == [2]
+    assert found(tier="High") == [2, 3]
+    assert found(text="mg road", limit=2) == [1, 2]
+    assert found(text="nowhere") == []
