@@ -56,29 +56,47 @@ def matching_rule(host_of: Column, path_of: Column, rules: list[tuple[str, str]]
     return found
 
 
+def _plain_path(url: Column) -> Column:
+    """The url with the ``.`` and ``..`` steps of its path taken."""
+    steps = F.split(F.regexp_replace(path(url), r"/(\.\.?)$", "/$1/"), "/", -1)
+    none = F.array().cast("array<string>")
+    back = lambda done: F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(1)))
+    taken = F.aggregate(steps, none, lambda done, s: F.when(s == ".", done).when(s == "..", back(done)).otherwise(F.concat(done, F.array(s))))
+    site, rest = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*", 0), F.regexp_extract(url, r"(?s)^[^?#]*(.*)$", 1)
+    return F.when(path(url).contains("/."), F.concat(site, F.array_join(taken, "/"), rest)).otherwise(url)
+
+
 def page_redirects(pages: DataFrame) -> DataFrame:
-    """(source, target) addresses: the canonical link and the refresh target that a page's html names.
+    """(source, target) urls: each page's own, and the canonical link or the refresh target that its html names.
 
-    Targets without a host are on the page's own.
+    Relative targets start from the page's url. Urls without a host are left out.
     """
-    here = F.concat(F.regexp_extract("url", r"(?s)^.*?://[^/?#]*", 0))
     named = F.array(*[F.regexp_extract("html", p, 1) for p in (_CANONICAL, _REFRESH)])
     links = pages.where("url IS NOT NULL AND (html ILIKE '%canonical%' OR html ILIKE '%http-equiv%')")
-    links = links.select("url", here.alias("here"), F.explode(named).alias("to")).where("to <> ''")
-    full = F.when(F.col("to").contains("://"), F.col("to")).when(F.col("to").startswith("//"), F.concat(F.lit("http:"), "to"))
-    full = F.coalesce(full, F.when(F.col("to").startswith("/"), F.concat("here", "to")))
-    return links.select(address(F.col("url")).alias("source"), address(full).alias("target")).where("source IS NOT NULL AND target IS NOT NULL")
+    links = links.select(F.col("url").alias("source"), F.explode(named).alias("to")).where("to <> ''")
+    site, page = F.regexp_extract("source", r"(?s)^.*?://[^/?#]*", 0), F.regexp_extract("source", r"(?s)^[^?#]*", 0)
+    folder = F.concat(site, F.regexp_replace(path(F.col("source")), "[^/]*$", ""))
+    to = F.col("to")
+    full = (
+        F.when(to.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), to)
+        .when(to.startswith("//"), F.concat(F.lit("http:"), to))
+        .when(to.startswith("/"), F.concat(site, to))
+        .when(to.startswith("#"), F.col("source"))
+        .when(to.startswith("?"), F.concat(page, to))
+        .otherwise(F.concat(F.when(folder == site, F.concat(site, F.lit("/"))).otherwise(folder), to))
+    )
+    return links.select("source", _plain_path(full).alias("target")).where(address(F.col("source")).isNotNull() & address(F.col("target")).isNotNull())
 
 
 def judge_urls(pages: DataFrame, redirects: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
     """Verdict on every page's url.
 
     ``pages`` has page_id and url; ``redirects`` (source, target) are
-    addresses, see :func:`address`; ``rules`` are (allow or block, text).
-    A url that a rule fits gets the rule's verdict. Any other shares the fate
-    of its aliases, the urls with the same address or one connected to it by
-    redirects in either direction: allow if a rule allows one of them, else
-    block if a rule blocks one, else allow.
+    urls, of pages or not; ``rules`` are (allow or block, text). A url that a
+    rule fits gets the rule's verdict. Any other shares the fate of its
+    aliases, the urls of pages and redirects with the same :func:`address` or
+    one connected to it by redirects in either direction: allow if a rule
+    allows one of them, else block if a rule blocks one, else allow.
 
     Returns page_id, host, path, rule (null if none fits), verdict and
     aliases (smallest address of the connected ones; null without a host).
@@ -87,11 +105,15 @@ def judge_urls(pages: DataFrame, redirects: DataFrame, rules: list[tuple[str, st
     """
     judged = pages.select("page_id", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"), address(F.col("url")).alias("address"))
     judged = judged.withColumn("own", matching_rule(F.col("host"), F.col("path"), rules))
-    groups = connected_components(redirects.select(F.col("source").alias("u"), F.col("target").alias("v")))
+    redirects = stored(redirects.select("source", "target"), "redirects")
+    groups = connected_components(redirects.select(address(F.col("source")).alias("u"), address(F.col("target")).alias("v")))
+    ends = redirects.select(F.explode(F.array("source", "target")).alias("url")).distinct()
+    ends = ends.select(address(F.col("url")).alias("node"), matching_rule(host(F.col("url")), path(F.col("url")), rules).alias("own"))
+    ends = ends.where("own IS NOT NULL").join(groups, "node").select(F.col("component").alias("aliases"), "own")
     judged = judged.join(groups.withColumnRenamed("node", "address"), "address", "left")
     judged = stored(judged.withColumn("aliases", F.coalesce("component", "address")), "judged_urls")
     says = lambda verdict: F.max(F.col("own.verdict") == verdict)
-    fates = judged.where("own IS NOT NULL").groupBy("aliases").agg(says("allow").alias("allowed"), says("block").alias("blocked"))
+    fates = judged.where("own IS NOT NULL").select("aliases", "own").union(ends).groupBy("aliases").agg(says("allow").alias("allowed"), says("block").alias("blocked"))
     verdict = F.when(F.col("blocked") & ~F.col("allowed"), "block").otherwise("allow")
     return judged.join(fates, "aliases", "left").select(
         "page_id", "host", "path", F.col("own.rule").alias("rule"), F.coalesce("own.verdict", verdict).alias("verdict"), "aliases"

@@ -88,6 +88,17 @@ def test_aliases_share_a_block(spark):
     assert verdicts([("block", "example.com/x"), ("allow", "org/")]) == ["block", "allow", "allow", "allow", "allow", "allow", "allow"]
 
 
+def test_aliases_outside_the_table_count(spark):
+    links = ["http://bad.example.com/x", "../x", "x?a=http://c.d/", "./../x/.", "/x", "?q", "x", "#x", "mailto:x@y.z"]
+    urls = ["http://a.org/p", "http://b.org/s/t/u", "http://c.org/s/t", "http://d.org/s/t", "http://e.org/s", "http://f.org/s?r", "http://g.org", "http://h.org/s#t", "http://i.org/s"]
+    pages = spark.createDataFrame([(k, u, f'<link rel="canonical" href="{x}">') for k, (u, x) in enumerate(zip(urls, links))], "page_id long, url string, html string")
+    edges = url_rules.page_redirects(pages)
+    want = ["http://bad.example.com/x", "http://b.org/s/x", "http://c.org/s/x?a=http://c.d/", "http://d.org/x/", "http://e.org/x", "http://f.org/s?q", "http://g.org/x", "http://h.org/s#t"]
+    assert {(r["source"], r["target"]) for r in edges.collect()} == set(zip(urls, want))
+    rules = [("block", "example.com/x"), ("block", "b.org/s/x"), ("block", "g.org/x")]
+    assert {r["page_id"] for r in url_rules.judge_urls(pages, edges, rules).where("verdict = 'block'").collect()} == {0, 1, 6}
+
+
 PAGE = """<html><head><title>T {k}</title><script>var t="</p>";</script></head><body><nav><ul><li><a href="/a">Menu {k}</a></li></ul></nav>
 <div class="ad">Buy &amp; save</div><article><h1>Head&nbsp;{k}</h1><p><b>First   one.<br><p>Second &lt;b&gt;
 line, a little longer than the first one was.</p></article><footer>&copy; site</footer>"""
