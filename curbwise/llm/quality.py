@@ -16,6 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbwise.llm.passages import independent_lines
 from curbwise.llm.tables import stored
 from curbwise.llm.words import window_hashes, word_hashes
 from curbwise.session import ship_package
@@ -90,12 +91,13 @@ def judge_documents(
 
     ``docs`` has doc_id, text and the ``host`` column. A line is boilerplate
     on its host when over ``max_documents`` documents with different texts
-    hold it, with at least ``min_spread`` as many different lines before it,
-    and after it: so a text that was copied, exactly or with small edits,
-    isn't taken for boilerplate. A text's start and end differ from those of
-    other texts. A document is depleted when
-    without such lines fewer than ``min_words`` words or less than
-    ``min_share`` of its words are left.
+    hold it independently, alone or in a longer passage of such lines: at
+    least ``min_spread`` of them differ in what surrounds it (see
+    :func:`~curbwise.llm.passages.independent_lines`). So a text that was
+    copied, exactly or with small edits, isn't taken for boilerplate. A
+    text's start and end differ from those of other texts. A document is
+    depleted when without such lines fewer than ``min_words`` words or less
+    than ``min_share`` of its words are left.
 
     Returns one row per row of ``docs``: doc_id, host, text_hash, n_words,
     word_chars, n_symbols, n_dup_lines, n_repeat_words, removed_lines
@@ -107,17 +109,16 @@ def judge_documents(
     ship_package(docs.sparkSession)
     asked = docs.select("doc_id", F.col(host).cast("string").alias("host"), F.xxhash64("text").alias("text_hash"), "text")
     measured = stored(asked.mapInArrow(_measure, _MEASURED).withColumn("row", F.monotonically_increasing_id()), "measures")
-    lines = measured.select("row", F.coalesce("host", F.lit("")).alias("host"), "text_hash", F.arrays_zip("at", "line", "before", "after", "words").alias("l"))
-    lines = lines.select("row", "host", "text_hash", F.inline("l"))
-    texts = lines.groupBy("host", "line", "text_hash").agg(F.min("before").alias("before"), F.min("after").alias("after"))
-    least = F.least(F.approx_count_distinct("before"), F.approx_count_distinct("after"))
-    common = (
-        texts.groupBy("host", "line")
-        .agg(F.count("*").alias("texts"), least.alias("spread"))
-        .where((F.col("texts") > max_documents) & (F.col("spread") >= min_spread * F.col("texts")))
-    )
-    found = lines.join(common.select("host", "line"), ["host", "line"]).groupBy("row")
-    removed = found.agg(F.sort_array(F.collect_list("at")).alias("removed_lines"), F.sum("words").alias("n_removed_words"))
+    lines = measured.select(
+        "row", F.coalesce("host", F.lit("")).alias("host"), "text_hash", F.col("n_words").alias("whole"),
+        F.posexplode(F.arrays_zip("at", "line", "before", "after", F.col("words").alias("size"))).alias("k", "l"),
+    ).select("row", "host", "text_hash", "whole", "k", "l.*")
+    frequent = lines.select("host", "line", "text_hash").distinct().groupBy("host", "line").agg(F.count("*").alias("texts")).where(F.col("texts") > max_documents)
+    # The two lists of lines are stored, so that Spark knows how few there are before it joins them.
+    shared = stored(lines.join(stored(frequent.select("host", "line"), "frequent"), ["host", "line"]), "frequent_lines")
+    common = stored(independent_lines(shared, ["host", "line"], ["host", "text_hash"], min_spread), "boilerplate")
+    found = shared.join(common, ["host", "line"]).groupBy("row")
+    removed = found.agg(F.sort_array(F.collect_list("at")).alias("removed_lines"), F.sum("size").alias("n_removed_words"))
     left = F.col("n_words") - F.col("n_removed_words")
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > F.lit(max_repeated).cast("decimal(9,6)") * F.col("n_words"))
     return (

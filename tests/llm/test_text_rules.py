@@ -53,6 +53,25 @@ def test_shared_lines_go_and_copies_stay(spark):
     assert quality.keep_good(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def passages(n_lines):
+    """30 different texts with one passage in varying places, 30 copies of a text with an edit in the middle, and the passage alone."""
+    rnd = random.Random(n_lines)
+    words = lambda n: " ".join("".join(rnd.choice("abcdefghij") for _ in range(6)) for _ in range(n))
+    shared, copied = [words(6) for _ in range(n_lines)], [words(12) for _ in range(8)]
+    texts = [[words(15) for _ in range(k % 3)] + shared + [words(20) for _ in range(3)] for k in range(30)]
+    texts += [[*copied[:4], words(12), *copied[4:]] for _ in range(30)] + [shared]
+    return shared, [(k, "\n".join(t), "s", 0, 0) for k, t in enumerate(texts)]
+
+
+def test_shared_passages_of_several_lines_go(spark):
+    for n_lines in (2, 4):
+        shared, rows = passages(n_lines)
+        got = {r["doc_id"]: r for r in quality.judge_documents(spark.createDataFrame(rows, SCHEMA)).collect()}
+        want = {k: [at for at, x in enumerate(t.split("\n")) if x in shared] for k, t, *_ in rows}
+        assert {k: r["removed_lines"] for k, r in got.items()} == want
+        assert [k for k, r in got.items() if not r["kept"]] == [60]
+
+
 def test_template_lines_are_dropped(spark):
     rnd = random.Random(5)
     word = lambda: "".join(rnd.choice("abcdefghij") for _ in range(6))
