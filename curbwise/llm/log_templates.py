@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbwise.llm.passages import independent_lines
 from curbwise.llm.tables import stored
 
 FIELD = "<*>"
@@ -24,11 +25,11 @@ def _words(line: Column) -> Column:
 
 def _lines(docs: DataFrame, depth: int) -> DataFrame:
     """One row per line with a word: its leaf of the tree, and its neighbours. The text stands for a missing or blank one."""
-    texts = docs.where("text IS NOT NULL").select("doc_id", F.xxhash64("text").alias("text_hash"), F.split("text", "\n", -1).alias("line"))
+    texts = docs.where("text IS NOT NULL").select("doc_id", F.xxhash64("text").alias("text_hash"), F.octet_length("text").alias("whole"), F.split("text", "\n", -1).alias("line"))
     before, after = F.concat(F.array(F.lit("")), F.col("line")), F.slice("line", F.lit(2), F.size("line"))
-    lines = texts.select("doc_id", "text_hash", F.posexplode(F.arrays_zip("line", before.alias("before"), after.alias("after"))).alias("at", "l"))
+    lines = texts.select("doc_id", "text_hash", "whole", F.posexplode(F.arrays_zip("line", before.alias("before"), after.alias("after"))).alias("at", "l"))
     beside = [F.when(F.trim(f"l.{side}") != "", F.xxhash64(f"l.{side}")).otherwise(F.col("text_hash")).alias(side) for side in ("before", "after")]
-    lines = lines.select("doc_id", "text_hash", "at", *beside, _words(F.col("l.line")).alias("words")).where(F.size("words") > 0)
+    lines = lines.select("doc_id", "text_hash", "at", *beside, F.octet_length("l.line").alias("size"), "whole", _words(F.col("l.line")).alias("words")).where(F.size("words") > 0)
     return lines.withColumn("leaf", F.xxhash64(F.size("words"), F.slice("words", 1, depth)))
 
 
@@ -39,9 +40,11 @@ def recurring_lines(docs: DataFrame, depth: int = 3, max_documents: int = 20, mi
     template is a leaf's constant words, those that over ``max_documents`` of
     its lines have at one place, with ``<*>`` for the rest; at least
     ``min_constant`` of it must be constant. It recurs if over
-    ``max_documents`` different texts hold it, with at least ``min_spread``
-    as many different lines before it, and after it, so that copies of one
-    text aren't taken for a template. Null texts have no lines. Repeated rows give their lines once.
+    ``max_documents`` different texts hold it independently, alone or in a
+    longer passage of such lines: at least ``min_spread`` of them differ in
+    what surrounds it (see :func:`~curbwise.llm.passages.independent_lines`),
+    so that copies of one text aren't taken for a template. Null texts have
+    no lines. Repeated rows give their lines once.
     """
     lines = _lines(docs, depth)
     # Stored, so that Spark knows how few there are before it joins all lines with them.
@@ -49,19 +52,17 @@ def recurring_lines(docs: DataFrame, depth: int = 3, max_documents: int = 20, mi
     busy = stored(lines.join(leaves, "leaf", "left_semi").distinct(), "busy_lines")
     words = busy.select("leaf", F.posexplode("words").alias("k", "word"))
     constant = words.groupBy("leaf", "k", "word").agg(F.count("*").alias("n")).where((F.col("n") > max_documents) & (F.col("word") != FIELD))
-    known = busy.select("doc_id", "text_hash", "at", "before", "after", "leaf", F.posexplode("words").alias("k", "word")).join(constant.drop("n"), ["leaf", "k", "word"])
-    kept = known.groupBy("doc_id", "text_hash", "at", "before", "after", "leaf").agg(F.map_from_entries(F.collect_list(F.struct("k", "word"))).alias("kept"))
+    place = ["doc_id", "text_hash", "at", "before", "after", "size", "whole"]
+    known = busy.select(*place, "leaf", F.posexplode("words").alias("k", "word")).join(constant.drop("n"), ["leaf", "k", "word"])
+    kept = known.groupBy(*place, "leaf").agg(F.map_from_entries(F.collect_list(F.struct("k", "word"))).alias("kept"))
     sized = kept.join(busy.select("leaf", F.size("words").alias("n")).distinct(), "leaf").where(F.size("kept") >= min_constant * F.col("n"))
     template = F.array_join(F.transform(F.sequence(F.lit(0), F.col("n") - 1), lambda k: F.coalesce(F.try_element_at("kept", k), F.lit(FIELD))), " ")
-    followed = stored(sized.select("doc_id", "text_hash", "at", "before", "after", template.alias("template")), "templates")
-    texts = followed.groupBy("template", "text_hash").agg(F.min("before").alias("before"), F.min("after").alias("after"))
-    least = F.least(F.approx_count_distinct("before"), F.approx_count_distinct("after"))
-    recurring = (
-        texts.groupBy("template")
-        .agg(F.count("*").alias("texts"), least.alias("spread"))
-        .where((F.col("texts") > max_documents) & (F.col("spread") >= min_spread * F.col("texts")))
-    )
-    return followed.join(recurring.select("template"), "template").select("doc_id", "text_hash", "at", "template")
+    followed = stored(sized.select(*place, template.alias("template")), "templates")
+    texts = followed.select("template", "text_hash").distinct().groupBy("template").agg(F.count("*").alias("texts"))
+    frequent = stored(texts.where(F.col("texts") > max_documents).select("template"), "frequent_templates")
+    shared = followed.join(frequent, "template")
+    recurring = stored(independent_lines(shared.withColumnRenamed("at", "k"), ["template"], ["text_hash"], min_spread), "recurring_templates")
+    return followed.join(recurring, "template").select("doc_id", "text_hash", "at", "template")
 
 
 def template_report(docs: DataFrame, **options: float) -> DataFrame:

@@ -72,6 +72,13 @@ def test_shared_passages_of_several_lines_go(spark):
         assert [k for k, r in got.items() if not r["kept"]] == [60]
 
 
+def test_recurring_passages_of_several_lines_are_found(spark):
+    for n_lines in (2, 4):
+        shared, rows = passages(n_lines)
+        got = {r["doc_id"]: r["dropped"] for r in log_templates.template_report(spark.createDataFrame(rows, SCHEMA)).collect()}
+        assert got == {k: [at for at, x in enumerate(t.split("\n")) if x in shared] for k, t, *_ in rows}
+
+
 def test_template_lines_are_dropped(spark):
     rnd = random.Random(5)
     word = lambda: "".join(rnd.choice("abcdefghij") for _ in range(6))
