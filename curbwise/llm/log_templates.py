@@ -1,7 +1,8 @@
 """Lines that follow a template shared by many documents, found with a fixed-depth parse tree.
 
 After He et al., "Drain" (2017). The tree's levels are a line's word count
-and its first words; within a leaf, words that many lines have at the same
+and its first words, with one branch for all words that few texts have at
+that place; within a leaf, words that many lines have at the same
 place are constant and all others are variable fields.
 """
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from curbwise.llm.passages import independent_lines
 from curbwise.llm.tables import stored
+from curbwise.operators.joins import checked_broadcast
 
 FIELD = "<*>"
 
@@ -23,14 +25,27 @@ def _words(line: Column) -> Column:
     return F.array_remove(F.split(masked, " "), "")
 
 
-def _lines(docs: DataFrame, depth: int) -> DataFrame:
-    """One row per line with a word: its leaf of the tree, and its neighbours. The text stands for a missing or blank one."""
+def _lines(docs: DataFrame) -> DataFrame:
+    """One row per line with a word: its words, and its neighbours. The text stands for a missing or blank one."""
     texts = docs.where("text IS NOT NULL").select("doc_id", F.xxhash64("text").alias("text_hash"), F.octet_length("text").alias("whole"), F.split("text", "\n", -1).alias("line"))
     before, after = F.concat(F.array(F.lit("")), F.col("line")), F.slice("line", F.lit(2), F.size("line"))
     lines = texts.select("doc_id", "text_hash", "whole", F.posexplode(F.arrays_zip("line", before.alias("before"), after.alias("after"))).alias("at", "l"))
     beside = [F.when(F.trim(f"l.{side}") != "", F.xxhash64(f"l.{side}")).otherwise(F.col("text_hash")).alias(side) for side in ("before", "after")]
-    lines = lines.select("doc_id", "text_hash", "at", *beside, F.octet_length("l.line").alias("size"), "whole", _words(F.col("l.line")).alias("words")).where(F.size("words") > 0)
-    return lines.withColumn("leaf", F.xxhash64(F.size("words"), F.slice("words", 1, depth)))
+    return lines.select("doc_id", "text_hash", "at", *beside, F.octet_length("l.line").alias("size"), "whole", _words(F.col("l.line")).alias("words")).where(F.size("words") > 0)
+
+
+def _with_leaves(lines: DataFrame, depth: int, max_documents: int) -> DataFrame:
+    """Adds each line's leaf. Of its first ``depth`` words, those that at most ``max_documents`` texts have there count as fields."""
+    head = lambda k: F.xxhash64(F.size("words"), F.lit(k), F.get("words", F.lit(k)))
+    heads = lines.select("text_hash", F.explode(F.array(*map(head, range(depth)))).alias("head")).distinct()
+    heads = heads.groupBy("head").agg(F.count("*").alias("n")).where(F.col("n") > max_documents)
+    frequent = checked_broadcast(stored(heads.select("head"), "leading_words"))
+    steps = []
+    for k in range(depth):
+        known = frequent.select(F.col("head").alias(f"head{k}"), F.col("head").alias(f"known{k}"))
+        lines = lines.withColumn(f"head{k}", head(k)).join(known, f"head{k}", "left").drop(f"head{k}")
+        steps.append(F.when(F.col(f"known{k}").isNotNull(), F.get("words", F.lit(k))).otherwise(FIELD))
+    return lines.withColumn("leaf", F.xxhash64(F.size("words"), *steps)).drop(*[f"known{k}" for k in range(depth)])
 
 
 def recurring_lines(docs: DataFrame, depth: int = 3, max_documents: int = 20, min_constant: float = 0.6, min_spread: float = 0.5) -> DataFrame:
@@ -46,18 +61,19 @@ def recurring_lines(docs: DataFrame, depth: int = 3, max_documents: int = 20, mi
     so that copies of one text aren't taken for a template. Null texts have
     no lines. Repeated rows give their lines once.
     """
-    lines = _lines(docs, depth)
+    lines = _with_leaves(stored(_lines(docs.select("doc_id", "text").distinct()), "lines"), depth, max_documents)
     # Stored, so that Spark knows how few there are before it joins all lines with them.
     leaves = stored(lines.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") > max_documents).select("leaf"), "busy_leaves")
-    busy = stored(lines.join(leaves, "leaf", "left_semi").distinct(), "busy_lines")
+    busy = lines.join(leaves, "leaf", "left_semi")
     words = busy.select("leaf", F.posexplode("words").alias("k", "word"))
     constant = words.groupBy("leaf", "k", "word").agg(F.count("*").alias("n")).where((F.col("n") > max_documents) & (F.col("word") != FIELD))
-    place = ["doc_id", "text_hash", "at", "before", "after", "size", "whole"]
-    known = busy.select(*place, "leaf", F.posexplode("words").alias("k", "word")).join(constant.drop("n"), ["leaf", "k", "word"])
-    kept = known.groupBy(*place, "leaf").agg(F.map_from_entries(F.collect_list(F.struct("k", "word"))).alias("kept"))
-    sized = kept.join(busy.select("leaf", F.size("words").alias("n")).distinct(), "leaf").where(F.size("kept") >= min_constant * F.col("n"))
+    constant = checked_broadcast(stored(constant.drop("n"), "constant_words"))
+    place = ["doc_id", "text_hash", "at", "before", "after", "size", "whole", "n"]
+    known = busy.withColumn("n", F.size("words")).select(*place, "leaf", F.posexplode("words").alias("k", "word")).join(constant, ["leaf", "k", "word"])
+    kept = known.groupBy(*place).agg(F.map_from_entries(F.collect_list(F.struct("k", "word"))).alias("kept"))
+    sized = kept.where(F.size("kept") >= min_constant * F.col("n"))
     template = F.array_join(F.transform(F.sequence(F.lit(0), F.col("n") - 1), lambda k: F.coalesce(F.try_element_at("kept", k), F.lit(FIELD))), " ")
-    followed = stored(sized.select(*place, template.alias("template")), "templates")
+    followed = stored(sized.select(*place[:-1], template.alias("template")), "templates")
     texts = followed.select("template", "text_hash").distinct().groupBy("template").agg(F.count("*").alias("texts"))
     frequent = stored(texts.where(F.col("texts") > max_documents).select("template"), "frequent_templates")
     shared = followed.join(frequent, "template")

@@ -92,6 +92,14 @@ def test_template_lines_are_dropped(spark):
     assert left[3] == "\n".join(rows[3][1].split("\n")[::2]) and left[50] is None
 
 
+def test_names_among_the_first_words_are_fields(spark):
+    rnd = random.Random(6)
+    word = lambda: "".join(rnd.choice("abcdefghij") for _ in range(6))
+    rows = [(k, f"{word()} {word()}\nuser {word()} logged in from host {k} today\n{word()}", "s", 0, 0) for k in range(40)]
+    got = log_templates.template_report(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert all(r["dropped"] == [1] and r["templates"] == ["user <*> logged in from host <*> today"] for r in got)
+
+
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
