@@ -24,7 +24,9 @@ _INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
 # Elements without text to read.
-_HIDDEN = frozenset("head script style template noscript svg iframe object canvas select textarea button".split())
+_HIDDEN = frozenset("head title script style template noscript svg iframe object canvas select textarea button".split())
+# Elements that can stand in a head. Any other one, or text, ends a head that was left open.
+_IN_HEAD = frozenset("html head base basefont bgsound link meta title style script noscript noframes template".split())
 # Elements that end an open paragraph, list item or table cell of the same kind.
 _CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr", "td", "th"), "option": ("option",)}
 _NAMES = re.compile(r"[a-z]+")
@@ -71,7 +73,18 @@ class _Blocks(HTMLParser):
         self.hidden -= sum(tag in _HIDDEN for tag, _ in self.open[at:])
         del self.open[at:]
 
+    def _end_head(self, anywhere: bool = False) -> None:
+        """Closes a head that is the innermost open element, or one ``anywhere`` around it."""
+        for k in range(len(self.open) - 1, -1, -1):
+            if self.open[k][0] == "head":
+                self._cut(k)
+                break
+            if not anywhere:
+                break
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag not in _IN_HEAD:
+            self._end_head(anywhere=tag == "body")
         if tag not in _INLINE:
             self._end_block()
             closes = _CLOSES.get(tag, ())
@@ -102,6 +115,8 @@ class _Blocks(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if self.hidden and data.strip():
+            self._end_head()
         if self.hidden:
             return
         if not self.parts or not self.path:

@@ -111,6 +111,15 @@ def test_main_text_of_unseen_pages(spark):
     assert got == {k: want.format(k) for k in range(40)} | {90: "", 91: "", 92: ""}
 
 
+def test_a_head_left_open_ends_where_the_body_starts():
+    head = '<html><head><title>T</title><noscript><img src="x"></noscript><style>p {}</style><meta name="a">'
+    texts = lambda html: [text for _, text, _ in main_text.blocks(html)]
+    for start in ("<body>", "", "</head><body>", "<noscript><body>"):
+        assert texts(f"{head}{start}<p>One.<p>Two.") == ["One.", "Two."]
+    assert texts(f"{head}One <b>and</b> two.<title>U</title>") == ["One and two."]
+    assert texts(f"{head}<a href='/'>One</a>") == ["One"]
+
+
 def test_training_order_round_trip(spark, tmp_path):
     for size in (1, 2, 5, 64, 1000):
         assert sorted(training_order.permuted(np.arange(size), size, "k").tolist()) == list(range(size))
