@@ -14,13 +14,26 @@ from pyspark.sql import functions as F
 from curbwise.llm.tables import stored
 
 
-def _rank_value(df: DataFrame, name: str) -> Column:
-    """A number that sorts like the column: its value, or for a text its first seven bytes."""
-    kind = dict(df.dtypes)[name]
-    if kind == "string":
-        first = F.substring(F.encode(F.col(name), "UTF-8"), 1, 7)
-        return F.conv(F.rpad(F.hex(first), 14, "0"), 16, 10).cast("double")
-    return F.col(name).cast("double")
+def _text_cuts(docs: DataFrame, name: str, levels: int) -> list[str]:
+    """Texts that cut the column's values, in their order, into ``levels`` parts of about equal row counts.
+
+    Only the distinct values are sorted, dealt out by range.
+    """
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = docs.where(F.col(name).isNotNull()).groupBy(F.col(name).alias("value")).agg(F.count("*").alias("n"))
+    counts = stored(counts.repartitionByRange(tasks, "value").withColumn("task", F.spark_partition_id()), "text_counts")
+    sums = counts.groupBy("task").agg(F.sum("n").alias("sum")).orderBy("task").collect()
+    total, starts = 0, []
+    for task, size in sums:
+        starts.append((task, total))
+        total += size
+    if not total:
+        return []
+    starts = docs.sparkSession.createDataFrame(starts, "task int, start long")
+    upto = F.col("start") + F.sum("n").over(Window.partitionBy("task").orderBy("value"))
+    part = lambda rows: F.floor(rows * levels / F.lit(total))
+    ends = counts.join(F.broadcast(starts), "task").select("value", "n", upto.alias("upto"))
+    return [row[0] for row in ends.where(part(F.col("upto")) > part(F.col("upto") - F.col("n"))).select("value").collect()]
 
 
 def _with(value: Column, result: Callable[[Column], Column]) -> Column:
@@ -28,9 +41,9 @@ def _with(value: Column, result: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), result), 1)
 
 
-def _level(value: Column, cuts: list[float]) -> Column:
+def _level(value: Column, cuts: list[float] | list[str], kind: str) -> Column:
     """How many of the ascending cut points lie below the value; null comes first."""
-    points = F.array(*map(F.lit, sorted(set(cuts)))).cast("array<double>")
+    points = F.array(*map(F.lit, sorted(set(cuts)))).cast(f"array<{kind}>")
     return _with(value, lambda v: F.coalesce(F.size(F.filter(points, lambda cut: cut < v)), F.lit(0)).cast("long"))
 
 
@@ -87,9 +100,13 @@ def hilbert_shards(docs: DataFrame, dimensions: list[str], shards: int = 8, bits
     large share of all rows is spread over tasks; only one count per task is
     summed in one place.
     """
-    grades = [F.percentile_approx(_rank_value(docs, c), [k / (1 << bits) for k in range(1, 1 << bits)], 10_000) for c in dimensions]
-    cuts = docs.agg(*[g.alias(f"c{k}") for k, g in enumerate(grades)]).first()
-    levels = [_level(_rank_value(docs, c), cuts[k] or []) for k, c in enumerate(dimensions)]
+    kinds = {c: "string" if kind == "string" else "double" for c, kind in docs.dtypes}
+    parts = [k / (1 << bits) for k in range(1, 1 << bits)]
+    numbers = [c for c in dimensions if kinds[c] == "double"]
+    cuts = {c: _text_cuts(docs, c, 1 << bits) for c in dimensions if kinds[c] == "string"}
+    if numbers:
+        cuts |= zip(numbers, docs.agg(*[F.percentile_approx(F.col(c).cast("double"), parts, 10_000) for c in numbers]).first())
+    levels = [_level(F.col(c).cast(kinds[c]), cuts[c] or [], kinds[c]) for c in dimensions]
     placed = docs.withColumn("curve_index", hilbert_index(levels, bits))
     order = ["curve_index", *(ties or [])]
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -65,6 +65,12 @@ def test_shards_are_even_and_gapless(spark):
     assert sharding.hilbert_shards(spark.createDataFrame([], SCHEMA), ["lang"]).count() == 0
 
 
+def test_texts_with_a_common_start_get_levels_of_their_own(spark):
+    docs = spark.createDataFrame([(k, f"https://site{k % 8}.org") for k in range(800)], "doc_id long, source string")
+    got = sharding.hilbert_shards(docs, ["source"], shards=8, ties=["doc_id"]).select("source", "shard").distinct().collect()
+    assert sorted(got) == [(f"https://site{k}.org", k) for k in range(8)]
+
+
 def test_reordered_passages_are_found(spark):
     rnd = random.Random(4)
     words = [" ".join("".join(rnd.choice("abcdefgh") for _ in range(5)) for _ in range(12)) for _ in range(9)]
