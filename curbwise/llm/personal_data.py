@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbwise.llm.tables import WORD, stored
+from curbwise.llm.tables import stored
 
 KINDS = ("email", "ip", "card", "phone")
 # Possessive last groups match the same text as greedy ones, without a stack that grows with it. An address
@@ -22,6 +22,7 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+_LETTER = r"[\p{L}\p{M}\p{N}_]"
 # A quick test that rules most texts out.
 _HINTS = {"email": "@", "ip": ".", "card": None, "phone": "+"}
 
@@ -79,10 +80,9 @@ def identifiers(text: Column) -> dict[str, Column]:
     return out
 
 
-def _line_words(line: Column) -> Column:
-    """Distinct words of a line, lower case, without punctuation and words of under three letters."""
-    plain = F.transform(F.regexp_extract_all(F.lower(line), F.lit(WORD), F.lit(0)), lambda w: F.regexp_replace(w, r"^\W+|\W+$", ""))
-    return F.array_distinct(F.filter(plain, lambda w: F.length(w) > 2))
+def _words(text: Column) -> Column:
+    """Distinct words of a text, lower case: runs of letters and digits of at least three."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(f"{_LETTER}{{3,}}+"), F.lit(0)))
 
 
 def revealing_terms(docs: DataFrame, found: DataFrame, min_lines: int = 3, threshold: float = 0.8) -> DataFrame:
@@ -97,11 +97,11 @@ def revealing_terms(docs: DataFrame, found: DataFrame, min_lines: int = 3, thres
     marked = stored(marked.select("value", "line"), "marked_lines")
     single = marked.groupBy("value").agg(F.count("*").alias("n_value"), F.count_distinct(F.xxhash64("line")).alias("lines")).where(F.col("lines") >= min_lines)
     rest = F.replace("line", "value", F.lit(" "))
-    both = marked.join(single.select("value"), "value", "left_semi").select("value", "line", F.explode(_line_words(rest)).alias("term"))
+    both = marked.join(single.select("value"), "value", "left_semi").select("value", "line", F.explode(_words(rest)).alias("term"))
     both = both.groupBy("value", "term", "line").agg(F.count("*").alias("n")).groupBy("value", "term").agg(F.sum("n").alias("n_both"), F.count("*").alias("lines"))
     both = stored(both.where(F.col("lines") >= min_lines).join(single.select("value", "n_value"), "value"), "candidate_terms")
     terms = both.select("term").distinct()
-    seen = lines.select(F.explode(_line_words(F.col("line"))).alias("term")).join(terms, "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_term"))
+    seen = lines.select(F.explode(_words(F.col("line"))).alias("term")).join(terms, "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_term"))
     total = lines.agg(F.count("*").alias("total"))
     told = F.log(F.col("total") * F.col("n_both") / (F.col("n_value") * F.col("n_term"))) / F.log(F.col("total") / F.col("n_value"))
     return both.join(seen, "term").join(F.broadcast(total)).where(told >= threshold).select("value", "term")
@@ -114,7 +114,7 @@ def personal_data(docs: DataFrame, **limits: float) -> DataFrame:
     doc_id, text_hash, base (array of start, end, kind, value of the emails,
     IP addresses, card and phone numbers, ends exclusive, in code points,
     ordered by start and then kind) and terms, the same for terms that give
-    away an identifier in the same text. Takes the options of
+    away an identifier, be it in this text or in another one. Takes the options of
     :func:`revealing_terms`. Null texts have neither; repeated rows are
     treated alike.
     """
@@ -125,9 +125,9 @@ def personal_data(docs: DataFrame, **limits: float) -> DataFrame:
     spans = stored(spans.select("doc_id", "text_hash", F.array_sort(F.concat(*KINDS), order).alias("base")), "identifiers")
 
     found = spans.select("text_hash", F.explode("base").alias("s")).select("text_hash", F.col("s.value").alias("value")).distinct()
-    telling = stored(revealing_terms(docs, found, **limits), "revealing_terms")
-    asked = found.join(telling, "value").select("text_hash", "term").distinct()
-    word = F.concat(F.lit(r"(?iu)(?<!\w)\Q"), "term", F.lit(r"\E(?!\w)"))
+    telling = stored(revealing_terms(docs, found, **limits).select("term").distinct(), "revealing_terms")
+    asked = docs.select(F.xxhash64("text").alias("text_hash"), F.explode(_words(F.col("text"))).alias("term")).join(telling, "term").distinct()
+    word = F.concat(F.lit(f"(?iu)(?<!{_LETTER})"), "term", F.lit(f"(?!{_LETTER})"))
     texts = docs.select(F.xxhash64("text").alias("text_hash"), "text").join(asked, "text_hash").dropDuplicates(["text_hash", "term"])
     terms = texts.select("text_hash", F.explode(_placed(F.col("text"), word, "term")).alias("s")).groupBy("text_hash")
     terms = terms.agg(F.sort_array(F.collect_list("s")).alias("terms"))

@@ -142,3 +142,11 @@ def test_a_telling_name_is_found_and_replaced(spark):
     clean = {r[0]: r[1] for r in found.selectExpr("doc_id", "text", "concat(base, terms) AS s").select("doc_id", personal_data.sanitised("text", "s")).collect()}
     assert clean[0] == "call <term> at <email> about item ax"
     assert clean[10] == texts[10]
+
+
+def test_a_telling_name_is_found_in_texts_without_the_identifier(spark):
+    texts = [f"call Zanzibarius at zan@example.org about item {k}x" for k in "abcdefgh"] + [f"call anyone about item {k}y at home" for k in "abcdefghijklmnopqrst"]
+    texts += ["é\n(Zanzibarius's home)"]
+    found = personal_data.personal_data(spark.createDataFrame([(k, t, "s", 0, 0) for k, t in enumerate(texts)], SCHEMA))
+    got = {r["doc_id"]: r["s"] for r in found.select("doc_id", personal_data.joined("terms").alias("s")).collect()}
+    assert (got[0], got[10], got[28]) == ("term:5:16", "", "term:3:14")
