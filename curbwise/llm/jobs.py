@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbwise.llm import log_templates, main_text, mixing, near_duplicates, personal_data, quality, sharding, tiling, training_order, url_rules
+from curbwise.llm import (
+    language_profiles,
+    lexical_search,
+    log_templates,
+    main_text,
+    mixing,
+    near_duplicates,
+    personal_data,
+    quality,
+    resampling,
+    sharding,
+    tiling,
+    training_order,
+    url_rules,
+)
 from curbwise.llm.tables import documents, pages
 
 SHARD_DIMENSIONS = ["lang", "source", "n_chars"]
@@ -95,3 +109,22 @@ def url_verdicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's url is allowed, by rules and by what its aliases are."""
     table = pages(spark, data_dir)
     return url_rules.judge_urls(table, url_rules.page_redirects(table), URL_RULES)
+
+
+def ranked_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best documents for each benchmark item."""
+    return lexical_search.search(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def languages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones; the rest measures the accuracy."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 4 == 2
+    docs = documents(spark, data_dir)
+    found = language_profiles.predict_languages(docs, language_profiles.learn_languages(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def importance_draw_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn for their likeness to the benchmark texts."""
+    target = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return resampling.importance_ranks(documents(spark, data_dir), target).select("doc_id", "n_features", "weight", "score", "rank")

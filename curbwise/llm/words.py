@@ -42,3 +42,12 @@ def shingle_set(text: str | None, width: int) -> np.ndarray:
     """
     h = word_hashes((text or "").encode().lower())
     return np.unique(window_hashes(h, min(width, len(h)) or 1))
+
+
+# Letters of any script and digits, A-Z in lower case; every other ASCII character becomes a space.
+_TERMS = bytes(c | 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
+
+
+def terms(text: str | None) -> list[bytes]:
+    """The runs of ASCII letters, digits and non-ASCII characters of a text, with only A-Z lower-cased."""
+    return (text or "").encode().translate(_TERMS).split()
