@@ -9,6 +9,8 @@ leaves neither.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -133,14 +135,18 @@ def with_time_features(df: DataFrame) -> DataFrame:
 
 def clean_violations(ingested: DataFrame, cfg: CityConfig = DEFAULT) -> DataFrame:
     """Dated, deduplicated, in-box, not-rejected rows with at least one label."""
+    return clean_detections(dedupe_events(ingested), cfg)
+
+
+def clean_detections(firsts: DataFrame, cfg: CityConfig = DEFAULT, more: Sequence[str] = ()) -> DataFrame:
+    """The cleaning stages after deduplication; ``more`` names further columns to keep."""
     return (
-        dedupe_events(ingested)
-        .where(in_box(cfg))
+        firsts.where(in_box(cfg))
         .where(valid_status(cfg))
         .withColumn("labels", parse_labels(F.col("violation_type")))
         .where(F.size("labels") > 0)
         .transform(with_time_features)
-        .select(*CLEAN_COLUMNS)
+        .select(*CLEAN_COLUMNS, *more)
     )
 
 
@@ -172,8 +178,13 @@ def scored_rows(ingested: DataFrame, cfg: CityConfig = DEFAULT) -> DataFrame:
     Besides the published scored columns it keeps cis_h, severity,
     coordinates, location and junction, which the zone and offender jobs use.
     """
+    return score_detections(dedupe_events(ingested), cfg)
+
+
+def score_detections(firsts: DataFrame, cfg: CityConfig = DEFAULT, more: Sequence[str] = ()) -> DataFrame:
+    """The scored rows of deduplicated lines; ``more`` names further columns to keep."""
     return (
-        clean_violations(ingested, cfg)
+        clean_detections(firsts, cfg, more)
         .transform(lambda d: with_impact(d, cfg))
         .where(F.col("cis_h") > 0)
         .transform(lambda d: with_grid_cell(d, cfg))

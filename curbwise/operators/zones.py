@@ -71,7 +71,6 @@ MODE_SOURCES: dict[str, str] = {
 
 def zone_stats(scored: DataFrame, cfg: CityConfig = DEFAULT, by: Sequence[str] = ()) -> DataFrame:
     """Per cell: rows, sum / mean / max of CIS, centre, active days, distinct vehicles."""
-    lat_step, lon_step = cfg.steps
     agg = scored.groupBy(*by, "cluster_id", "lat_idx", "lon_idx").agg(
         F.count(F.lit(1)).alias("total_violations"),
         F.sum("cis_h").alias("sum_h"),
@@ -79,7 +78,13 @@ def zone_stats(scored: DataFrame, cfg: CityConfig = DEFAULT, by: Sequence[str] =
         F.count_distinct("date").alias("n_days_active"),
         F.count_distinct("vehicle_number").alias("n_unique_vehicles"),
     )
-    return agg.select(
+    return published_stats(agg, cfg, by)
+
+
+def published_stats(totals: DataFrame, cfg: CityConfig = DEFAULT, by: Sequence[str] = (), more: Sequence[str] = ()) -> DataFrame:
+    """Zone statistics from the totals of each cell; ``more`` names further columns to keep."""
+    lat_step, lon_step = cfg.steps
+    return totals.select(
         *by,
         "cluster_id",
         "total_violations",
@@ -91,6 +96,7 @@ def zone_stats(scored: DataFrame, cfg: CityConfig = DEFAULT, by: Sequence[str] =
         "n_days_active",
         "n_unique_vehicles",
         (F.col("total_violations") / F.greatest(F.col("n_days_active"), F.lit(1))).alias("violations_per_active_day"),
+        *more,
     )
 
 
@@ -232,12 +238,12 @@ def tag_by_rank(zones: DataFrame, k: int = 10) -> DataFrame:
 
 def ranked_zones(scored: DataFrame, cfg: CityConfig = DEFAULT, by: Sequence[str] = ()) -> DataFrame:
     """Qualifying zones with sub-scores, EPI, rank and tier (no intersection flag)."""
-    return (
-        zone_profile(scored, cfg, by)
-        .transform(lambda z: qualify_zones(z, cfg))
-        .transform(lambda z: with_subscores(z, cfg, by))
-        .transform(lambda z: rank_zones(z, by))
-    )
+    return ranked_profiles(zone_profile(scored, cfg, by), cfg, by)
+
+
+def ranked_profiles(profiles: DataFrame, cfg: CityConfig = DEFAULT, by: Sequence[str] = ()) -> DataFrame:
+    """The same from the profile of every cell."""
+    return qualify_zones(profiles, cfg).transform(lambda z: with_subscores(z, cfg, by)).transform(lambda z: rank_zones(z, by))
 
 
 def hotspot_zones(scored: DataFrame, cfg: CityConfig = DEFAULT) -> DataFrame:
@@ -332,3 +338,25 @@ def zone_label_mix(scored: DataFrame, zones: DataFrame) -> DataFrame:
         "n_occurrences",
         round_half_even(F.lit(100.0) * F.col("n_occurrences") / total).alias("share_pct"),
     )
+
+
+def tier_changes(before: DataFrame, after: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """Cells whose priority tier differs between two zone tables, with what ``new_rows`` add to them.
+
+    Cells that are in one table only are included; their other tier is null.
+    """
+    old, new = (
+        zones.select("cluster_id", F.col("priority_tier").alias(f"tier_{when}"), F.col("priority_rank").alias(f"rank_{when}"))
+        for zones, when in ((before, "before"), (after, "after"))
+    )
+    changed = old.join(new, "cluster_id", "full").where(~F.col("tier_before").eqNullSafe(F.col("tier_after")))
+    added = new_rows.groupBy("cluster_id").agg(F.count("*").alias("n"), F.sum("cis_h").alias("sum_h"))
+    return changed.join(added, "cluster_id", "left").select(
+        "cluster_id",
+        "tier_before",
+        "rank_before",
+        "tier_after",
+        "rank_after",
+        F.coalesce("n", F.lit(0)).alias("new_violations"),
+        (F.coalesce("sum_h", F.lit(0)) / 100.0).alias("new_cis"),
+    )

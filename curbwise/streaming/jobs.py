@@ -1,10 +1,10 @@
 """Streaming and batch-range ingest.
 
-Violation lines are read with Structured Streaming and landed batch by batch.
-Which line of a detection counts is decided by row_id when the lines are read,
-so the reports are those of one run over all lines, in whatever order and
-files they arrived. Spark checkpoints the progress; after a restart no line
-is lost or counted twice.
+Violation lines are read with Structured Streaming; every batch updates the
+stored scored rows and cells. Which line of a detection counts is decided by
+row_id, so the tables are those of one run over all lines, in whatever order
+and files they arrived. Spark checkpoints the progress; after a restart no
+line is lost or counted twice.
 """
 
 from __future__ import annotations
@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from curbwise.operators import offenders as O
 from curbwise.operators import reports as R
 from curbwise.operators import zones as Z
-from curbwise.operators.cleaning import SCORED_COLUMNS
+from curbwise.operators.cleaning import SCORED_COLUMNS, ingest_violations
 from curbwise.plans.inputs import violations_path
 from curbwise.session import new_output_dir, use_utc
 from curbwise.sources.violations import VIOLATIONS_SCHEMA, read_violations
-from curbwise.streaming.state import LandedLines
+from curbwise.streaming.tables import ScoredTables
 
 
 def violation_stream(spark: SparkSession, source_dir: str, batch_bytes: int = 64 << 30) -> DataFrame:
@@ -30,15 +30,15 @@ def violation_stream(spark: SparkSession, source_dir: str, batch_bytes: int = 64
     return stream.parquet(f"{source_dir.rstrip('/')}/violations*.parquet")
 
 
-def run_scoring_stream(spark: SparkSession, source_dir: str, work_dir: str, batch_bytes: int = 64 << 30) -> LandedLines:
-    """Lands every line available in ``source_dir`` and stops.
+def run_scoring_stream(spark: SparkSession, source_dir: str, work_dir: str, batch_bytes: int = 64 << 30) -> ScoredTables:
+    """Takes in every line available in ``source_dir`` and stops.
 
     Calling it again with the same ``work_dir`` goes on where it stopped and
     only reads files that arrived since. A batch takes files of about
     ``batch_bytes``, one file at least.
     """
     use_utc(spark)
-    state = LandedLines(spark, f"{work_dir}/state")
+    state = ScoredTables(spark, f"{work_dir}/state")
     query = (
         violation_stream(spark, source_dir, batch_bytes)
         .writeStream.foreachBatch(lambda lines, batch: state.add(lines, batch) and None)
@@ -50,9 +50,12 @@ def run_scoring_stream(spark: SparkSession, source_dir: str, work_dir: str, batc
     return state
 
 
+def _stream(spark: SparkSession, data_dir: str, work_dir: str | None) -> ScoredTables:
+    return run_scoring_stream(spark, data_dir, work_dir or new_output_dir(spark, "violation_stream"))
+
+
 def _streamed(spark: SparkSession, data_dir: str, work_dir: str | None, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    work = work_dir or new_output_dir(spark, "violation_stream")
-    return report(run_scoring_stream(spark, data_dir, work).scored_rows())
+    return report(_stream(spark, data_dir, work_dir).scored_rows())
 
 
 def stream_scored_violations_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -60,7 +63,7 @@ def stream_scored_violations_job(spark: SparkSession, data_dir: str, work_dir: s
 
 
 def stream_zone_stats_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    return _streamed(spark, data_dir, work_dir, lambda rows: Z.zone_stats(rows).select(*Z.ZONE_STATS_COLUMNS))
+    return _stream(spark, data_dir, work_dir).cell_profiles().select(*Z.ZONE_STATS_COLUMNS)
 
 
 def stream_station_summary_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -80,18 +83,46 @@ def stream_offender_stats_job(spark: SparkSession, data_dir: str, work_dir: str
     return _streamed(spark, data_dir, work_dir, lambda rows: O.offender_stats(rows).drop("sum_h"))
 
 
-def incremental_violation_merge_job(spark: SparkSession, data_dir: str, n_batches: int = 4, work_dir: str | None = None) -> DataFrame:
-    """Splits the export into consecutive row_id ranges and merges them in order into the scored table.
+def merge_new_lines(state: ScoredTables, raw: DataFrame, n_batches: int = 1) -> None:
+    """Takes in the lines after the last row_id of ``state``, in consecutive ranges of row_id.
 
     The boundaries come from approximate row_id quantiles (a few numbers);
-    any boundaries give the same final table.
+    any boundaries give the same tables. Each commit stores its range, so a
+    later run goes on after it, and one without new lines changes nothing.
+    """
+    done = state.commits()
+    last = max((c["last_row_id"] for c in done if c["last_row_id"] is not None), default=None)
+    left = raw if last is None else raw.where(F.col("row_id") > last)
+    cuts = left.approxQuantile("row_id", [i / n_batches for i in range(n_batches + 1)], 0.001)
+    if not cuts:
+        return
+    bounds = [None, *sorted({int(c) for c in cuts[1:-1]}), None]
+    for batch, (low, high) in enumerate(zip(bounds, bounds[1:]), len(done)):
+        part = left if low is None else left.where(F.col("row_id") >= low)
+        state.add(part if high is None else part.where(F.col("row_id") < high), batch)
+
+
+def incremental_violation_merge_job(spark: SparkSession, data_dir: str, n_batches: int = 4, work_dir: str | None = None) -> DataFrame:
+    """Merges the export's new lines into the stored scored table, batch by batch in order of row_id."""
+    use_utc(spark)
+    state = ScoredTables(spark, f"{work_dir or new_output_dir(spark, 'incremental_violation_merge')}/state")
+    merge_new_lines(state, read_violations(spark, violations_path(data_dir)), n_batches)
+    return state.scored_rows().select(*SCORED_COLUMNS)
+
+
+def daily_refresh_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Takes the newest lines into the stored tables; returns the cells whose priority tier changed with them.
+
+    The newest lines are those from the first one detected on the last date;
+    earlier lines that the tables lack are taken in before. Running it again
+    on the same lines changes no table and gives the same rows.
     """
     use_utc(spark)
-    state = LandedLines(spark, f"{work_dir or new_output_dir(spark, 'incremental_violation_merge')}/state")
     raw = read_violations(spark, violations_path(data_dir))
-    cuts = raw.approxQuantile("row_id", [i / n_batches for i in range(1, n_batches)], 0.001)
-    bounds = [None, *sorted({int(c) for c in cuts}), None]
-    for batch, (low, high) in enumerate(zip(bounds, bounds[1:])):
-        part = raw if low is None else raw.where(F.col("row_id") >= low)
-        state.add(part if high is None else part.where(F.col("row_id") < high), batch)
-    return state.scored_rows(upsert=True).select(*SCORED_COLUMNS)
+    days = ingest_violations(raw).where("created_ts IS NOT NULL").groupBy(F.to_date("created_ts").alias("day")).agg(F.min("row_id"))
+    newest = days.orderBy(F.desc("day")).first()
+    start = newest[1] if newest else 0
+    state = ScoredTables(spark, f"{work_dir or new_output_dir(spark, 'daily_refresh')}/state")
+    merge_new_lines(state, raw.where(F.col("row_id") < start))
+    merge_new_lines(state, raw)
+    return Z.tier_changes(state.hotspot_zones(before=start), state.hotspot_zones(), state.scored_rows().where(F.col("row_id") >= start))

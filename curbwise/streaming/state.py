@@ -60,15 +60,26 @@ class LandedLines:
         attempt = f"{batch:012d}-{uuid.uuid4().hex[:12]}"
         lines = C.ingest_violations(raw).where("created_ts IS NOT NULL").withColumn("batch", F.lit(batch).cast("long"))
         lines.select(*LINE_SCHEMA.names).write.parquet(f"{self.path}/lines/attempt={attempt}")
+        self._derive(attempt)
         self._commit(batch, attempt)
         return True
 
+    def _derive(self, attempt: str) -> None:
+        """What else is written for a batch before it counts: nothing here."""
+
+    def _attempt_lines(self, attempt: str) -> DataFrame:
+        return self.spark.read.schema(LINE_SCHEMA).parquet(f"{self.path}/lines/attempt={attempt}")
+
+    def _note(self, batch: int, attempt: str) -> str:
+        """What the marker of a batch says."""
+        return json.dumps({"attempt": attempt})
+
     def _commit(self, batch: int, attempt: str) -> None:
         """Writes the marker under another name first, so that it appears whole or not at all."""
         fs, path = self._marker(batch)
         part = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/parts/{attempt}")
         out = fs.create(part, False)
-        out.write(bytearray(json.dumps({"attempt": attempt}).encode()))
+        out.write(bytearray(self._note(batch, attempt).encode()))
         out.close()
         fs.mkdirs(path.getParent())
         if not fs.rename(part, path):
