@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbwise.operators import daily_top, traces
 from curbwise.operators import enforcement as E
 from curbwise.operators import zones as Z
-from curbwise.operators.cleaning import SCORED_COLUMNS
+from curbwise.operators.cleaning import SCORED_COLUMNS, clean_violations
 from curbwise.plans.inputs import ingested, scored, scored_table
 from curbwise.session import new_output_dir
 from curbwise.sources.writers import write_table
@@ -34,3 +37,29 @@ def review_corrections_job(spark: SparkSession, data_dir: str, out_dir: str | No
     now = F.coalesce(F.col("change") == "add", F.lit(False)) | (F.col("counts") & F.col("change").isNull())
     write_table(rows.where(now).select(*SCORED_COLUMNS), f"{out}/scored_rows")
     return rows.where("change IS NOT NULL").select("row_id", "change", F.col("outcome.row_id").alias("outcome_row_id"), "cluster_id", "cis")
+
+
+def parking_stays_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated detections of a vehicle left standing in one place, joined into one stay."""
+    return traces.parking_stays(scored(spark, data_dir))
+
+
+def impossible_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicle numbers seen at two places too far apart to drive between: misread or copied plates."""
+    return traces.impossible_trips(clean_violations(ingested(spark, data_dir)))
+
+
+def period_top_offenders_job(
+    spark: SparkSession, data_dir: str, first_date: date | None = None, last_date: date | None = None, summaries_dir: str | None = None
+) -> DataFrame:
+    """The twenty most frequent vehicles of a period, the last 30 dates by default.
+
+    With ``summaries_dir``, where ``daily_top.write_daily_summaries`` stored a
+    summary per date, the export isn't read.
+    """
+    if summaries_dir is None:
+        summaries_dir = new_output_dir(spark, "vehicle_summaries")
+        daily_top.write_daily_summaries(scored(spark, data_dir), summaries_dir)
+    last = last_date or spark.read.parquet(summaries_dir).agg(F.max("date")).first()[0]
+    first = first_date or (last and last - timedelta(29))
+    return daily_top.period_top_offenders(spark, summaries_dir, first, last)

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from curbwise.operators import features as X
 from curbwise.operators import forecast as M
-from curbwise.plans.inputs import scored
+from curbwise.operators.week_ahead import week_ahead_risk
+from curbwise.operators.zones import hotspot_zones
+from curbwise.plans.inputs import scored, scored_table
 from curbwise.session import new_output_dir
 from curbwise.sources.writers import write_document, write_table
 
@@ -114,3 +116,10 @@ def predict_zone_hour_risk_job(
     model, saved_codes = M.load_forecaster(spark, model_dir)
     feats = X.forecast_features(series_table(spark, data_dir), saved_codes)
     return M.predict_risk(model, feats)
+
+
+def week_ahead_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected impact of every hotspot zone for each hour of the week after the last scored date."""
+    rows = scored_table(spark, data_dir)
+    zones = write_table(hotspot_zones(rows), new_output_dir(spark, "forecast_zones"))
+    return week_ahead_risk(rows, zones)

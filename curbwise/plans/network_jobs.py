@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbwise.operators import driving
 from curbwise.operators import routing as RT
 from curbwise.operators.joins import checked_broadcast
 from curbwise.operators import spatial as S
@@ -107,6 +108,13 @@ def distance_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.distance_matrix(patrol_stops(spark, data_dir))
 
 
+def street_distances_job(spark: SparkSession, data_dir: str, zones_dir: str | None = None) -> DataFrame:
+    """Driving distances between all Critical zones along the streets, one-way rules included."""
+    critical = hotspot_zones_table(spark, data_dir, zones_dir=zones_dir).where("priority_tier = 'Critical'")
+    stops = write_table(critical.select("cluster_id", "centroid_lat", "centroid_lon"), new_output_dir(spark, "critical_zones"))
+    return driving.street_distances(stops, road_nodes(spark, data_dir), road_edges(spark, data_dir))
+
+
 def patrol_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return RT.plan_routes(patrol_stops(spark, data_dir))
 

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from curbwise.config import DEFAULT, CityConfig
 from curbwise.functions.text import first_parts
 from curbwise.operators import cleaning as C
+from curbwise.operators import zone_search
 from curbwise.operators import zones as Z
+from curbwise.operators.clusters import significant_hotspots
 from curbwise.plans.inputs import ingested, scored, scored_table
 from curbwise.session import new_output_dir
+from curbwise.sources.writers import write_table
 
 HEURISTIC_METHOD = "rank heuristic: the 10 best-ranked zones are flagged as chokepoints"
 NETWORK_METHOD = "road graph: nearest scoped node with more than 2 directed edges"
@@ -26,8 +29,10 @@ def write_zone_table(spark: SparkSession, zones: DataFrame, method: str, out_dir
     return spark.read.parquet(f"{out}/zones")
 
 
-def hotspot_zones_table(spark: SparkSession, data_dir: str, cfg: CityConfig = DEFAULT) -> DataFrame:
-    """The ranked zone table (rank-heuristic flag), not yet written."""
+def hotspot_zones_table(spark: SparkSession, data_dir: str, cfg: CityConfig = DEFAULT, zones_dir: str | None = None) -> DataFrame:
+    """The ranked zone table (rank-heuristic flag): read from ``zones_dir`` if given, else worked out and not yet written."""
+    if zones_dir:
+        return spark.read.parquet(zones_dir)
     return Z.hotspot_zones(scored_table(spark, data_dir, cfg), cfg)
 
 
@@ -55,31 +60,35 @@ def zone_subscores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return Z.zone_subscores(Z.ranked_zones(scored_table(spark, data_dir)))
 
 
-def tier_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Z.tier_summary(hotspot_zones_table(spark, data_dir))
+def tier_summary_job(spark: SparkSession, data_dir: str, zones_dir: str | None = None) -> DataFrame:
+    return Z.tier_summary(hotspot_zones_table(spark, data_dir, zones_dir=zones_dir))
 
 
-def priority_zones_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Z.priority_zones(hotspot_zones_table(spark, data_dir))
+def priority_zones_job(spark: SparkSession, data_dir: str, zones_dir: str | None = None) -> DataFrame:
+    return Z.priority_zones(hotspot_zones_table(spark, data_dir, zones_dir=zones_dir))
 
 
 def search_zones_job(
-    spark: SparkSession, data_dir: str, text: str = "", tier: str = "all", limit: int = 200
+    spark: SparkSession, data_dir: str, text: str = "", tier: str = "all", limit: int = 200, index_dir: str | None = None
 ) -> DataFrame:
-    return Z.search_zones(hotspot_zones_table(spark, data_dir), text, tier, limit)
+    """Zones by tier and text. With ``index_dir``, an index that ``zone_search.write_search_index`` stored, the export isn't read."""
+    if index_dir is None:
+        index_dir = new_output_dir(spark, "zone_search")
+        zone_search.write_search_index(hotspot_zones_table(spark, data_dir), index_dir)
+    return zone_search.search_index(spark, index_dir, text, tier, limit)
 
 
-def top_critical_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Z.top_critical(hotspot_zones_table(spark, data_dir))
+def top_critical_job(spark: SparkSession, data_dir: str, zones_dir: str | None = None) -> DataFrame:
+    return Z.top_critical(hotspot_zones_table(spark, data_dir, zones_dir=zones_dir))
 
 
-def station_top_critical_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Z.station_top_critical(hotspot_zones_table(spark, data_dir))
+def station_top_critical_job(spark: SparkSession, data_dir: str, zones_dir: str | None = None) -> DataFrame:
+    return Z.station_top_critical(hotspot_zones_table(spark, data_dir, zones_dir=zones_dir))
 
 
-def zone_leaderboard_job(spark: SparkSession, data_dir: str, limit: int = 200) -> DataFrame:
+def zone_leaderboard_job(spark: SparkSession, data_dir: str, limit: int = 200, zones_dir: str | None = None) -> DataFrame:
     """The best-ranked zones with the first two parts of their address."""
-    z = hotspot_zones_table(spark, data_dir).orderBy("priority_rank").limit(limit)
+    z = hotspot_zones_table(spark, data_dir, zones_dir=zones_dir).orderBy("priority_rank").limit(limit)
     return z.select(
         "priority_rank",
         "cluster_id",
@@ -160,3 +169,9 @@ def zone_label_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label occurrences and shares within each qualifying zone."""
     rows = scored_table(spark, data_dir)
     return Z.zone_label_mix(rows, Z.hotspot_zones(rows))
+
+
+def significant_hotspots_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells that stand in a real cluster of impact rather than a chance one."""
+    cells = write_table(Z.zone_stats(scored(spark, data_dir)), new_output_dir(spark, "zone_stats"))
+    return significant_hotspots(cells)
