@@ -58,6 +58,57 @@ def enforcement_effect(scored: DataFrame, zones: DataFrame, patrols: DataFrame,
     )
 
 
+def enforcement_displacement(scored: DataFrame, starts: DataFrame, patrols: DataFrame, days: int = 14) -> DataFrame:
+    """Whether impact that falls where patrols start turns up in the unpatrolled cells around.
+
+    ``starts`` has cluster_id and patrol_date, as :func:`enforcement_effect`
+    gives them. An adjacent cell counts unless it was patrolled within
+    ``days`` of the start itself.
+    """
+    starts = starts.select("cluster_id", "patrol_date")
+    side = F.array(*[F.lit(d) for d in (-1, 0, 1)])
+    place = lambda k: F.split("cluster_id", "_")[k].cast("long")
+    around = starts.select("*", F.explode(side).alias("di")).select("*", F.explode(side).alias("dj")).where("di <> 0 OR dj <> 0")
+    around = around.withColumn("cell", F.concat_ws("_", place(0) + F.col("di"), place(1) + F.col("dj"))).drop("di", "dj")
+    visits = patrols.where("minutes_on_site > 0 AND date IS NOT NULL").select(F.col("cluster_id").alias("cell"), F.col("date").alias("visit")).distinct()
+    visited = around.join(visits, "cell").where(F.abs(F.date_diff("visit", "patrol_date")) <= days)
+    free = around.join(visited.select("cluster_id", "patrol_date", "cell").distinct(), ["cluster_id", "patrol_date", "cell"], "left_anti")
+
+    daily = scored.groupBy(F.col("cluster_id").alias("cell"), "date").agg(F.sum("cis_h").alias("cis_h"))
+    cells = free.withColumn("own", F.lit(False)).unionByName(starts.withColumn("cell", F.col("cluster_id")).withColumn("own", F.lit(True)))
+    day = F.date_diff("date", "patrol_date")
+    signed = F.when(day.between(1, days), F.col("cis_h")).when(day.between(-days, -1), -F.col("cis_h"))
+    change = cells.join(daily, "cell", "left").groupBy("cluster_id", "patrol_date", "cell", "own").agg(F.coalesce(F.sum(signed), F.lit(0)).alias("change_h"))
+    total = lambda own: F.coalesce(F.sum(F.when(F.col("own") == own, F.col("change_h"))), F.lit(0)) / 100.0
+    return change.groupBy("cluster_id", "patrol_date").agg(
+        F.count_if(~F.col("own")).cast("int").alias("n_cells"), total(True).alias("zone_change"), total(False).alias("around_change")
+    )
+
+
+def patrol_coverage(scored: DataFrame, zones: DataFrame, patrols: DataFrame) -> DataFrame:
+    """Where patrols spend their time beside where impact arises, for every cell that has either.
+
+    Lines that enter one visit twice count once; spaces around cell ids don't matter.
+    """
+    visits = patrols.where("cluster_id IS NOT NULL AND date IS NOT NULL AND minutes_on_site > 0")
+    visits = visits.select(F.trim("cluster_id").alias("cluster_id"), "date", "vehicle", "minutes_on_site").distinct()
+    time = visits.groupBy("cluster_id").agg(F.count("*").alias("n_visits"), F.sum("minutes_on_site").alias("patrol_minutes"), F.max("date").alias("last_visit"))
+    impact = scored.groupBy("cluster_id").agg(F.sum("cis_h").alias("sum_h"))
+    cells = impact.join(time, "cluster_id", "full").fillna(0, ["sum_h", "n_visits", "patrol_minutes"])
+    totals = cells.agg(F.sum("sum_h").alias("all_h"), F.sum("patrol_minutes").alias("all_minutes"))
+    share = lambda part, whole: F.try_divide(F.col(part).cast("double"), F.col(whole).cast("double"))
+    return cells.join(zones.select("cluster_id", "priority_tier"), "cluster_id", "left").join(F.broadcast(totals)).select(
+        "cluster_id",
+        "priority_tier",
+        (F.col("sum_h") / 100.0).alias("total_CIS"),
+        "n_visits",
+        "patrol_minutes",
+        "last_visit",
+        share("sum_h", "all_h").alias("cis_share"),
+        share("patrol_minutes", "all_minutes").alias("minutes_share"),
+    )
+
+
 def reviewed_detections(ingested: DataFrame, cfg: CityConfig = DEFAULT) -> DataFrame:
     """First lines that are scored rows, or would be but for their status, with the last review outcome of their detection.
 

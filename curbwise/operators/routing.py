@@ -123,14 +123,22 @@ def best_split(tour: np.ndarray, m: int, vehicles: int, max_tour_m: int, span_co
     return int(cost[best]), [int(x) for x in chosen[best]]
 
 
+def street_matrix(stops: pd.DataFrame) -> np.ndarray:
+    """Whole-metre driving distances from each stop (row) to each other one, from the column ``metres_to``."""
+    ways = [{p["dst_cluster"]: p["meters"] for p in pairs} for pairs in stops["metres_to"]]
+    return np.array([[0 if a == b else round(way[b]) for b in stops["cluster_id"]] for a, way in zip(stops["cluster_id"], ways)], dtype=np.int64)
+
+
 def plan_group(stops: pd.DataFrame, vehicles: int, max_tour_m: int, span_cost: int) -> list[tuple[int, int, int, int]]:
     """(vehicle, stop, stop index, tour length) rows of one group's plan.
 
-    ``stops`` is ordered with the depot first.
+    ``stops`` is ordered with the depot first. Distances are great circles
+    unless the stops bring their own.
     """
-    lat = stops["lat"].to_numpy(dtype=float)
-    lon = stops["lon"].to_numpy(dtype=float)
-    dist = haversine_matrix(lat, lon)
+    if "metres_to" in stops:
+        dist = street_matrix(stops)
+    else:
+        dist = haversine_matrix(stops["lat"].to_numpy(dtype=float), stops["lon"].to_numpy(dtype=float))
     m = len(stops) - 1
     tour, parent, last = subset_tours(dist)
     found = best_split(tour, m, vehicles, max_tour_m, span_cost)
@@ -168,6 +176,7 @@ def plan_routes(
     max_tour_m: int = 100000,
     span_cost: int = 100,
     min_stops: int = 5,
+    distances: DataFrame | None = None,
 ) -> DataFrame:
     """Plans every group's tours; groups with too few stops or no feasible
     plan give no rows.
@@ -176,6 +185,8 @@ def plan_routes(
     value), cluster_id, centroid_lat, centroid_lon, EPI and sample_location.
     Output: group columns, vehicle, stop, cluster_id, lat, lon, epi,
     location (first 50 characters) and tour_m (the vehicle's closed tour).
+    ``distances`` (src_cluster, dst_cluster, meters) are driven instead of
+    great circles; both directions of each pair of stops are needed.
     """
     ship_package(stops.sparkSession)
     grp = list(by)
@@ -189,6 +200,8 @@ def plan_routes(
         F.col("EPI").cast("double").alias("epi"),
         F.substring("sample_location", 1, 50).alias("location"),
     )
+    if distances is not None:
+        prepared = prepared.join(_ways_between(stops, distances, grp), [*grp, "cluster_id"])
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("_order").reset_index(drop=True)
@@ -229,6 +242,14 @@ def plan_routes(
     return keyed.repartition(parts, *keys).groupBy(*keys).applyInPandas(solve, schema)
 
 
+def _ways_between(stops: DataFrame, distances: DataFrame, grp: list[str]) -> DataFrame:
+    """For each stop its distances to the stops of its own group."""
+    others = stops.select(*grp, F.col("cluster_id").alias("dst_cluster"))
+    ways = stops.select(*grp, F.col("cluster_id").alias("src_cluster")).join(distances, "src_cluster").join(others, [*grp, "dst_cluster"])
+    pairs = F.collect_list(F.struct("dst_cluster", "meters")).alias("metres_to")
+    return ways.groupBy(*grp, F.col("src_cluster").alias("cluster_id")).agg(pairs)
+
+
 def plan_days(active: DataFrame, stops: DataFrame) -> DataFrame:
     """Each station's tours of each day, over the stops that were active on it.
 

@@ -360,3 +360,49 @@ def tier_changes(before: DataFrame, after: DataFrame, new_rows: DataFrame) -> Da
         F.coalesce("n", F.lit(0)).alias("new_violations"),
         (F.coalesce("sum_h", F.lit(0)) / 100.0).alias("new_cis"),
     )
+
+
+def zone_rank_stability(scored: DataFrame, zones: DataFrame, cfg: CityConfig = DEFAULT) -> DataFrame:
+    """How each zone's rank and tier change when any single week, Monday to Sunday, is left out.
+
+    The rows are summed up once per cell and week. A run without a week takes
+    that week's share from the cell's totals: a date lies in one week only,
+    and the maximum is that of the weeks before and after. So the work grows
+    with cells times weeks, not with rows times weeks.
+    """
+    weekly = scored.groupBy("cluster_id", F.date_trunc("week", "date").alias("week")).agg(
+        F.count("*").alias("n"), F.sum("cis_h").alias("sum_h"), F.max("cis_h").alias("max_h"), F.count_distinct("date").alias("days")
+    )
+    runs = weekly.select("week").distinct()
+    cell = Window.partitionBy("cluster_id")
+    rest = Window.partitionBy("cluster_id").orderBy("week")
+    before, after = rest.rowsBetween(Window.unboundedPreceding, -1), rest.rowsBetween(1, Window.unboundedFollowing)
+    without = weekly.select(
+        "cluster_id",
+        "week",
+        *[(F.sum(c).over(cell) - F.col(c)).alias(c) for c in ("n", "sum_h", "days")],
+        F.greatest(F.max("max_h").over(before), F.max("max_h").over(after)).alias("max_h"),
+    )
+    whole = weekly.groupBy("cluster_id").agg(*[F.sum(c).alias(c) for c in ("n", "sum_h", "days")], F.max("max_h").alias("max_h"), F.collect_set("week").alias("weeks"))
+    # Weeks in which a cell has no rows leave it as it is.
+    absent = whole.join(F.broadcast(runs)).where(~F.array_contains("weeks", F.col("week"))).drop("weeks")
+    stats = without.unionByName(absent).where("n > 0").select(
+        "cluster_id",
+        "week",
+        F.col("n").alias("total_violations"),
+        F.col("days").alias("n_days_active"),
+        (F.col("sum_h") / 100.0).alias("total_CIS"),
+        (F.col("max_h") / 100.0).alias("max_CIS"),
+        (F.col("n") / F.greatest("days", F.lit(1))).alias("violations_per_active_day"),
+    )
+    ranked = qualify_zones(stats, cfg).transform(lambda z: with_subscores(z, cfg, ["week"])).transform(lambda z: rank_zones(z, ["week"]))
+    each = ranked.select("cluster_id", F.col("priority_rank").alias("rank"), F.col("priority_tier").alias("tier"))
+    n_runs = F.broadcast(runs.agg(F.count("*").alias("n_runs")))
+    return (
+        zones.select("cluster_id", "priority_rank", "priority_tier")
+        .join(each, "cluster_id", "left")
+        .groupBy("cluster_id", "priority_rank", "priority_tier")
+        .agg(F.min("rank").alias("best_rank"), F.max("rank").alias("worst_rank"), F.count_if(F.col("tier") == F.col("priority_tier")).alias("same"))
+        .join(n_runs)
+        .select("cluster_id", "priority_rank", "priority_tier", "n_runs", "best_rank", "worst_rank", (F.col("same") / F.col("n_runs")).alias("same_tier_share"))
+    )

@@ -11,7 +11,7 @@ from curbwise.operators import daily_top, traces
 from curbwise.operators import enforcement as E
 from curbwise.operators import zones as Z
 from curbwise.operators.cleaning import SCORED_COLUMNS, clean_violations
-from curbwise.plans.inputs import ingested, scored, scored_table
+from curbwise.plans.inputs import ingested, patrol_log, scored, scored_table
 from curbwise.session import new_output_dir
 from curbwise.sources.writers import write_table
 
@@ -24,7 +24,21 @@ def chronic_vehicle_zones_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def enforcement_effect_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change in a zone's daily impact after patrols start there, against the city's trend."""
     rows = scored_table(spark, data_dir)
-    return E.enforcement_effect(rows, Z.hotspot_zones(rows), spark.read.parquet(f"{data_dir.rstrip('/')}/patrol_log.parquet"))
+    return E.enforcement_effect(rows, Z.hotspot_zones(rows), patrol_log(spark, data_dir))
+
+
+def enforcement_displacement_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of impact where patrols start and in the unpatrolled cells around."""
+    rows = scored_table(spark, data_dir)
+    patrols = patrol_log(spark, data_dir)
+    starts = write_table(E.enforcement_effect(rows, Z.hotspot_zones(rows), patrols), new_output_dir(spark, "patrol_starts"))
+    return E.enforcement_displacement(rows, starts, patrols)
+
+
+def patrol_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time that patrols spend in each cell beside its impact."""
+    rows = scored_table(spark, data_dir)
+    return E.patrol_coverage(rows, Z.hotspot_zones(rows), patrol_log(spark, data_dir))
 
 
 def review_corrections_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -41,3 +41,7 @@ def road_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def road_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_road_edges(spark, f"{data_dir.rstrip('/')}/road_edges.parquet")
+
+
+def patrol_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/patrol_log.parquet")

@@ -3,7 +3,7 @@ and patrol-planning jobs (city, per station, per station and day)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbwise.operators import driving
@@ -12,6 +12,7 @@ from curbwise.operators.joins import checked_broadcast
 from curbwise.operators import spatial as S
 from curbwise.operators import streets
 from curbwise.operators import zones as Z
+from curbwise.operators.week_ahead import week_ahead_risk
 from curbwise.plans.inputs import road_edges, road_nodes, scored
 from curbwise.plans.zone_jobs import NETWORK_METHOD, hotspot_zones_table, write_zone_table
 from curbwise.session import new_output_dir
@@ -172,3 +173,27 @@ def station_day_patrol_routes_job(spark: SparkSession, data_dir: str) -> DataFra
     active = rows.select("cluster_id", "date").distinct().join(checked_broadcast(tops.select("cluster_id", "police_station")), "cluster_id")
     plan = RT.plan_days(write_table(active, new_output_dir(spark, "station_day_stops")), tops)
     return plan.select("police_station", "date", *PLAN_COLUMNS)
+
+
+def week_patrol_plan_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, stops_per_day: int = 10) -> DataFrame:
+    """Patrol tours along the streets for each day of the coming week, through the zones with the highest forecast.
+
+    Also writes, under ``out_dir``, the hourly forecast and one JSON document
+    with each date's stops, tour lengths and objective.
+    """
+    out = out_dir or new_output_dir(spark, "week_patrol_plan")
+    rows = write_table(scored(spark, data_dir), f"{out}/scored_rows")
+    zones = write_table(Z.hotspot_zones(rows), f"{out}/zones")
+    forecast = write_table(week_ahead_risk(rows, zones), f"{out}/forecast")
+    daily = forecast.groupBy("date", "cluster_id").agg(F.sum("predicted_cis").alias("expected_cis"))
+    best = Window.partitionBy("date").orderBy(F.desc("expected_cis"), "cluster_id")
+    stops = daily.withColumn("stop_rank", F.row_number().over(best)).where(F.col("stop_rank") <= stops_per_day)
+    places = zones.select("cluster_id", "centroid_lat", "centroid_lon", "sample_location")
+    stops = write_table(stops.join(places, "cluster_id").withColumnRenamed("expected_cis", "EPI"), f"{out}/stops")
+    ways = driving.street_distances(stops.select("cluster_id", "centroid_lat", "centroid_lon").distinct(), road_nodes(spark, data_dir), road_edges(spark, data_dir))
+    plan = write_table(RT.plan_routes(stops, ["date"], distances=ways), f"{out}/plan").withColumnRenamed("epi", "expected_cis")
+    tours = RT.route_summary(plan, ["date"]).groupBy("date").agg(F.array_sort(F.collect_list(F.struct("vehicle", "n_stops", "tour_m"))).alias("tours"))
+    columns = ["vehicle", "stop", "cluster_id", "lat", "lon", "expected_cis"]
+    days = plan.groupBy("date").agg(F.array_sort(F.collect_list(F.struct(*columns))).alias("routes")).join(tours, "date").join(RT.route_objective(plan, ["date"]), "date")
+    write_document(days.agg(F.array_sort(F.collect_list(F.struct("date", "total_m", "longest_m", "objective", "tours", "routes"))).alias("days")), f"{out}/document")
+    return plan.select("date", *columns)

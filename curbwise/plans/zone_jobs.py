@@ -175,3 +175,9 @@ def significant_hotspots_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells that stand in a real cluster of impact rather than a chance one."""
     cells = write_table(Z.zone_stats(scored(spark, data_dir)), new_output_dir(spark, "zone_stats"))
     return significant_hotspots(cells)
+
+
+def zone_rank_stability_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each zone's priority depends on single weeks."""
+    rows = scored_table(spark, data_dir)
+    return Z.zone_rank_stability(rows, Z.hotspot_zones(rows))
