@@ -76,14 +76,16 @@ def mix_sources(docs: DataFrame, max_repeats: int = MAX_REPEATS, seed: int = 0,
     """How many words a mix of the sources takes of each document.
 
     ``docs`` has doc_id, source and text. Each source's documents are
-    shuffled by hash, laid end to end, repeated as often as needed, and cut
-    into blocks of equally many words; slot by slot, the schedule takes the
-    next block of a source. A block has ``block`` words, or a ``finest``-th of
-    a smaller corpus.
+    shuffled by hash, laid end to end, repeated as often as needed up to the
+    source's target, and cut into blocks of equally many words; slot by slot,
+    the schedule takes the next block of a source. A block has ``block`` words,
+    or a ``finest``-th of a smaller corpus. What the slots leave of a target,
+    a few blocks at most, comes after them: a small source loses nothing.
 
     Returns one row per row of ``docs``: doc_id, source, text_hash, size
-    (words, 0 for a null text), source_size, target and taken. Documents
-    without words are never taken. None is taken more than ``max_repeats``
+    (words, 0 for a null text), source_size, target, taken and slot, where the
+    document first stands in the mix (null if never). Documents without words
+    are never taken. None is taken more than ``max_repeats``
     times. Null sources are one source; the same rows give the same mix.
     """
     key = source_key(F.col("source"))
@@ -93,21 +95,24 @@ def mix_sources(docs: DataFrame, max_repeats: int = MAX_REPEATS, seed: int = 0,
     targets = stored(source_targets(sources, max_repeats), "targets")
     total = targets.agg(F.coalesce(F.sum("source_size"), F.lit(0))).first()[0]
     words = min(block, max(1, total // finest))
-    slots = schedule(source_spans(targets), -(-total // words))
+    n_slots = -(-total // words)
+    slots = schedule(source_spans(targets), n_slots)
 
     shuffled = sized.withColumn("order", F.xxhash64("doc_id", "text_hash", F.lit(seed))).withColumn("tie", F.col("doc_id"))
     laid = running_total(shuffled, ["key"], "order", "size", "start").drop("order", "tie")
     laid = laid.join(targets.select(source_key(F.col("source")).alias("key"), "source_size", "target"), "key")
     laid = stored(laid.withColumn("row", F.monotonically_increasing_id()), "laid")
 
-    # Where each round of a document lies in its source's endless stream, and the blocks that it touches.
+    # Where each round of a document lies in its source's stream, and the blocks that it touches.
     rounds = laid.where("size > 0").withColumn("from", F.explode(F.transform(F.sequence(F.lit(0), F.lit(max_repeats - 1)), lambda r: r * F.col("source_size") + F.col("start"))))
-    blocks = F.sequence(F.floor(F.col("from") / words), F.floor((F.col("from") + F.col("size") - 1) / words))
-    pieces = rounds.select("row", "key", "from", "size", F.explode(blocks).alias("rank"))
-    part = F.least(F.col("from") + F.col("size"), (F.col("rank") + 1) * words) - F.greatest("from", F.col("rank") * words)
-    taken = pieces.join(slots.select("key", "rank"), ["key", "rank"]).groupBy("row").agg(F.sum(part).cast("long").alias("taken"))
+    rounds = rounds.withColumn("to", F.least(F.col("from") + F.col("size"), F.round("target").cast("long"))).where("from < to")
+    blocks = F.sequence(F.floor(F.col("from") / words), F.floor((F.col("to") - 1) / words))
+    pieces = rounds.select("row", "key", "from", "to", F.explode(blocks).alias("rank"))
+    part = F.least(F.col("to"), (F.col("rank") + 1) * words) - F.greatest("from", F.col("rank") * words)
+    slot = F.min(F.coalesce("slot", F.col("rank") + n_slots)).alias("slot")
+    taken = pieces.join(slots.select("key", "rank", "slot"), ["key", "rank"], "left").groupBy("row").agg(F.sum(part).cast("long").alias("taken"), slot)
     columns = ["doc_id", "source", "text_hash", "size", "source_size", "target"]
-    return laid.join(taken, "row", "left").select(*columns, F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+    return laid.join(taken, "row", "left").select(*columns, F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "slot")
 
 
 def mixed_documents(docs: DataFrame, **options: int) -> DataFrame:

@@ -18,6 +18,7 @@ ones.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,8 @@ WIDTH = 5
 PERCENT = 75
 # Shown shingles that one task compares in memory.
 _TASK_ENTRIES = 3_000_000
+# Hashes by which a round looks for sets of other groups.
+_MEETINGS = 12
 
 
 def _shown(n: int) -> int:
@@ -164,11 +167,11 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     nothing, nor are rows without a doc_id. Rows that repeat a doc_id count
     as one document, linked by any of their texts. Other columns are ignored.
 
-    Equal sets are first joined to one class, its smallest doc_id. Links are
-    sought between classes in two passes: each class with the one that most
-    others seem copied from, and then all candidate pairs that aren't
-    connected yet. So a large group of copies costs about a pair per
-    document, and no link between groups is missed.
+    Equal sets are first joined to one class, its smallest doc_id. Each class
+    is then compared with the one that most others seem copied from, and, as
+    long as that pays, with a few more of other groups. Last come all
+    candidate pairs that aren't connected yet. So a large group of copies
+    costs a few pairs per document, and no link between groups is missed.
     """
     ship_package(docs.sparkSession)
     texts = docs.select("doc_id", "text")
@@ -180,11 +183,20 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     sets = stored(_promising_sets(texts, member), "sets")
     allotted = stored(_allotted(sets), "allotted_shingles")
     one = member.groupBy("doc_id").agg(F.min("node").alias("v"))
-    found = _links(_first_pairs(allotted), sets, "first_links").union(member.join(one, "doc_id").where("node <> v").select("node", "v"))
-    found = found.union(_links(_other_pairs(allotted, connected_components(found)), sets, "other_links"))
-
-    group = connected_components(found)
-    of = member.join(group, "node", "left").groupBy("doc_id").agg(F.min(F.coalesce("component", "node")).alias("component_id"))
+    tried = stored(_first_pairs(allotted), "first_pairs")
+    found = _links(tried, sets, "first_links").union(member.join(one, "doc_id").where("node <> v").select("node", "v"))
+    groups = sets.select("node").distinct().join(connected_components(found), "node", "full")
+    groups = stored(groups.select("node", F.coalesce("component", "node").alias("component")), "groups")
+    for seed in count():
+        pairs = _next_pairs(_unconnected(allotted, groups), tried, seed)
+        links = _links(pairs, sets, "next_links")
+        groups, tried = _joined(groups, links), tried.union(pairs)
+        # Another round pays while some of its pairs are similar; the rest is found below in any case.
+        if 100 * links.count() <= pairs.count():
+            break
+    groups = _joined(groups, _links(_other_pairs(_unconnected(allotted, groups)), sets, "other_links"))
+
+    of = member.join(groups, "node", "left").groupBy("doc_id").agg(F.min(F.coalesce("component", "node")).alias("component_id"))
     return described.select("doc_id", "n_shingles").join(of, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
@@ -231,11 +243,42 @@ def _first_pairs(allotted: DataFrame) -> DataFrame:
     return best.select("u", (-F.col("lead.v")).alias("v")).where("u <> v")
 
 
-def _other_pairs(allotted: DataFrame, groups: DataFrame) -> DataFrame:
-    """All pairs of sets that aren't connected yet and can be similar by where in both they first meet."""
+def _unconnected(allotted: DataFrame, groups: DataFrame) -> DataFrame:
+    """The allotted shingles by which sets of different groups meet, with each set's group."""
     labelled = allotted.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = labelled.groupBy("shingle").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("shingle")
-    apart = stored(labelled.join(split, "shingle", "left_semi").select("shingle", "node", "size", "place", "component"), "unconnected")
+    return stored(labelled.join(split, "shingle", "left_semi"), "unconnected")
+
+
+def _next_pairs(apart: DataFrame, tried: DataFrame, seed: int) -> DataFrame:
+    """Each set with up to three of other groups that it hasn't been compared with.
+
+    Similar sets often have the same lowest shingle by a hash. Of the sets with
+    the same one, only the weightiest of the first and the last group are met,
+    so the meetings grow with the sets. Those met by most hashes count.
+    """
+    lowest = [F.min(F.xxhash64("shingle", F.lit(seed * _MEETINGS + k))) for k in range(_MEETINGS)]
+    rows = apart.groupBy("node", "component", "weight").agg(F.array(*lowest).alias("lowest"))
+    rows = rows.select("node", "component", "weight", F.posexplode("lowest").alias("hash", "low"))
+    lead = lambda group: F.max(F.struct(group.alias("group"), "weight", (-F.col("node")).alias("v")))
+    leads = rows.groupBy("hash", "low").agg(lead(-F.col("component")).alias("first"), lead(F.col("component")).alias("last"))
+    leads = leads.where("-first.group <> last.group")
+    other = F.when(F.col("component") == -F.col("first.group"), -F.col("last.v")).otherwise(-F.col("first.v"))
+    met = rows.join(leads, ["hash", "low"]).groupBy(F.col("node").alias("u"), other.alias("v")).agg(F.count("*").alias("n"))
+    best = F.row_number().over(Window.partitionBy("u").orderBy(F.desc("n"), "v"))
+    return stored(met.join(tried, ["u", "v"], "left_anti").withColumn("best", best).where("best <= 3").select("u", "v"), "next_pairs")
+
+
+def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups after ``links`` between some of them."""
+    of = lambda end, out: groups.select(F.col("node").alias(end), F.col("component").alias(out))
+    moved = connected_components(links.join(of("u", "a"), "u").join(of("v", "b"), "v").select(F.col("a").alias("u"), F.col("b").alias("v")))
+    moved = moved.select(F.col("node").alias("component"), F.col("component").alias("now"))
+    return stored(groups.join(moved, "component", "left").select("node", F.coalesce("now", "component").alias("component")), "groups")
+
+
+def _other_pairs(apart: DataFrame) -> DataFrame:
+    """All pairs of sets that aren't connected yet and can be similar by where in both they first meet."""
     small, large = apart.alias("s"), apart.alias("l")
     size, other = F.col("s.size"), F.col("l.size")
     common = F.ceil((size + other) * PERCENT / (100 + PERCENT))

@@ -47,6 +47,16 @@ def test_mix_comes_near_its_targets(spark):
     assert mixing.mix_sources(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_small_sources_keep_their_share_beside_a_large_one(spark):
+    words = spark.range(2000).selectExpr("id AS doc_id", "repeat('w ', 2000) AS text", "'big' AS source")
+    few = spark.range(120).selectExpr("id + 5000 AS doc_id", "'one two three' AS text", "concat('s', id % 12) AS source")
+    got = mixing.mix_sources(words.union(few)).groupBy("source", "target", "source_size").agg({"taken": "sum", "slot": "min"}).collect()
+    assert len(got) == 13
+    for r in got:
+        assert abs(r["sum(taken)"] - r["target"]) <= 0.5 and r["min(slot)"] is not None
+        assert r["source"] == "big" or r["target"] == 3 * r["source_size"] == 90
+
+
 def test_hilbert_curve_visits_neighbours(spark):
     cells = spark.createDataFrame(list(product(range(8), repeat=3)), "x long, y long, z long")
     index = sharding.hilbert_index([cells["x"], cells["y"], cells["z"]], 3)
