@@ -46,11 +46,18 @@ def test_one_file_and_a_folder_give_the_batch_result(spark, odd_dir, folder_expo
     assert rows_of(S.stream_scored_violations_job(spark, folder_export)) == want
 
 
-@pytest.mark.parametrize("streamed", STREAMED, ids=lambda job: job.__name__)
-def test_reports_over_several_batches_equal_batch_reports(spark, folder_export, tmp_path, streamed):
-    state = S.run_scoring_stream(spark, folder_export, str(tmp_path), batch_bytes=1)
+@pytest.fixture(scope="module")
+def streamed_batches(spark, folder_export, tmp_path_factory):
+    """The work folder of a stream that took in the export file by file."""
+    work = str(tmp_path_factory.mktemp("streamed"))
+    state = S.run_scoring_stream(spark, folder_export, work, batch_bytes=1)
     assert state.committed(3) and not state.committed(4)
-    assert rows_of(streamed(spark, folder_export, str(tmp_path))) == rows_of(STREAMED[streamed](spark, folder_export))
+    return work
+
+
+@pytest.mark.parametrize("streamed", STREAMED, ids=lambda job: job.__name__)
+def test_reports_over_several_batches_equal_batch_reports(spark, folder_export, streamed_batches, streamed):
+    assert rows_of(streamed(spark, folder_export, streamed_batches)) == rows_of(STREAMED[streamed](spark, folder_export))
 
 
 def test_a_restarted_stream_reads_only_new_files(spark, odd_dir, folder_export, tmp_path):
