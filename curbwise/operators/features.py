@@ -172,8 +172,8 @@ CODE_MAPPING = {
 }
 
 
-def forecast_features(series: DataFrame, codes: DataFrame | None = None) -> DataFrame:
-    """The eleven features and the target total_cis of every zone-hour."""
+def forecast_features(series: DataFrame, codes: DataFrame | None = None, more: Sequence[str] = ()) -> DataFrame:
+    """The eleven features and the target total_cis of every zone-hour; ``more`` names further columns to keep."""
     codes = codes if codes is not None else encode_categories(series)
     hs, hc = cyclical(F.col("hour"), 24)
     ds, dc = cyclical(F.col("dow"), 7)
@@ -186,7 +186,7 @@ def forecast_features(series: DataFrame, codes: DataFrame | None = None) -> Data
         .withColumn("is_monsoon", is_monsoon(F.col("date")))
         .transform(lambda d: apply_codes(d, codes, CODE_MAPPING))
     )
-    return feats.select(*SERIES_KEYS, *FEATURES, "total_cis")
+    return feats.select(*SERIES_KEYS, *FEATURES, "total_cis", *more)
 
 
 def regression_metrics(pred: DataFrame, label: str = "total_cis", prediction: str = "prediction", by: str = "fold") -> DataFrame:

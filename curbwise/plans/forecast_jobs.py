@@ -47,9 +47,8 @@ def forecast_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def regression_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-fold accuracy of predicting each zone-hour by its previous-row lag."""
     series = write_table(series_table(spark, data_dir), new_output_dir(spark, "zone_hour_series"))
-    feats = X.forecast_features(series)
-    folds = X.time_series_folds(series).select(*X.SERIES_KEYS, "validate_fold")
-    valid = feats.join(folds, list(X.SERIES_KEYS)).where(F.col("validate_fold").isNotNull())
+    # The first fold needs the lags of rows before it, so rows are dropped only after the features are made.
+    valid = X.forecast_features(X.time_series_folds(series), X.encode_categories(series), ["validate_fold"]).where("validate_fold IS NOT NULL")
     pred = valid.select(F.col("validate_fold").alias("fold"), "total_cis", F.col("lag_1h_cis").alias("prediction"))
     return X.regression_metrics(pred).select("fold", "n", "r2", "mae", "rmse")
 
@@ -59,9 +58,8 @@ def training_set(rows: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
     both written once under ``out`` so that the six forest fits read a stored table."""
     series = write_table(X.zone_hour_series(rows), f"{out}/series")
     codes = write_table(X.encode_categories(series), f"{out}/codes_table")
-    feats = X.forecast_features(series, codes)
-    folds = X.time_series_folds(series).select(*X.SERIES_KEYS, "position", "fold_t", "N", "validate_fold")
-    table = write_table(feats.join(folds, list(X.SERIES_KEYS)), f"{out}/features")
+    folded = X.forecast_features(X.time_series_folds(series), codes, ["position", "fold_t", "N", "validate_fold"])
+    table = write_table(folded, f"{out}/features")
     return table, codes
 
 
