@@ -12,9 +12,11 @@ import hashlib
 import uuid
 from array import array
 from collections.abc import Iterator
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,18 +26,16 @@ from curbwise.session import new_output_dir, ship_package
 
 # The split pattern that the rank files were made with.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_CACHED = 800_000
+# Words encoded in one call, and pieces put together at a time.
+_AT_ONCE = 10_000
+_GATHERED = 1_000_000
 
 
-class _Spaced(Exception):
-    """A word with white space at an end: the tokens of such texts cross the cuts between words."""
+class Encoder:
+    """Token ids of texts, for a rank file's contents.
 
-
-class Encoder(dict):
-    """Token ids of texts as 16-bit integers in the machine's byte order, for a rank file's contents.
-
-    Token boundaries fall on single spaces, so each word is encoded once and
-    remembered; the last ``_CACHED`` different words at most.
+    Token boundaries fall on single spaces, so each different word of a batch
+    is encoded once. Texts where white space touches a space are encoded whole.
     """
 
     def __init__(self, ranks: bytes):
@@ -44,28 +44,49 @@ class Encoder(dict):
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         if len(table) >= 1 << 16:
             raise ValueError("a vocabulary of under 65,536 tokens is needed")
-        self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
+        self.encode = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={}).encode_ordinary
         self.end = len(table)
-
-    def _ids(self, text: str) -> bytes:
-        return array("H", self.encoding.encode_ordinary(text)).tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        if not word or word != word.strip():
-            raise _Spaced
-        if len(self) >= _CACHED:
-            self.clear()
-        self[word] = ids = self._ids(" " + word)
-        return ids
-
-    def ids(self, text: str) -> bytes:
-        first, *rest = text.split(" ")
-        try:
-            if first[-1:].isspace():
-                raise _Spaced
-            return self._ids(first) + b"".join(map(self.__getitem__, rest))
-        except _Spaced:
-            return self._ids(text)
+        self.opens_word = np.zeros(self.end, bool)
+        self.opens_word[[rank for token, rank in table.items() if token.startswith(b" ")]] = True
+
+    def _words(self, words: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Ids of the words, a space before each, and how many ids each has."""
+        ids, sizes = [], []
+        for k in range(0, len(words), _AT_ONCE):
+            ids.append(np.array(self.encode(" " + " ".join(words[k : k + _AT_ONCE])), np.uint16))
+            starts = np.flatnonzero(self.opens_word[ids[-1]])
+            sizes.append(np.diff(starts, append=len(ids[-1])))
+        return ids, sizes
+
+    def pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The texts as numbers of pieces, an end token after each; the ids of all pieces in a row, and their sizes.
+
+        Null and empty texts are left out.
+        """
+        texts = texts.filter(pc.greater(pc.binary_length(texts), 0))
+        split = pc.split_pattern(texts, " ")
+        coded = split.flatten().dictionary_encode()
+        words, order = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
+        starts = split.offsets.to_numpy().astype(np.int64)
+        starts, stops = starts[:-1] - starts[0], starts[1:] - starts[0]
+        plain = np.flatnonzero(np.fromiter(map(eq, words, map(str.strip, words)), bool, len(words)) & (pc.binary_length(coded.dictionary).to_numpy() > 0))
+        number = np.full(len(words), -1)
+        number[plain] = np.arange(len(plain))
+        ids, sizes = self._words([words[k] for k in plain])
+        rest = number[order]
+        crossing = np.flatnonzero(rest < 0)
+        crossed = np.searchsorted(crossing, stops) > np.searchsorted(crossing, starts + 1)
+        firsts = []
+        for k, (start, stop) in enumerate(zip(starts.tolist(), stops.tolist())):
+            first = words[order[start]]
+            whole = first[-1:].isspace() or crossed[k]
+            if whole:
+                rest[start:stop] = len(plain) + len(starts) + 1
+            rest[start] = len(plain) + k
+            firsts.append(np.array(self.encode(texts[k].as_py() if whole else first), np.uint16))
+        ids += [*firsts, np.array([self.end], np.uint16)]
+        sizes += [np.array([*map(len, firsts), 1, 0], np.int64)]
+        return np.insert(rest, stops, len(plain) + len(starts)), np.concatenate(ids), np.concatenate(sizes)
 
 
 def permuted(index: np.ndarray, size: int, key: str, rounds: int = 6) -> np.ndarray:
@@ -90,27 +111,37 @@ def permuted(index: np.ndarray, size: int, key: str, rounds: int = 6) -> np.ndar
     return out.astype(np.int64)
 
 
-def _packed(batches: Iterator[pa.RecordBatch], ranks: bytes, length: int) -> Iterator[list[bytes]]:
-    """The task's texts end to end, an end token after each, cut to records; the last one is filled with end tokens."""
+def _tokens(batches: Iterator[pa.RecordBatch], ranks: bytes) -> Iterator[np.ndarray]:
+    """The task's texts end to end, an end token after each."""
     encoder = Encoder(ranks)
-    end, stride, rest = np.array([encoder.end], np.uint16).tobytes(), 2 * length, b""
     for batch in batches:
-        parts = [rest]
-        for text in batch.column("text").to_pylist():
-            if text:
-                parts += (encoder.ids(text), end)
-        data = b"".join(parts)
-        whole = len(data) // stride * stride
-        yield [data[k : k + stride] for k in range(0, whole, stride)]
-        rest = data[whole:]
-    if rest:
-        yield [rest + end * ((stride - len(rest)) // 2)]
+        order, ids, sizes = encoder.pieces(batch.column("text"))
+        starts = np.cumsum(sizes) - sizes
+        for k in range(0, len(order), _GATHERED):
+            part = order[k : k + _GATHERED]
+            size = sizes[part]
+            yield ids[np.repeat(starts[part] - np.cumsum(size) + size, size) + np.arange(size.sum())]
+
+
+def _records(batches: Iterator[pa.RecordBatch], ranks: bytes, length: int) -> Iterator[np.ndarray]:
+    """The task's tokens cut to records of ``length``; the last one is filled with end tokens."""
+    rest = np.empty(0, np.uint16)
+    for tokens in _tokens(batches, ranks):
+        tokens = np.concatenate([rest, tokens])
+        whole = len(tokens) // length * length
+        yield tokens[:whole].reshape(-1, length)
+        rest = tokens[whole:]
+    if len(rest):
+        yield np.append(rest, np.full(length - len(rest), len(ranks.splitlines()), np.uint16)).reshape(1, length)
 
 
 def _count(ranks: bytes, length: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n = sum(map(len, _packed(batches, ranks, length)))
-        yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().partitionId()], pa.int32()), pa.array([n], pa.int64())], ["task", "n"])
+        encoder, n = Encoder(ranks), 0
+        for batch in batches:
+            order, _, sizes = encoder.pieces(batch.column("text"))
+            n += int(sizes[order].sum())
+        yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().partitionId()], pa.int32()), pa.array([-(-n // length)], pa.int64())], ["task", "n"])
 
     return count
 
@@ -118,11 +149,13 @@ def _count(ranks: bytes, length: int):
 def _place(ranks: bytes, length: int, starts: dict[int, tuple[int, int]], size: int, key: str, per_shard: int):
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at, left = starts.get(TaskContext.get().partitionId(), (0, 0))
-        for records in _packed(batches, ranks, length):
-            slots = permuted(np.arange(at, at + len(records)), size, key)
-            at, left = at + len(records), left - len(records)
-            arrays = [pa.array((slots // per_shard).astype(np.int32)), pa.array(slots), pa.array(records, pa.binary())]
-            yield pa.RecordBatch.from_arrays(arrays, ["shard", "slot", "tokens"])
+        for records in _records(batches, ranks, length):
+            n = len(records)
+            slots = permuted(np.arange(at, at + n), size, key)
+            at, left = at + n, left - n
+            ends = pa.py_buffer(np.arange(n + 1, dtype=np.int32) * np.int32(2 * length))
+            tokens = pa.Array.from_buffers(pa.binary(), n, [None, ends, pa.py_buffer(records.tobytes())])
+            yield pa.RecordBatch.from_arrays([pa.array((slots // per_shard).astype(np.int32)), pa.array(slots), tokens], ["shard", "slot", "tokens"])
         if left:
             raise RuntimeError("the texts of a task changed between two reads; store them first")
 
@@ -144,15 +177,22 @@ def _write(folder: str, stride: int):
                 store.move(rows[-1]["part"], f"{root}/{rows[-1]['file']}")
 
         for batch in batches:
-            for shard, slot, tokens in zip(*(batch.column(c).to_pylist() for c in ("shard", "slot", "tokens"))):
+            shards, slots, tokens = (batch.column(c) for c in ("shard", "slot", "tokens"))
+            shards = shards.to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(shards)) + 1).tolist(), len(shards)]
+            for start, stop in zip(cuts, cuts[1:]):
+                if start == stop:
+                    continue
+                shard = int(shards[start])
                 if shard != now:
                     close()
                     now, name = shard, f"shard-{shard:06d}.bin"
-                    rows.append({"shard": shard, "file": name, "first_slot": slot, "sequences": 0, "sum": hashlib.sha256(), "part": f"{root}/{name}.{uuid.uuid4().hex}"})
+                    rows.append({"shard": shard, "file": name, "first_slot": slots[start].as_py(), "sequences": 0, "sum": hashlib.sha256(), "part": f"{root}/{name}.{uuid.uuid4().hex}"})
                     out = store.open_output_stream(rows[-1]["part"])
-                out.write(tokens)
-                rows[-1]["sequences"] += 1
-                rows[-1]["sum"].update(tokens)
+                data = b"".join(tokens[start : stop].to_pylist())
+                out.write(data)
+                rows[-1]["sequences"] += stop - start
+                rows[-1]["sum"].update(data)
         close()
         columns = [pa.array([r[c] for r in rows], t) for c, t in (("shard", pa.int32()), ("file", pa.string()), ("first_slot", pa.int64()), ("sequences", pa.int64()))]
         sizes, sums = pa.array([r["sequences"] * stride for r in rows], pa.int64()), pa.array([r["sum"].hexdigest() for r in rows], pa.string())
@@ -161,7 +201,7 @@ def _write(folder: str, stride: int):
     return write
 
 
-def write_training_order(docs: DataFrame, ranks: bytes, key: str = "order", length: int = 1024, per_shard: int = 8192, folder: str | None = None) -> DataFrame:
+def write_training_order(docs: DataFrame, ranks: bytes, key: str = "order", length: int = 1024, per_shard: int = 8192, folder: str | None = None, max_tasks: int = 50_000) -> DataFrame:
     """Writes all texts of ``docs`` as token sequences in training order and returns the list of shards.
 
     ``ranks`` is the content of a tokenizer's rank file. A record is
@@ -174,6 +214,8 @@ def write_training_order(docs: DataFrame, ranks: bytes, key: str = "order", leng
     ``docs`` must come straight from stored files: it is read twice, first to
     count each task's sequences, then to place them. ``folder`` is a URI that
     all executors can write to, by default a new one in the shared folder.
+    A task writes one shard, or several neighbouring ones where there are
+    more than ``max_tasks``.
 
     Returns shard, file, first_slot, sequences, bytes, sha256 and folder.
     """
@@ -190,6 +232,8 @@ def write_training_order(docs: DataFrame, ranks: bytes, key: str = "order", leng
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
     placed = texts.mapInArrow(_place(ranks, length, starts, size, key, per_shard), "shard int, slot long, tokens binary")
-    dealt = placed.repartitionById(max(1, shards), "shard").sortWithinPartitions("slot")
+    per_task = max(1, -(-shards // max_tasks))
+    task = F.floor(F.col("shard") / per_task).cast("int")
+    dealt = placed.repartitionById(max(1, -(-shards // per_task)), task).sortWithinPartitions("slot")
     schema = "shard int, file string, first_slot long, sequences long, bytes long, sha256 string"
     return stored(dealt.mapInArrow(_write(folder, 2 * length), schema), "shards").withColumn("folder", F.lit(folder))

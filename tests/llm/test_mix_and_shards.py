@@ -1,11 +1,13 @@
 """Source mix, Hilbert shards, benchmark passages, url rules, main text and training order on made-up rows."""
 
+import base64
 import os
 import random
 from collections import Counter, defaultdict
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 
 from curbwise.llm import main_text, mixing, sharding, tiling, training_order, url_rules
 
@@ -149,6 +151,19 @@ def test_training_order_round_trip(spark, tmp_path):
     records = np.frombuffer(data, np.uint16).reshape(-1, 16)
     assert sum(s["sequences"] for s in shards) == len(records)
     ids = records[training_order.permuted(np.arange(len(records)), len(records), "order")].ravel()
-    encoder = training_order.Encoder(ranks)
-    parts = encoder.encoding.decode_bytes([i for i in ids.tolist() if i != encoder.end]).decode()
-    assert parts == "".join(t for t in texts if t)
+    table = dict(line.split() for line in ranks.splitlines())
+    token = {int(rank): base64.b64decode(t) for t, rank in table.items()} | {len(table): b""}
+    assert b"".join(map(token.__getitem__, ids.tolist())).decode() == "".join(t for t in texts if t)
+    few = training_order.write_training_order(spark.read.parquet(source), ranks, length=16, per_shard=10, max_tasks=2)
+    assert sorted((s["shard"], s["sha256"]) for s in few.collect()) == sorted((s["shard"], s["sha256"]) for s in shards)
+
+
+def test_words_encoded_once_give_the_tokens_of_whole_texts():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        encoder = training_order.Encoder(file.read())
+    rnd = random.Random(4)
+    texts = ["".join(rnd.choices(["a", "It's", "x1", " ", " ", "\n", "\xa0", "\x1c", "😀", "é", ".", "'s"], k=rnd.randrange(12))) for _ in range(2000)]
+    order, ids, sizes = encoder.pieces(pa.array([*texts, None]))
+    starts = np.cumsum(sizes) - sizes
+    got = [i for piece in order for i in ids[starts[piece] : starts[piece] + sizes[piece]].tolist()]
+    assert got == [i for t in texts if t for i in (*encoder.encode(t), encoder.end)]
