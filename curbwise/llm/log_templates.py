@@ -2,8 +2,10 @@
 
 After He et al., "Drain" (2017). The tree's levels are a line's word count
 and its first words, with one branch for all words that few texts have at
-that place; within a leaf, words that many lines have at the same
-place are constant and all others are variable fields.
+that place; lines that mostly start with such words follow no template.
+Within a leaf, words that many lines have at the same place are constant and
+all others are variable fields. Common words meet by chance in ordinary
+prose, so a template must be more frequent than its words alone explain.
 """
 
 from __future__ import annotations
@@ -34,48 +36,71 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.select("doc_id", "text_hash", "at", *beside, F.octet_length("l.line").alias("size"), "whole", _words(F.col("l.line")).alias("words")).where(F.size("words") > 0)
 
 
-def _with_leaves(lines: DataFrame, depth: int, max_documents: int) -> DataFrame:
-    """Adds each line's leaf. Of its first ``depth`` words, those that at most ``max_documents`` texts have there count as fields."""
+def _with_leaves(lines: DataFrame, depth: int, max_documents: int, min_constant: float) -> DataFrame:
+    """Adds the leaf of each line that can follow a template.
+
+    Of its first ``depth`` words, those that at most ``max_documents`` texts
+    have there count as fields; ``min_constant`` of them must be others.
+    """
     head = lambda k: F.xxhash64(F.size("words"), F.lit(k), F.get("words", F.lit(k)))
     heads = lines.select("text_hash", F.explode(F.array(*map(head, range(depth)))).alias("head")).distinct()
     heads = heads.groupBy("head").agg(F.count("*").alias("n")).where(F.col("n") > max_documents)
     frequent = checked_broadcast(stored(heads.select("head"), "leading_words"))
-    steps = []
+    steps, constant = [], F.lit(0)
     for k in range(depth):
         known = frequent.select(F.col("head").alias(f"head{k}"), F.col("head").alias(f"known{k}"))
         lines = lines.withColumn(f"head{k}", head(k)).join(known, f"head{k}", "left").drop(f"head{k}")
         steps.append(F.when(F.col(f"known{k}").isNotNull(), F.get("words", F.lit(k))).otherwise(FIELD))
-    return lines.withColumn("leaf", F.xxhash64(F.size("words"), *steps)).drop(*[f"known{k}" for k in range(depth)])
-
-
-def recurring_lines(docs: DataFrame, depth: int = 3, max_documents: int = 20, min_constant: float = 0.6, min_spread: float = 0.5) -> DataFrame:
+        constant += (F.col(f"known{k}").isNotNull() & (F.size("words") > k)).cast("int")
+    likely = lines.where(constant >= min_constant * F.least(F.size("words"), F.lit(depth)))
+    return likely.withColumn("leaf", F.xxhash64(F.size("words"), *steps)).drop(*[f"known{k}" for k in range(depth)])
+
+
+def recurring_lines(
+    docs: DataFrame,
+    depth: int = 3,
+    max_documents: int = 20,
+    min_constant: float = 0.6,
+    min_spread: float = 0.5,
+    min_leaf_share: float = 0.3,
+    min_lift: float = 10.0,
+) -> DataFrame:
     """(doc_id, text_hash, at, template) for each line that follows a recurring template.
 
     ``docs`` has doc_id and text; ``at`` is the line's place in the text. A
     template is a leaf's constant words, those that over ``max_documents`` of
     its lines have at one place, with ``<*>`` for the rest; at least
-    ``min_constant`` of it must be constant. It recurs if over
-    ``max_documents`` different texts hold it independently, alone or in a
-    longer passage of such lines: at least ``min_spread`` of them differ in
-    what surrounds it (see :func:`~curbwise.llm.passages.independent_lines`),
-    so that copies of one text aren't taken for a template. Null texts have
-    no lines. Repeated rows give their lines once.
+    ``min_constant`` of it, and of its first ``depth`` words, must be
+    constant. It must make up ``min_leaf_share`` of its leaf, or be
+    ``min_lift`` times as frequent there as if its words met by chance. It
+    recurs if over ``max_documents`` different texts hold it independently,
+    alone or in a longer passage of such lines: at least ``min_spread`` of
+    them differ in what surrounds it (see
+    :func:`~curbwise.llm.passages.independent_lines`), so that copies of one
+    text aren't taken for a template. Null texts have no lines. Repeated rows
+    give their lines once.
     """
-    lines = _with_leaves(stored(_lines(docs.select("doc_id", "text").distinct()), "lines"), depth, max_documents)
+    lines = stored(_lines(docs.select("doc_id", "text").distinct()), "lines")
+    likely = stored(_with_leaves(lines, depth, max_documents, min_constant), "likely_lines")
     # Stored, so that Spark knows how few there are before it joins all lines with them.
-    leaves = stored(lines.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") > max_documents).select("leaf"), "busy_leaves")
-    busy = lines.join(leaves, "leaf", "left_semi")
+    leaves = stored(likely.groupBy("leaf").agg(F.count("*").alias("leaf_lines")).where(F.col("leaf_lines") > max_documents), "busy_leaves")
+    busy = likely.join(leaves.select("leaf"), "leaf", "left_semi")
     words = busy.select("leaf", F.posexplode("words").alias("k", "word"))
     constant = words.groupBy("leaf", "k", "word").agg(F.count("*").alias("n")).where((F.col("n") > max_documents) & (F.col("word") != FIELD))
-    constant = checked_broadcast(stored(constant.drop("n"), "constant_words"))
+    constant = constant.join(leaves, "leaf").withColumn("chance", F.ln(F.col("n") / F.col("leaf_lines"))).drop("n")
+    constant = checked_broadcast(stored(constant, "constant_words"))
     place = ["doc_id", "text_hash", "at", "before", "after", "size", "whole", "n"]
     known = busy.withColumn("n", F.size("words")).select(*place, "leaf", F.posexplode("words").alias("k", "word")).join(constant, ["leaf", "k", "word"])
-    kept = known.groupBy(*place).agg(F.map_from_entries(F.collect_list(F.struct("k", "word"))).alias("kept"))
+    kept = known.groupBy(*place).agg(
+        F.map_from_entries(F.collect_list(F.struct("k", "word"))).alias("kept"), F.sum("chance").alias("chance"), F.first("leaf_lines").alias("leaf_lines")
+    )
     sized = kept.where(F.size("kept") >= min_constant * F.col("n"))
     template = F.array_join(F.transform(F.sequence(F.lit(0), F.col("n") - 1), lambda k: F.coalesce(F.try_element_at("kept", k), F.lit(FIELD))), " ")
-    followed = stored(sized.select(*place[:-1], template.alias("template")), "templates")
-    texts = followed.select("template", "text_hash").distinct().groupBy("template").agg(F.count("*").alias("texts"))
-    frequent = stored(texts.where(F.col("texts") > max_documents).select("template"), "frequent_templates")
+    followed = stored(sized.select(*place[:-1], "chance", "leaf_lines", template.alias("template")), "templates")
+    texts = followed.groupBy("template", "text_hash").agg(F.count("*").alias("n"), F.max("chance").alias("chance"), F.max("leaf_lines").alias("leaf_lines"))
+    found = texts.groupBy("template").agg(F.count("*").alias("texts"), (F.sum("n") / F.max("leaf_lines")).alias("share"), F.exp(F.max("chance")).alias("chance"))
+    real = (F.col("share") >= min_leaf_share) | (F.col("share") >= min_lift * F.col("chance"))
+    frequent = stored(found.where((F.col("texts") > max_documents) & real).select("template"), "frequent_templates")
     shared = followed.join(frequent, "template")
     recurring = stored(independent_lines(shared.withColumnRenamed("at", "k"), ["template"], ["text_hash"], min_spread), "recurring_templates")
     return followed.join(recurring, "template").select("doc_id", "text_hash", "at", "template")

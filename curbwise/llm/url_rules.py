@@ -66,12 +66,17 @@ def _plain_path(url: Column) -> Column:
     return F.when(path(url).contains("/."), F.concat(site, F.array_join(taken, "/"), rest)).otherwise(url)
 
 
+def _decoded(link: Column) -> Column:
+    """A link without the character references that stand for an ampersand in html."""
+    return F.regexp_replace(link, "&(amp|#38|#[xX]26);", "&")
+
+
 def page_redirects(pages: DataFrame) -> DataFrame:
     """(source, target) urls: each page's own, and the canonical link or the refresh target that its html names.
 
     Relative targets start from the page's url. Urls without a host are left out.
     """
-    named = F.array(*[F.regexp_extract("html", p, 1) for p in (_CANONICAL, _REFRESH)])
+    named = F.array(*[_decoded(F.regexp_extract("html", p, 1)) for p in (_CANONICAL, _REFRESH)])
     links = pages.where("url IS NOT NULL AND (html ILIKE '%canonical%' OR html ILIKE '%http-equiv%')")
     links = links.select(F.col("url").alias("source"), F.explode(named).alias("to")).where("to <> ''")
     site, page = F.regexp_extract("source", r"(?s)^.*?://[^/?#]*", 0), F.regexp_extract("source", r"(?s)^[^?#]*", 0)
