@@ -215,22 +215,21 @@ def stage_reasons(ingested: DataFrame, cfg: CityConfig = DEFAULT) -> DataFrame:
     )
     labels = parse_labels(F.col("violation_type"))
     vw = vehicle_weight_tenths(F.col("vehicle_type"), cfg.vehicle_weight_tenths, cfg.default_vehicle_weight_tenths)
+    # All that needs the text columns comes before the join, so that they aren't shuffled.
     df = (
-        ingested.join(firsts, "row_id", "left")
-        .withColumn("labels", labels)
+        ingested.withColumn("labels", labels)
         .withColumn("hour", F.hour("created_ts"))
         .withColumn("date", F.to_date("created_ts"))
         .withColumn("cis_h", impact_hundredths(label_severity(F.col("labels"), cfg.label_severity), vw, F.col("hour")))
     )
-    reason = (
-        F.when(F.col("created_ts").isNull(), "undated")
-        .when(F.col("is_first").isNull(), "duplicate")
-        .when(~in_box(cfg), "outside_box")
+    if_first = (
+        F.when(~in_box(cfg), "outside_box")
         .when(~valid_status(cfg), "invalid_status")
         .when(F.size("labels") == 0, "no_labels")
         .when(F.col("cis_h") <= 0, "no_impact")
     )
-    return df.withColumn("reason", reason)
+    reason = F.when(F.col("created_ts").isNull(), "undated").when(F.col("is_first").isNull(), "duplicate").otherwise(F.col("if_first"))
+    return df.withColumn("if_first", if_first).join(firsts, "row_id", "left").withColumn("reason", reason).drop("if_first")
 
 
 def removed_violations(ingested: DataFrame, cfg: CityConfig = DEFAULT) -> DataFrame:
