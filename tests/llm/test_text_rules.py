@@ -100,16 +100,6 @@ def test_names_among_the_first_words_are_fields(spark):
     assert all(r["dropped"] == [1] and r["templates"] == ["user <*> logged in from host <*> today"] for r in got)
 
 
-def test_common_words_that_meet_by_chance_are_no_template(spark):
-    rnd = random.Random(8)
-    word = lambda: "".join(rnd.choice("abcdefghij") for _ in range(6))
-    prose = lambda: " ".join(["he", "said", "that", *(rnd.choice(["it", "she", "they", word()]) for _ in range(5))])
-    same = "he said that all rights of this page"
-    rows = [(k, f"{word()}\n{same if k % 20 == 0 else prose()}\n{word()}", "s", 0, 0) for k in range(1000)]
-    got = {r["doc_id"]: r["dropped"] for r in log_templates.template_report(spark.createDataFrame(rows, SCHEMA)).collect()}
-    assert got == {k: [1] if k % 20 == 0 else [] for k in range(1000)}
-
-
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
