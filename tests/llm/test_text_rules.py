@@ -100,6 +100,21 @@ def test_names_among_the_first_words_are_fields(spark):
     assert all(r["dropped"] == [1] and r["templates"] == ["user <*> logged in from host <*> today"] for r in got)
 
 
+def test_common_words_that_meet_by_chance_are_no_template(spark):
+    rnd = random.Random(7)
+    prose = lambda: " ".join(rnd.choice("the a he said that had of in to was and it".split()) for _ in range(8))
+    rows = [(k, "\n".join(prose() for _ in range(4)), "s", 0, 0) for k in range(900)]
+    rows += [(k, f"{prose()}\nthe page was last seen at {k} today\n{prose()}", "s", 0, 0) for k in range(900, 950)]
+    got = log_templates.template_report(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r["doc_id"]: r["dropped"] for r in got} == {k: [1] if k >= 900 else [] for k, *_ in rows}
+
+
+def test_no_lines_in_empty_tables(spark):
+    docs = spark.createDataFrame([], SCHEMA)
+    assert log_templates.template_report(docs).count() == log_templates.drop_recurring_lines(docs).count() == 0
+    assert personal_data.personal_data(docs).count() == 0
+
+
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
