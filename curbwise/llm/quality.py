@@ -1,8 +1,8 @@
 """Quality rules: text measures, and lines that recur across the documents of a host.
 
 A line is boilerplate when many different documents of one host hold it in
-many different places. Documents that little is left of without such lines
-are rejected.
+many different places, or with much text of their own around it. Documents
+that little is left of without such lines are rejected.
 """
 
 from __future__ import annotations
@@ -28,20 +28,31 @@ _DIGITS = re.compile(rb"[0-9]+")
 
 _MEASURED = (
     "doc_id long, host string, text_hash long, n_words long, word_chars long, n_symbols long, n_dup_lines long,"
-    " n_repeat_words long, at array<int>, line array<long>, before array<long>, after array<long>, words array<int>"
+    " n_repeat_words long, at array<int>, line array<long>, before array<long>, after array<long>, words array<int>, sketch array<int>"
 )
+# Numbers in a text's sketch.
+_SLOTS = 16
+_POINTS = np.arange(_SLOTS, dtype=np.uint64) << np.uint64(60)
 
 
-def _repeated_words(text: bytes) -> int:
-    """Words that lie in a window of five words found twice or more in the text."""
+def _windows(text: bytes, own: int) -> tuple[int, np.ndarray]:
+    """Words that lie in a window of five words found twice or more in the text, and the text's sketch.
+
+    The sketch has the first window hash at or after each of ``_SLOTS`` even
+    points, so two texts agree in a slot as likely as their sets of windows
+    are similar. A text without windows is like no other: ``own``, its hash, stands for them.
+    """
     h = word_hashes(text)
     grams = window_hashes(h, _WINDOW)
-    _, where, count = np.unique(grams, return_inverse=True, return_counts=True)
+    different, where, count = np.unique(grams, return_inverse=True, return_counts=True)
+    if not len(different):
+        return 0, np.full(_SLOTS, own >> 32, np.int32)
+    sketch = (different[np.searchsorted(different, _POINTS) % len(different)] & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32)
     edges = np.zeros(len(h) + 1, np.int64)
     again = np.flatnonzero(count[where] > 1)
     edges[again] += 1
     edges[again + _WINDOW] -= 1
-    return int(np.count_nonzero(np.cumsum(edges)))
+    return int(np.count_nonzero(np.cumsum(edges))), sketch
 
 
 def _line_hashes(lines: list[str]) -> tuple[list[int], list[int], list[int], int]:
@@ -62,7 +73,7 @@ def _line_hashes(lines: list[str]) -> tuple[list[int], list[int], list[int], int
 
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    types = [pa.int64()] * 5 + [pa.list_(pa.int32()), *[pa.list_(pa.int64())] * 3, pa.list_(pa.int32())]
+    types = [pa.int64()] * 5 + [pa.list_(pa.int32()), *[pa.list_(pa.int64())] * 3, pa.list_(pa.int32()), pa.list_(pa.int32())]
     names = [field.split()[0] for field in _MEASURED.split(",")]
     for batch in batches:
         rows = []
@@ -72,17 +83,30 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             n_words = len(raw.split())
             at, keys, sizes, repeats = _line_hashes(text.split("\n"))
             chars = len(text) - sum(map(text.count, _SPACES))
-            rows.append((n_words, chars, sum(map(text.count, _SYMBOLS)), repeats, _repeated_words(raw), at, keys, [own, *keys[:-1]][: len(at)], [*keys[1:], own][: len(at)], sizes))
-        columns = list(zip(*rows)) or [[]] * 10
+            repeated, sketch = _windows(raw, own)
+            rows.append((n_words, chars, sum(map(text.count, _SYMBOLS)), repeats, repeated, at, keys, [own, *keys[:-1]][: len(at)], [*keys[1:], own][: len(at)], sizes, sketch))
+        columns = list(zip(*rows)) or [[]] * 11
         made = [pa.array(c, t) for c, t in zip(columns, types)]
         yield pa.RecordBatch.from_arrays([batch.column(c) for c in ("doc_id", "host", "text_hash")] + made, names)
 
 
+def _lines_of_varied_texts(places: DataFrame, frequent: DataFrame, min_own: float) -> DataFrame:
+    """The (host, line) keys whose texts have at least ``min_own`` of their word windows to themselves.
+
+    ``places`` has host, line and the sketch of a text that holds the line;
+    ``frequent`` has the number of such texts.
+    """
+    slots = places.select("host", "line", F.posexplode("sketch").alias("slot", "value")).distinct()
+    varied = slots.groupBy("host", "line").agg((F.count("*") / _SLOTS).alias("varied"))
+    return varied.join(frequent, ["host", "line"]).where(F.col("varied") >= min_own * F.col("texts")).select("host", "line")
+
+
 def judge_documents(
     docs: DataFrame,
     host: str = "source",
     max_documents: int = 20,
     min_spread: float = 0.5,
+    min_own: float = 0.25,
     min_words: int = 10,
     min_share: float = 0.3,
     max_repeated: float = 0.2,
@@ -93,8 +117,10 @@ def judge_documents(
     on its host when over ``max_documents`` documents with different texts
     hold it independently, alone or in a longer passage of such lines: at
     least ``min_spread`` of them differ in what surrounds it (see
-    :func:`~curbwise.llm.passages.independent_lines`). So a text that was
-    copied, exactly or with small edits, isn't taken for boilerplate. A
+    :func:`~curbwise.llm.passages.independent_lines`), or they have
+    ``min_own`` of their five-word windows to themselves on average. So a
+    text that was copied, exactly or with small edits, isn't taken for
+    boilerplate; texts that share more than that count as such copies. A
     text's start and end differ from those of other texts. A document is
     depleted when without such lines fewer than ``min_words`` words or less
     than ``min_share`` of its words are left.
@@ -114,15 +140,19 @@ def judge_documents(
         F.posexplode(F.arrays_zip("at", "line", "before", "after", F.col("words").alias("size"))).alias("k", "l"),
     ).select("row", "host", "text_hash", "whole", "k", "l.*")
     frequent = lines.select("host", "line", "text_hash").distinct().groupBy("host", "line").agg(F.count("*").alias("texts")).where(F.col("texts") > max_documents)
-    # The two lists of lines are stored, so that Spark knows how few there are before it joins them.
-    shared = stored(lines.join(stored(frequent.select("host", "line"), "frequent"), ["host", "line"]), "frequent_lines")
-    common = stored(independent_lines(shared, ["host", "line"], ["host", "text_hash"], min_spread), "boilerplate")
+    # The lists of lines are stored, so that Spark knows how few there are before it joins them.
+    frequent = stored(frequent, "frequent")
+    shared = stored(lines.join(frequent.select("host", "line"), ["host", "line"]), "frequent_lines")
+    spread = stored(independent_lines(shared, ["host", "line"], ["host", "text_hash"], min_spread), "spread_lines")
+    doubtful = shared.select("row", "host", "line").join(spread, ["host", "line"], "left_anti")
+    varied = _lines_of_varied_texts(doubtful.join(measured.select("row", "sketch"), "row"), frequent, min_own)
+    common = stored(spread.union(varied), "boilerplate")
     found = shared.join(common, ["host", "line"]).groupBy("row")
     removed = found.agg(F.sort_array(F.collect_list("at")).alias("removed_lines"), F.sum("size").alias("n_removed_words"))
     left = F.col("n_words") - F.col("n_removed_words")
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > F.lit(max_repeated).cast("decimal(9,6)") * F.col("n_words"))
     return (
-        measured.drop("at", "line", "before", "after", "words")
+        measured.drop("at", "line", "before", "after", "words", "sketch")
         .join(removed, "row", "left")
         .withColumn("removed_lines", F.coalesce("removed_lines", F.array().cast("array<int>")))
         .withColumn("n_removed_words", F.coalesce("n_removed_words", F.lit(0)).cast("long"))

@@ -72,6 +72,18 @@ def test_shared_passages_of_several_lines_go(spark):
         assert [k for k, r in got.items() if not r["kept"]] == [60]
 
 
+def test_pages_that_are_mostly_boilerplate_are_rejected(spark):
+    rnd = random.Random(8)
+    words = lambda n: " ".join("".join(rnd.choice("abcdefghij") for _ in range(6)) for _ in range(n))
+    shared = [words(10) for _ in range(6)]
+    page = lambda own: "\n".join([*shared[:3], words(own), *shared[3:]])
+    rows = [(k, page(20), "few words of their own", 0, 0) for k in range(60)]
+    rows += [(k, page(60), "as many", 0, 0) for k in range(60, 120)]
+    got = {r["doc_id"]: r for r in quality.judge_documents(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert all(r["removed_lines"] == [0, 1, 2, 4, 5, 6] for r in got.values())
+    assert {k for k, r in got.items() if r["kept"]} == set(range(60, 120))
+
+
 def test_recurring_passages_of_several_lines_are_found(spark):
     for n_lines in (2, 4):
         shared, rows = passages(n_lines)
