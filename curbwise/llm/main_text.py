@@ -9,7 +9,7 @@ with the Viterbi algorithm.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
 import numpy as np
@@ -52,31 +52,60 @@ _LAYOUTS = [
 ]
 
 
+# As in browsers, elements nested deeper than this lie beside each other.
+_MAX_DEPTH = 512
+
+
+class Element:
+    """An open element, with what is known from it and all elements around it."""
+
+    __slots__ = ("tag", "leaf", "marks", "main", "link")
+
+    def __init__(self, tag: str, names: list[str], outer: Element | None) -> None:
+        inline = tag in _INLINE
+        marks = {f"name:{name}" for name in names} | (set() if inline else {f"in:{tag}"})
+        known = outer.marks if outer else frozenset()
+        self.tag = tag
+        self.leaf: str = tag if not inline else outer.leaf if outer else ""
+        # Shared with the outer element where there is nothing new, so that deep nesting takes no more memory.
+        self.marks: frozenset[str] = known if marks <= known else known | marks
+        self.link: bool = tag == "a" or bool(outer and outer.link)
+        # Whether the innermost telling element is a main or another part; None if none tells.
+        self.main: bool | None = outer.main if outer else None
+        if tag in _OTHER or _OTHER_NAMES.intersection(names):
+            self.main = False
+        elif tag in _MAIN:
+            self.main = True
+
+
+Block = tuple[Element | None, str, int]
+
+
 class _Blocks(HTMLParser):
-    """Collects (ancestors, text, letters in links) for each leaf block; an ancestor is a tag with its class and id names."""
+    """Collects (innermost element, text, letters in links) for each leaf block."""
 
     def __init__(self) -> None:
         super().__init__()
-        self.open: list[tuple[str, tuple[str, ...]]] = []
-        self.blocks: list[tuple[tuple, str, int]] = []
+        self.open: list[Element] = []
+        self.blocks: list[Block] = []
         self.parts: list[str] = []
-        self.path: tuple = ()
+        self.inside: Element | None = None
         self.linked = self.hidden = 0
 
     def _end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append((self.path, text, self.linked))
+            self.blocks.append((self.inside, text, self.linked))
         self.parts, self.linked = [], 0
 
     def _cut(self, at: int) -> None:
-        self.hidden -= sum(tag in _HIDDEN for tag, _ in self.open[at:])
+        self.hidden -= sum(element.tag in _HIDDEN for element in self.open[at:])
         del self.open[at:]
 
     def _end_head(self, anywhere: bool = False) -> None:
         """Closes a head that is the innermost open element, or one ``anywhere`` around it."""
         for k in range(len(self.open) - 1, -1, -1):
-            if self.open[k][0] == "head":
+            if self.open[k].tag == "head":
                 self._cut(k)
                 break
             if not anywhere:
@@ -89,16 +118,17 @@ class _Blocks(HTMLParser):
             self._end_block()
             closes = _CLOSES.get(tag, ())
             for k in range(len(self.open) - 1, -1, -1):
-                if self.open[k][0] == "p" or self.open[k][0] in closes:
+                if self.open[k].tag == "p" or self.open[k].tag in closes:
                     self._cut(k)
                     break
-                if self.open[k][0] not in _INLINE:
+                if self.open[k].tag not in _INLINE:
                     break
         elif tag == "br":
             self.parts.append(" ")
         if tag not in _VOID:
             names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-            self.open.append((tag, tuple(_NAMES.findall(names.lower()))))
+            self._cut(_MAX_DEPTH - 1)
+            self.open.append(Element(tag, _NAMES.findall(names.lower()), self.open[-1] if self.open else None))
             self.hidden += tag in _HIDDEN
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
@@ -108,10 +138,10 @@ class _Blocks(HTMLParser):
         if tag not in _INLINE:
             self._end_block()
         for k in range(len(self.open) - 1, -1, -1):
-            if self.open[k][0] == tag:
+            if self.open[k].tag == tag:
                 self._cut(k)
                 break
-            if tag in _INLINE and self.open[k][0] not in _INLINE:
+            if tag in _INLINE and self.open[k].tag not in _INLINE:
                 break
 
     def handle_data(self, data: str) -> None:
@@ -119,10 +149,10 @@ class _Blocks(HTMLParser):
             self._end_head()
         if self.hidden:
             return
-        if not self.parts or not self.path:
-            self.path = tuple(self.open)
+        if not self.parts or not self.inside:
+            self.inside = self.open[-1] if self.open else None
         self.parts.append(data)
-        if any(tag == "a" for tag, _ in self.open):
+        if self.open and self.open[-1].link:
             self.linked += len(data.strip())
 
     def close(self) -> None:
@@ -130,31 +160,19 @@ class _Blocks(HTMLParser):
         self._end_block()
 
 
-def blocks(html: str | None) -> list[tuple[tuple, str, int]]:
+def blocks(html: str | None) -> list[Block]:
     parser = _Blocks()
     parser.feed(html or "")
     parser.close()
     return parser.blocks
 
 
-def _marked_main(path: tuple) -> bool | None:
-    """Whether the innermost telling ancestor is a main or another part; None if no ancestor tells."""
-    for tag, names in reversed(path):
-        if tag in _OTHER or _OTHER_NAMES.intersection(names):
-            return False
-        if tag in _MAIN:
-            return True
-    return None
-
-
-def features(page: list[tuple[tuple, str, int]], markup: bool = True) -> list[list[str]]:
+def features(page: list[Block], markup: bool = True) -> Iterator[list[str]]:
     """What is known about each block. Without ``markup``, only what its text, links and leaf tag say."""
-    out = []
-    for k, (path, text, linked) in enumerate(page):
-        outer = [tag for tag, _ in path if tag not in _INLINE]
+    for k, (element, text, linked) in enumerate(page):
         f = [
             "any",
-            f"leaf:{outer[-1] if outer else ''}",
+            f"leaf:{element.leaf if element else ''}",
             f"letters:{min(9, len(text).bit_length())}",
             f"links:{4 * linked // len(text)}",
             f"stop:{text[-1] in '.!?…'}",
@@ -162,11 +180,7 @@ def features(page: list[tuple[tuple, str, int]], markup: bool = True) -> list[li
             f"first:{k == 0}",
             f"last:{k == len(page) - 1}",
         ]
-        if markup:
-            f += {f"in:{tag}" for tag in outer} | {f"name:{name}" for _, names in path for name in names}
-            f.append(f"part:{_marked_main(path)}")
-        out.append(f)
-    return out
+        yield f + sorted(element.marks) if markup and element else f
 
 
 class ChainField:
@@ -175,7 +189,7 @@ class ChainField:
     def __init__(self, index: dict[str, int], weights: np.ndarray, steps: np.ndarray):
         self.index, self.weights, self.steps = index, weights, steps
 
-    def _scores(self, page: list[list[str]]) -> np.ndarray:
+    def _scores(self, page: Iterable[list[str]]) -> np.ndarray:
         return np.array([self.weights[[self.index[f] for f in block if f in self.index]].sum(axis=0) for block in page])
 
     @classmethod
@@ -217,11 +231,11 @@ class ChainField:
             pair = np.exp(ahead[:-1, :, None] + self.steps + (scores[1:] + back[1:])[:, None, :] - whole).sum(axis=0)
         return np.exp(ahead + back - whole), pair
 
-    def decode(self, page: list[list[str]]) -> list[int]:
+    def decode(self, page: Iterable[list[str]]) -> list[int]:
         """The likeliest labels of a page's blocks (Viterbi)."""
-        if not page:
-            return []
         scores, back = self._scores(page), []
+        if not len(scores):
+            return []
         best = scores[0]
         for score in scores[1:]:
             ways = best[:, None] + self.steps
@@ -233,13 +247,15 @@ class ChainField:
         return labels[::-1]
 
 
-def _layout_page(layout: list[tuple[str, str]]) -> tuple[list[tuple[tuple, str, int]], list[int]]:
+def _layout_page(layout: list[tuple[str, str]]) -> tuple[list[Block], list[int]]:
     page, labels = [], []
     for path, text in layout:
-        parts = [(tag, tuple(_NAMES.findall(names))) for tag, _, names in (p.partition(".") for p in path.split())]
+        element = None
+        for tag, _, names in (p.partition(".") for p in path.split()):
+            element = Element(tag, _NAMES.findall(names), element)
         labels.append(int(text.startswith("*")))
         text = text.removeprefix("*")
-        page.append((tuple(parts), text, len(text) * ("a" in path.split())))
+        page.append((element, text, len(text) * element.link))
     return page, labels
 
 
@@ -252,11 +268,11 @@ def train(htmls: list[str]) -> ChainField:
     pages = [_layout_page(layout) for layout in _LAYOUTS]
     for html in htmls:
         page = blocks(html)
-        labels = [int(bool(_marked_main(path))) for path, _, _ in page]
+        labels = [int(bool(element and element.main)) for element, _, _ in page]
         if any(labels):
             pages.append((page, labels))
-    shown = [(features(page), labels) for page, labels in pages]
-    return ChainField.fit(shown + [(features(page, markup=False), labels) for page, labels in pages[::2]])
+    shown = [(list(features(page)), labels) for page, labels in pages]
+    return ChainField.fit(shown + [(list(features(page, markup=False)), labels) for page, labels in pages[::2]])
 
 
 def _extract(field: ChainField):
@@ -281,6 +297,11 @@ def main_text(pages: DataFrame, sample: int = 100) -> DataFrame:
     then read whole. Repeated rows stay repeated; other columns are ignored.
     """
     ship_package(pages.sparkSession)
-    shown = pages.where("html IS NOT NULL").orderBy(F.xxhash64("page_id"), "html").limit(sample).select("html")
-    field = train([row[0] for row in shown.collect()])
+    keys = [F.xxhash64("page_id").alias("key"), F.xxhash64("html").alias("html_hash")]
+    known = pages.where("html IS NOT NULL").select(*keys, "html")
+    # The pages are chosen by their hashes; only then is their html fetched.
+    chosen = known.drop("html").distinct().orderBy("key", "html_hash").limit(sample).collect()
+    shown = known.where(F.struct("key", "html_hash").isin([F.struct(F.lit(key), F.lit(html)) for key, html in chosen])) if chosen else known.limit(0)
+    shown = shown.groupBy("key", "html_hash").agg(F.min("html").alias("html")).orderBy("key", "html_hash")
+    field = train([row["html"] for row in shown.collect()])
     return pages.select("page_id", "url", "html").mapInArrow(_extract(field), "page_id long, url string, text string")

@@ -129,6 +129,33 @@ def test_main_text_of_unseen_pages(spark):
     assert got == {k: want.format(k) for k in range(40)} | {90: "", 91: "", 92: ""}
 
 
+def test_main_text_of_pages_whose_markup_tells_nothing():
+    rnd = random.Random(4)
+    say = lambda n: " ".join("".join(rnd.choice("abcdefghij") for _ in range(5)) for _ in range(n))
+    right = total = 0
+
+    def page(outer, other):
+        main = [f"{say(rnd.randrange(12, 40))}." for _ in range(rnd.randrange(2, 7))]
+        menu = "".join(f"<li><a href='/'>{say(1)}</a></li>" for _ in range(4))
+        text = "".join(f"<p>{x}</p>" for x in main)
+        return f"<body><{other}><ul>{menu}</ul></{other}><{outer}>{text}</{outer}><{other}>{say(3)} | {say(1)}</{other}></body>", main
+
+    field = main_text.train([page("article", "footer")[0] for _ in range(40)])
+    for _ in range(40):
+        html, main = page("div", "div")
+        found = main_text.blocks(html)
+        labels = field.decode(main_text.features(found))
+        right += sum((text in main) == bool(label) for (_, text, _), label in zip(found, labels))
+        total += len(found)
+    assert right >= 0.95 * total
+
+
+def test_deep_nesting_takes_no_more_memory():
+    found = main_text.blocks("".join(f"<div class=a>{k}" for k in range(20000)))
+    assert [text for _, text, _ in found] == [str(k) for k in range(20000)]
+    assert len({id(element.marks) for element, _, _ in found}) == 1
+
+
 def test_a_head_left_open_ends_where_the_body_starts():
     head = '<html><head><title>T</title><noscript><img src="x"></noscript><style>p {}</style><meta name="a">'
     texts = lambda html: [text for _, text, _ in main_text.blocks(html)]
