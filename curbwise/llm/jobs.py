@@ -67,11 +67,10 @@ def personal_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
     found = personal_data.personal_data(documents(spark, data_dir))
     count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     base, terms = F.col("base"), F.col("terms")
-    last = F.lit(1 << 30)
-    everything = F.array_sort(F.concat(base, terms), lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(
-        F.array_position(F.array(*map(F.lit, personal_data.KINDS)), a["kind"]).cast("int") % last
-        - F.array_position(F.array(*map(F.lit, personal_data.KINDS)), b["kind"]).cast("int") % last
-    ))
+    # Terms come after the identifiers that start at the same place.
+    kinds = F.array(*map(F.lit, [*personal_data.KINDS, "term"]))
+    place = lambda span: F.array_position(kinds, span["kind"]).cast("int")
+    everything = F.array_sort(F.concat(base, terms), lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(place(a) - place(b)))
     return found.select(
         "doc_id",
         *map(count, personal_data.KINDS),
