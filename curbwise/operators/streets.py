@@ -12,7 +12,8 @@ from curbwise.operators.joins import checked_broadcast
 # Positions in metres on a plane that touches the city's latitude.
 _Y_M = 111_000.0
 _X_M = _Y_M * math.cos(math.radians(13.0))
-_CELL_M = 300.0
+_CELL_M = 50.0
+_HALF_DIAGONAL_M = _CELL_M * math.sqrt(0.5)
 # Rows farther than this from any street belong to none.
 REACH_M = 150.0
 
@@ -39,14 +40,21 @@ def _distance(x: Column, y: Column, s: Column) -> Column:
 
 
 def segments_by_cell(segments: DataFrame, reach_m: float = REACH_M) -> DataFrame:
-    """(ci, cj, near): the segments that a point of each square cell can be within ``reach_m`` of."""
+    """(ci, cj, near): the segments that can be the nearest one, within ``reach_m``, of a point of each square cell.
+
+    A point lies within half a diagonal of its cell's centre. So a segment that
+    is farther from the centre than the nearest one by more than a whole
+    diagonal is the nearest of no point in the cell.
+    """
     reach_m += 0.01  # distances are rounded to centimetres
     cells = lambda a, b: F.sequence(*(F.floor(end / _CELL_M) for end in (F.least(a, b) - reach_m, F.greatest(a, b) + reach_m)))
     s = F.struct("node_a", "node_b", "ax", "ay", "bx", "by").alias("s")
     dealt = segments.select(s, F.explode(cells("ax", "bx")).alias("ci"), "ay", "by").select("s", "ci", F.explode(cells("ay", "by")).alias("cj"))
     centre = [(F.col(c) + 0.5) * _CELL_M for c in ("ci", "cj")]
-    close = dealt.where(_distance(*centre, F.col("s")) <= reach_m + _CELL_M * math.sqrt(0.5))
-    return close.groupBy("ci", "cj").agg(F.collect_list("s").alias("near"))
+    close = dealt.withColumn("d", _distance(*centre, F.col("s"))).where(F.col("d") <= reach_m + _HALF_DIAGONAL_M)
+    found = close.groupBy("ci", "cj").agg(F.min("d").alias("least"), F.collect_list(F.struct("d", "s")).alias("close"))
+    near = F.filter("close", lambda c: c["d"] <= F.col("least") + 2 * _HALF_DIAGONAL_M + 0.02)
+    return found.select("ci", "cj", F.transform(near, lambda c: c["s"]).alias("near"))
 
 
 def nearest_segments(points: DataFrame, by_cell: DataFrame, reach_m: float) -> DataFrame:
