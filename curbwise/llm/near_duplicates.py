@@ -251,20 +251,23 @@ def _unconnected(allotted: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _next_pairs(apart: DataFrame, tried: DataFrame, seed: int) -> DataFrame:
-    """Each set with up to three of other groups that it hasn't been compared with.
+    """Sets with up to three of other groups that they haven't been compared with.
 
     Similar sets often have the same lowest shingle by a hash. Of the sets with
-    the same one, only the weightiest of the first and the last group are met,
-    so the meetings grow with the sets. Those met by most hashes count.
+    the same one, those outside the largest group meet its weightiest set. So a
+    large group is met by what may belong to it, and its own sets cost nothing.
+    Those met by most hashes count.
     """
     lowest = [F.min(F.xxhash64("shingle", F.lit(seed * _MEETINGS + k))) for k in range(_MEETINGS)]
     rows = apart.groupBy("node", "component", "weight").agg(F.array(*lowest).alias("lowest"))
     rows = rows.select("node", "component", "weight", F.posexplode("lowest").alias("hash", "low"))
-    lead = lambda group: F.max(F.struct(group.alias("group"), "weight", (-F.col("node")).alias("v")))
-    leads = rows.groupBy("hash", "low").agg(lead(-F.col("component")).alias("first"), lead(F.col("component")).alias("last"))
-    leads = leads.where("-first.group <> last.group")
-    other = F.when(F.col("component") == -F.col("first.group"), -F.col("last.v")).otherwise(-F.col("first.v"))
-    met = rows.join(leads, ["hash", "low"]).groupBy(F.col("node").alias("u"), other.alias("v")).agg(F.count("*").alias("n"))
+    heaviest = F.max(F.struct("weight", (-F.col("node")).alias("v"))).alias("heaviest")
+    sides = rows.groupBy("hash", "low", "component").agg(F.count("*").alias("n"), heaviest)
+    largest = F.max(F.struct("n", "heaviest", F.col("component").alias("group"))).alias("largest")
+    leads = sides.groupBy("hash", "low").agg(largest, F.count("*").alias("groups")).where("groups > 1")
+    leads = leads.select("hash", "low", "largest.group", (-F.col("largest.heaviest.v")).alias("v"))
+    meet = [rows[c] == leads[c] for c in ("hash", "low")] + [rows["component"] != leads["group"]]
+    met = rows.join(leads, meet).groupBy(F.col("node").alias("u"), "v").agg(F.count("*").alias("n"))
     best = F.row_number().over(Window.partitionBy("u").orderBy(F.desc("n"), "v"))
     return stored(met.join(tried, ["u", "v"], "left_anti").withColumn("best", best).where("best <= 3").select("u", "v"), "next_pairs")
 

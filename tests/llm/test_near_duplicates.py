@@ -2,7 +2,7 @@
 
 import random
 
-from curbwise.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from curbwise.llm.near_duplicates import _next_pairs, drop_near_duplicates, near_duplicate_groups
 
 SCHEMA = "doc_id long, text string, component_id string"
 
@@ -59,3 +59,11 @@ def test_one_document_of_each_group_stays(spark):
     kept = drop_near_duplicates(spark.createDataFrame(rows, SCHEMA))
     assert sorted((r[0] or 0) for r in kept.collect()) == [0, 1, 1, 3, 4, 5]
     assert drop_near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_only_sets_outside_the_largest_group_look_for_partners(spark):
+    """A thousand sets of one group and three of others share a shingle; the thousand aren't compared with the three one by one."""
+    apart = [(5, node, 1.0 + node % 7, 0) for node in range(1000)] + [(5, node, 9.0, node) for node in (2001, 2002, 2003)]
+    apart = spark.createDataFrame(apart, "shingle long, node long, weight double, component long")
+    pairs = _next_pairs(apart, spark.createDataFrame([], "u long, v long"), 0).collect()
+    assert sorted(tuple(p) for p in pairs) == [(2001, 6), (2002, 6), (2003, 6)]
