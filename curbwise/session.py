@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -13,6 +13,29 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+# Bytes of compressed files that a task reads, and bytes of the input for each shuffle partition.
+READ_BYTES = 32 << 20
+SHUFFLE_BYTES = 8 << 20
+
+
+def use_bounded_tasks(lines: DataFrame) -> DataFrame:
+    """Keeps tasks on ``lines`` small however many lines there are; returns ``lines``.
+
+    Sorting and merging lines takes several times their compressed size in
+    memory. So files are read in small splits, and shuffles start with
+    partitions in proportion to the input; adaptive execution joins those that
+    turn out small. Smaller splits and more partitions set before stay.
+    """
+    spark = lines.sparkSession
+    settings = spark._jsparkSession.sessionState().conf()
+    if settings.filesMaxPartitionBytes() > READ_BYTES:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", str(READ_BYTES))
+    size = int(str(lines._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    parts = max(settings.defaultNumShufflePartitions(), min(size // SHUFFLE_BYTES, 10_000))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(parts))
+    return lines
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 

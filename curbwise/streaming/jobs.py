@@ -19,7 +19,7 @@ from curbwise.operators import reports as R
 from curbwise.operators import zones as Z
 from curbwise.operators.cleaning import SCORED_COLUMNS, ingest_violations
 from curbwise.plans.inputs import violations_path
-from curbwise.session import new_output_dir, use_utc
+from curbwise.session import new_output_dir, use_bounded_tasks, use_utc
 from curbwise.sources.violations import VIOLATIONS_SCHEMA, read_violations
 from curbwise.streaming.tables import ScoredTables
 
@@ -90,6 +90,7 @@ def merge_new_lines(state: ScoredTables, raw: DataFrame, n_batches: int = 1) ->
     any boundaries give the same tables. Each commit stores its range, so a
     later run goes on after it, and one without new lines changes nothing.
     """
+    use_bounded_tasks(raw)
     done = state.commits()
     last = max((c["last_row_id"] for c in done if c["last_row_id"] is not None), default=None)
     left = raw if last is None else raw.where(F.col("row_id") > last)
