@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbwise.config import DEFAULT, CityConfig
 from curbwise.operators.cleaning import ingest_violations, scored_rows
-from curbwise.session import new_output_dir, use_utc
+from curbwise.session import new_output_dir, use_bounded_tasks, use_utc
 from curbwise.sources.writers import write_table
 from curbwise.sources.roads import read_road_edges, read_road_nodes
 from curbwise.sources.violations import read_violations
@@ -18,7 +18,7 @@ def violations_path(data_dir: str) -> str:
 
 def ingested(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    return ingest_violations(read_violations(spark, violations_path(data_dir)))
+    return ingest_violations(use_bounded_tasks(read_violations(spark, violations_path(data_dir))))
 
 
 def scored(spark: SparkSession, data_dir: str, cfg: CityConfig = DEFAULT) -> DataFrame:
