@@ -107,12 +107,16 @@ def predict_zone_hour_risk_job(
     without one, the forecaster is fitted on all zone-hours and saved first.
     """
     if model_dir is None:
+        # The zone-hours are stored for the fit and scored from there.
         out = out_dir or new_output_dir(spark, "forecast_model")
         table, codes = training_set(scored(spark, data_dir), out)
         model_dir = f"{out}/forecaster"
         M.save_forecaster(M.fit_forecaster(table), codes, model_dir)
+        series = spark.read.parquet(f"{out}/series")
+    else:
+        series = series_table(spark, data_dir)
     model, saved_codes = M.load_forecaster(spark, model_dir)
-    feats = X.forecast_features(series_table(spark, data_dir), saved_codes)
+    feats = X.forecast_features(series, saved_codes)
     return M.predict_risk(model, feats)
 
 
