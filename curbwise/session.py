@@ -24,12 +24,16 @@ def use_bounded_tasks(lines: DataFrame) -> DataFrame:
     Sorting and merging lines takes several times their compressed size in
     memory. So files are read in small splits, and shuffles start with
     partitions in proportion to the input; adaptive execution joins those that
-    turn out small. Smaller splits and more partitions set before stay.
+    turn out small, up to the same size. Smaller splits and sizes and more
+    partitions set before stay.
     """
     spark = lines.sparkSession
     settings = spark._jsparkSession.sessionState().conf()
     if settings.filesMaxPartitionBytes() > READ_BYTES:
         spark.conf.set("spark.sql.files.maxPartitionBytes", str(READ_BYTES))
+    joined = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    if spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(joined)) > SHUFFLE_BYTES:
+        spark.conf.set(joined, str(SHUFFLE_BYTES))
     size = int(str(lines._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     parts = max(settings.defaultNumShufflePartitions(), min(size // SHUFFLE_BYTES, 10_000))
     spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(parts))

@@ -10,7 +10,11 @@ from curbwise.plans.inputs import ingested
 from curbwise.streaming.jobs import merge_new_lines
 from curbwise.streaming.tables import ScoredTables
 
-SETTINGS = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+SETTINGS = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+)
 
 
 @pytest.fixture
@@ -49,3 +53,13 @@ def test_merging_many_lines_takes_more_tasks(spark, tmp_path, monkeypatch, resto
     merge_new_lines(state, raw)
     assert int(spark.conf.get(SETTINGS[1])) > int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert state.scored_rows().count() == 200
+
+
+def test_merged_lines_are_not_joined_into_large_tasks(spark, tmp_path, restored):
+    spark.conf.set(SETTINGS[2], "64MB")
+    raw = frame(spark, [line(k) for k in range(20)])
+    merge_new_lines(ScoredTables(spark, f"{tmp_path}/state"), raw)
+    assert int(spark.conf.get(SETTINGS[2]).removesuffix("b")) == session.SHUFFLE_BYTES
+    spark.conf.set(SETTINGS[2], "1MB")
+    session.use_bounded_tasks(raw)
+    assert spark.conf.get(SETTINGS[2]) == "1MB"
