@@ -83,11 +83,12 @@ def train_forecaster(rows: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
 def forecast_training_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The trained and saved forecaster's accuracy per fold."""
     out = out_dir or new_output_dir(spark, "forecast_training")
-    folds, _ = train_forecaster(scored(spark, data_dir), out)
+    rows = scored_table(spark, data_dir)
+    folds, _ = train_forecaster(rows, out)
     # The run record sits next to the model metrics it describes.
     from curbwise.plans.run_jobs import run_summary_job
 
-    run_summary_job(spark, data_dir, out)
+    run_summary_job(spark, data_dir, out, hotspot_zones(rows))
     return folds
 
 

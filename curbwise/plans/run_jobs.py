@@ -56,12 +56,15 @@ def stages_with_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.with_grid_cell(C.stage_reasons(ingested(spark, data_dir)))
 
 
-def run_summary_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The run record, written as one JSON document."""
+def run_summary_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, zones: DataFrame | None = None
+) -> DataFrame:
+    """The run record, written as one JSON document; ``zones`` are the ranked zones if already at hand."""
     from curbwise.plans.zone_jobs import hotspot_zones_table
 
     out = out_dir or new_output_dir(spark, "run_summary")
-    record = run_summary(stages_with_cells(spark, data_dir), hotspot_zones_table(spark, data_dir))
+    zones = zones if zones is not None else hotspot_zones_table(spark, data_dir)
+    record = run_summary(stages_with_cells(spark, data_dir), zones)
     return write_document(record, f"{out}/run_summary")
 
 

@@ -5,7 +5,7 @@ from rows import frame, line
 
 from curbwise import session
 from curbwise.operators.cleaning import dedupe_events
-from curbwise.plans import forecast_jobs
+from curbwise.plans import forecast_jobs, inputs, run_jobs
 from curbwise.plans.inputs import ingested
 from curbwise.streaming.jobs import merge_new_lines
 from curbwise.streaming.tables import ScoredTables
@@ -46,6 +46,19 @@ def test_zone_hours_are_worked_out_once_for_fit_and_prediction(spark, tmp_path,
     assert risk.count() == 120 and len(calls) == 1
 
 
+def test_lines_are_scored_once_for_training_and_run_record(spark, tmp_path, monkeypatch, restored):
+    hours = [line(k, created_datetime=f"2026-01-{5 + k % 20:02d} {k % 24:02d}:00:00+00:00") for k in range(300)]
+    frame(spark, hours).write.parquet(f"{tmp_path}/violations.parquet")
+    alone = run_jobs.run_summary_job(spark, str(tmp_path)).collect()
+    calls = []
+    monkeypatch.setattr(inputs, "scored_rows", lambda *a, f=inputs.scored_rows: calls.append(a) or f(*a))
+    folds = forecast_jobs.forecast_training_job(spark, str(tmp_path), f"{tmp_path}/run")
+    assert folds.count() == 5 and len(calls) == 1
+    assert [tuple(r) for r in alone] == [
+        tuple(r[c] for c in run_jobs.RUN_COLUMNS) for r in spark.read.json(f"{tmp_path}/run/run_summary").collect()
+    ]
+
+
 def test_merging_many_lines_takes_more_tasks(spark, tmp_path, monkeypatch, restored):
     monkeypatch.setattr(session, "SHUFFLE_BYTES", 500)
     raw = frame(spark, [line(k) for k in range(200)])
