@@ -29,6 +29,10 @@ class ForestParams:
     max_bins: int = 32
 
 
+# Zone-hours up to which the forests of a validation are fitted at the same time.
+TOGETHER_ROWS = 2_000_000
+
+
 def assembler() -> VectorAssembler:
     return VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep")
 
@@ -70,6 +74,8 @@ def cross_validate(
     ``folded`` holds the features, position, fold_t, N and validate_fold (see
     ``time_series_folds``). The fits are independent Spark jobs, so they are
     submitted concurrently from a small thread pool and share the cluster.
+    Above TOGETHER_ROWS zone-hours they run one after another: each fills the
+    cluster alone, and keeps its own copy of the rows in memory.
     Returns the per-fold metrics, and the refitted model when ``refit`` (None
     without rows).
     """
@@ -90,7 +96,8 @@ def cross_validate(
 
     refit_now = refit and bool(first)
     tasks = list(range(n_folds)) if t else []
-    with ThreadPoolExecutor(max_workers=max(1, len(tasks) + int(refit_now))) as pool:
+    at_once = len(tasks) + int(refit_now) if n_all <= TOGETHER_ROWS else 1
+    with ThreadPoolExecutor(max_workers=max(1, at_once)) as pool:
         final = pool.submit(lambda: forest(params).fit(vec)) if refit_now else None
         parts = list(pool.map(fold, tasks))
         model = final.result() if final is not None else None

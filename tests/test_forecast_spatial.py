@@ -52,6 +52,33 @@ def test_forest_beats_constant_and_reloads(spark):
     assert all(lo - 1e-9 <= r[-1] <= hi + 1e-9 for r in a)
 
 
+def test_forests_of_many_zone_hours_are_fitted_one_after_another(spark, monkeypatch):
+    table = X.forecast_features(X.time_series_folds(planted(spark)), more=["position", "fold_t", "N", "validate_fold"]).cache()
+    params = M.ForestParams(num_trees=2, max_depth=2)
+    running, most = [], []
+
+    class Watched:
+        def __init__(self, forest):
+            self.forest = forest
+
+        def fit(self, rows):
+            running.append(1)
+            most.append(len(running))
+            try:
+                return self.forest.fit(rows)
+            finally:
+                running.pop()
+
+    monkeypatch.setattr(M, "forest", lambda p, f=M.forest: Watched(f(p)))
+    together = M.cross_validate(table, params=params, refit=True)[0].collect()
+    assert max(most) > 1
+    most.clear()
+    monkeypatch.setattr(M, "TOGETHER_ROWS", 100)
+    apart = M.cross_validate(table, params=params, refit=True)[0].collect()
+    assert most == [1] * 6 and [r.n_train for r in apart] == [r.n_train for r in together]
+    assert all(abs(a.r2 - b.r2) < 1e-9 for a, b in zip(apart, together))
+
+
 def test_approx_distinct_and_quantiles(spark):
     rows = [(f"z{i % 3}", f"v{i % (50 + 400 * (i % 3))}", float(i % 97) / 10) for i in range(30000)]
     df = spark.createDataFrame(rows, "cluster_id string, vehicle_number string, cis double")
